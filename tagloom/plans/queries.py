@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.operators import analysis, hashtags, ingest, triplets, users, versions
-from tagloom.sources.tables import read_named
+from tagloom import schemas
+from tagloom.operators import analysis, capture, hashtags, ingest, triplets, users, versions
+from tagloom.plans import jobs
+from tagloom.sources import keyvalue
+from tagloom.sources.compaction import DEFAULT_TARGET_BYTES, compact
+from tagloom.sources.tables import measured_bytes, read_named, read_table, table_path, work_folder
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,3 +274,51 @@ def triplet_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def triplet_groups_as_text(spark: SparkSession, folder: str) -> DataFrame:
     """Saved triplet rows as label and JSON list of user labels."""
     return analysis.triplet_groups_as_text(_triplet_groups(spark, folder))
+
+
+# Capture health ---------------------------------------------------------------------------
+
+def capture_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Per capture file: size, line counts, valid lines and tweet time range."""
+    return capture.file_inventory(_lines(spark, folder))
+
+
+def late_line_report(spark: SparkSession, folder: str, max_lag_ms: int = 3_600_000) -> DataFrame:
+    """Valid lines that landed long after their capture timestamp."""
+    valid = ingest.valid_tweet_rows(_lines(spark, folder), keep=["source_file", "line_offset", "arrived_at"])
+    return capture.late_lines(valid, max_lag_ms)
+
+
+def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines delivered more than once."""
+    return capture.duplicate_lines(_lines(spark, folder))
+
+
+def hourly_tweet_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid capture volume per UTC hour of tweet time."""
+    return capture.hourly_volume(ingest.valid_tweet_rows(_lines(spark, folder), keep=["line"]))
+
+
+# Stage files --------------------------------------------------------------------------------
+
+def compact_clean_tweets(spark: SparkSession, folder: str, target_bytes: int = DEFAULT_TARGET_BYTES,
+                         estimated_bytes: int | None = None) -> DataFrame:
+    """The latest tweet versions rewritten into ceil(E / T) files, read back from them."""
+    source = table_path(folder, "tweet_records")
+    estimate = measured_bytes(spark, source) if estimated_bytes is None else estimated_bytes
+    out = work_folder(spark, "compacted-tweets")
+    compact(_latest(spark, folder), out, estimate, target_bytes)
+    return read_table(spark, out, schemas.TWEETS)
+
+
+def stage_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """User sets exported as (Text, Text) key/value files and imported back."""
+    out = work_folder(spark, "user-sets-records")
+    keyvalue.write_sequence_file(keyvalue.user_sets_to_records(_user_sets(spark, folder)), out)
+    return keyvalue.records_to_user_sets(keyvalue.read_sequence_file(spark, out))
+
+
+def full_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stage from the raw lines to the reports; one row per written output."""
+    run = jobs.run_all(spark, table_path(folder, "tweet_lines"), work_folder(spark, "analysis-run"))
+    return jobs.output_row_counts(spark, run)
