@@ -62,20 +62,35 @@ def _tail(arr: str, pos: str) -> F.Column:
     return F.slice(arr, F.col(pos) + 2, F.greatest(F.size(arr) - F.col(pos) - 1, F.lit(0)))
 
 
-def hashtag_triplets(user_tags: DataFrame) -> DataFrame:
-    """Every 3-combination of each user's sorted distinct tags: C(p, 3) rows per user, uncapped.
+def combinations3(df: DataFrame, keys: list[str], tags: str = "hashtags") -> DataFrame:
+    """Every 3-combination of each row's sorted distinct ``tags``: C(p, 3) rows per row, uncapped.
 
-    ``user_tags`` holds (user_id, user_name, hashtags) with each list sorted and distinct,
-    so tag1 < tag2 < tag3 in byte order follows from the positions.
+    Output columns: tag1, tag2, tag3 and ``keys``.  With the list sorted and distinct,
+    tag1 < tag2 < tag3 follows from the positions.  Rows (keys, first tag, remaining tags)
+    are redistributed by (keys, first tag) before the last two generators, which spreads a
+    row with very many tags over many tasks.
     """
-    first = (user_tags.where(F.size("hashtags") >= 3)
-             .select(*USER, "hashtags", F.posexplode("hashtags").alias("i", "tag1"))
-             .where(F.col("i") <= F.size("hashtags") - 3)
-             .select(*USER, "tag1", _tail("hashtags", "i").alias("rest"))
-             .repartition(*USER, "tag1"))
-    second = (first.select(*USER, "tag1", "rest", F.posexplode("rest").alias("j", "tag2"))
+    first = (df.where(F.size(tags) >= 3)
+             .select(*keys, tags, F.posexplode(tags).alias("i", "tag1"))
+             .where(F.col("i") <= F.size(tags) - 3)
+             .select(*keys, "tag1", _tail(tags, "i").alias("rest"))
+             .repartition(*keys, "tag1"))
+    second = (first.select(*keys, "tag1", "rest", F.posexplode("rest").alias("j", "tag2"))
               .where(F.col("j") <= F.size("rest") - 2))
-    return second.select("tag1", "tag2", F.explode(_tail("rest", "j")).alias("tag3"), *USER)
+    return second.select("tag1", "tag2", F.explode(_tail("rest", "j")).alias("tag3"), *keys)
+
+
+def combinations2(df: DataFrame, keys: list[str], tags: str = "hashtags") -> DataFrame:
+    """Every 2-combination of each row's sorted distinct ``tags``: tag1, tag2 and ``keys``."""
+    first = (df.where(F.size(tags) >= 2)
+             .select(*keys, tags, F.posexplode(tags).alias("i", "tag1"))
+             .where(F.col("i") <= F.size(tags) - 2))
+    return first.select("tag1", F.explode(_tail(tags, "i")).alias("tag2"), *keys)
+
+
+def hashtag_triplets(user_tags: DataFrame) -> DataFrame:
+    """Every 3-combination of each user's sorted distinct tags, one row per (triplet, user)."""
+    return combinations3(user_tags, USER)
 
 
 def user_hashtag_triplets(user_sets: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -188,10 +203,7 @@ def threshold_sweep(user_sets: DataFrame, thresholds: list[int] | None = None) -
 
 def hashtag_pairs(user_tags: DataFrame) -> DataFrame:
     """Every 2-combination of each user's sorted distinct tags: one row per (pair, user)."""
-    first = (user_tags.where(F.size("hashtags") >= 2)
-             .select(*USER, "hashtags", F.posexplode("hashtags").alias("i", "tag1"))
-             .where(F.col("i") <= F.size("hashtags") - 2))
-    return first.select("tag1", F.explode(_tail("hashtags", "i")).alias("tag2"), *USER)
+    return combinations2(user_tags, USER)
 
 
 def pair_user_counts(user_sets: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

@@ -11,7 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom import schemas
-from tagloom.operators import analysis, capture, hashtags, ingest, triplets, users, versions
+from tagloom.operators import (
+    analysis,
+    capture,
+    cooccurrence,
+    graph,
+    hashtags,
+    ingest,
+    learning,
+    mining,
+    sketches,
+    triplets,
+    users,
+    versions,
+)
 from tagloom.plans import jobs
 from tagloom.sources import keyvalue
 from tagloom.sources.compaction import DEFAULT_TARGET_BYTES, compact
@@ -322,3 +335,97 @@ def full_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """Every stage from the raw lines to the reports; one row per written output."""
     run = jobs.run_all(spark, table_path(folder, "tweet_lines"), work_folder(spark, "analysis-run"))
     return jobs.output_row_counts(spark, run)
+
+
+# Co-occurrence, mining and graphs -----------------------------------------------------------
+
+def tweet_hashtag_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag pairs used together within single tweets."""
+    return cooccurrence.tweet_pairs(_latest(spark, folder))
+
+
+def tweet_level_triplets(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag triplets used together within single tweets."""
+    return cooccurrence.tweet_triplets(_latest(spark, folder))
+
+
+def hashtag_cooccurrence_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags ranked by random-walk centrality in the tweet co-occurrence graph."""
+    return cooccurrence.cooccurrence_rank(spark, _latest(spark, folder))
+
+
+def similar_users_by_tags(spark: SparkSession, folder: str, min_jaccard: float = 0.5,
+                          min_shared: int = 3) -> DataFrame:
+    """Pairs of users with strongly overlapping tag sets."""
+    return mining.similar_users(_user_sets(spark, folder), min_jaccard, min_shared)
+
+
+def frequent_hashtag_itemsets(spark: SparkSession, folder: str, min_support: int = 101,
+                              max_size: int = 3) -> DataFrame:
+    """Tag sets of up to three tags held by at least ``min_support`` users."""
+    return mining.frequent_itemsets(_user_sets(spark, folder), min_support, max_size)
+
+
+def hashtag_association_rules(spark: SparkSession, folder: str, min_support: int = 101,
+                              min_confidence: float = 0.5) -> DataFrame:
+    """Rules 'users holding these tags also hold that tag' from the frequent tag sets."""
+    user_sets = _user_sets(spark, folder)
+    users_total = user_sets.select(*triplets.USER).distinct().count()
+    itemsets = mining.frequent_itemsets(user_sets, min_support, 3)
+    return mining.association_rules(itemsets, users_total, min_confidence)
+
+
+def user_tag_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of user ids linked through chains of shared tags."""
+    return graph.user_tag_components(_user_sets(spark, folder))
+
+
+def triplet_user_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of user ids linked by sharing a triplet row."""
+    return graph.triplet_user_communities(_triplet_groups(spark, folder))
+
+
+# Sketches and samples -----------------------------------------------------------------------
+
+def approx_hashtag_user_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct user ids per tag."""
+    return sketches.approx_user_reach(_user_sets(spark, folder))
+
+
+def approx_heavy_hitter_hashtags(spark: SparkSession, folder: str, phi: float = 0.01,
+                                 eps: float = 0.001) -> DataFrame:
+    """Tags holding at least ``phi`` of all occurrences, from bounded-memory summaries."""
+    return sketches.heavy_hitters(_latest(spark, folder), phi, eps)
+
+
+def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct posting users per UTC day."""
+    return sketches.approx_daily_active_users(_latest(spark, folder))
+
+
+def approx_tags_per_user_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of tag-set size per user."""
+    return sketches.approx_set_size_quantiles(_user_sets(spark, folder))
+
+
+def sampled_hashtag_counts(spark: SparkSession, folder: str, fraction: float = 0.01,
+                           seed: int = 7) -> DataFrame:
+    """Tag counts estimated from a seeded sample of tweets."""
+    return sketches.sampled_counts(_latest(spark, folder), fraction, seed)
+
+
+# Learned views ------------------------------------------------------------------------------
+
+def hashtag_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Unused tags suggested to each user by implicit-feedback matrix factorisation."""
+    return learning.recommend_hashtags(_user_sets(spark, folder), k)
+
+
+def hashtag_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Topics of tags from label propagation on the co-occurrence graph."""
+    return learning.topic_clusters(_latest(spark, folder))
+
+
+def hashtag_embedding_neighbors(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Nearest tags by learned embeddings of user tag lists."""
+    return learning.embedding_neighbors(_user_sets(spark, folder), k)
