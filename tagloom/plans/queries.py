@@ -29,6 +29,7 @@ from tagloom.plans import jobs
 from tagloom.sources import keyvalue
 from tagloom.sources.compaction import DEFAULT_TARGET_BYTES, compact
 from tagloom.sources.tables import measured_bytes, read_named, read_table, table_path, work_folder
+from tagloom.streaming import capture as stream
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -429,3 +430,52 @@ def hashtag_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def hashtag_embedding_neighbors(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Nearest tags by learned embeddings of user tag lists."""
     return learning.embedding_neighbors(_user_sets(spark, folder), k)
+
+
+# Streams over the capture -------------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, folder: str, name: str, max_lag_ms: int | None = None,
+                 outputs: frozenset[str] | None = None) -> str:
+    root = work_folder(spark, name)
+    stream.run_capture_stream(spark, table_path(folder, "tweet_lines"), root, max_lag_ms=max_lag_ms,
+                               outputs=outputs)
+    return root
+
+
+def stream_clean_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    """The tweet table kept current by the capture stream."""
+    root = _stream_root(spark, folder, "stream-clean", outputs=frozenset({stream.TWEETS, stream.REJECTED}))
+    return stream.tweet_table(spark, root)
+
+
+def stream_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine table filled by the capture stream."""
+    root = _stream_root(spark, folder, "stream-rejected", outputs=frozenset({stream.REJECTED}))
+    return stream.rejected_lines(spark, root)
+
+
+def stream_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashtag counts kept current by the capture stream."""
+    root = _stream_root(spark, folder, "stream-counts", outputs=frozenset({stream.TWEETS, stream.COUNTS}))
+    return stream.hashtag_counts(spark, root)
+
+
+def stream_windowed_hashtag_counts(spark: SparkSession, folder: str, max_lag_ms: int = 86_400_000) -> DataFrame:
+    """Hourly event-time hashtag counts over the stream, ignoring lines later than ``max_lag_ms``."""
+    root = _stream_root(spark, folder, "stream-windowed", max_lag_ms,
+                        outputs=frozenset({stream.TWEETS, stream.WINDOWED}))
+    return stream.windowed_counts(spark, root)
+
+
+def stream_trending_hashtags(spark: SparkSession, folder: str, k: int = 10,
+                             max_lag_ms: int = 86_400_000) -> DataFrame:
+    """The K most used hashtags of every event-time hour over the stream."""
+    root = _stream_root(spark, folder, "stream-trending", max_lag_ms,
+                        outputs=frozenset({stream.TWEETS, stream.WINDOWED}))
+    return stream.trending(spark, root, k)
+
+
+def stream_user_hashtag_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user hashtag sets kept current by the capture stream."""
+    root = _stream_root(spark, folder, "stream-users", outputs=frozenset({stream.TWEETS, stream.USERS}))
+    return stream.user_sets(spark, root)
