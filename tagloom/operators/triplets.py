@@ -98,31 +98,88 @@ def user_hashtag_triplets(user_sets: DataFrame, threshold: int = DEFAULT_THRESHO
     return hashtag_triplets(popular_hashtags_by_user(user_sets, threshold))
 
 
+def labelled_users(user_tags: DataFrame) -> DataFrame:
+    """Add each user's label, its fold (the key that merges users) and whether the key is shared.
+
+    Computed once per user, before triplets multiply the rows.  Users whose folded label no
+    other user has (nearly all) need no de-duplication inside a triplet.
+    """
+    labelled = (user_tags.withColumn("label", user_label("user_name", "user_id"))
+                .withColumn("label_key", fold("label")))
+    shared_keys = (labelled.groupBy("label_key").agg(F.count(F.lit(1)).alias("users"))
+                   .where(F.col("users") > 1).select("label_key", F.lit(True).alias("shared")))
+    return (labelled.join(shared_keys, "label_key", "left")
+            .withColumn("shared", F.coalesce("shared", F.lit(False))))
+
+
+_LABELLED = [*USER, "label", "label_key"]
+
+
+def _triplets_by_key_kind(user_tags: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Triplet rows of users with a unique folded label, and of users sharing one."""
+    users = labelled_users(user_tags)
+    unique = combinations3(users.where(~F.col("shared")), _LABELLED)
+    shared = combinations3(users.where(F.col("shared")), _LABELLED)
+    return unique, shared
+
+
+def popular_triplet_groups(user_tags: DataFrame) -> DataFrame:
+    """Users of every triplet of each user's sorted popular tags, de-duplicated on folded label.
+
+    Of users whose labels fold equal, the one with the byte-smallest label is kept; lists are
+    ordered by folded label.  Only triplet rows of users sharing a folded label pass through
+    the de-duplicating aggregate.
+    """
+    unique, shared = _triplets_by_key_kind(user_tags)
+    members = unique.select(*TRIPLET, "label_key", *USER).unionByName(
+        shared.groupBy(*TRIPLET, "label_key")
+        .agg(F.min(F.struct("label", "user_id", "user_name")).alias("m"))
+        .select(*TRIPLET, "label_key", F.col("m.user_id").alias("user_id"), F.col("m.user_name").alias("user_name")))
+    return _gather(members)
+
+
+def popular_triplet_counts(user_tags: DataFrame) -> DataFrame:
+    """Users per triplet of each user's sorted popular tags, once per folded label, without lists.
+
+    Rows of users with a unique folded label are simply counted (combined map-side, so the
+    hottest triplet costs one row per task); only the few users sharing a folded label go
+    through a distinct count.
+    """
+    unique, shared = _triplets_by_key_kind(user_tags)
+    plain = unique.groupBy(*TRIPLET).agg(F.count(F.lit(1)).alias("n"))
+    merged = shared.groupBy(*TRIPLET).agg(F.count_distinct("label_key").alias("n"))
+    return plain.unionByName(merged).groupBy(*TRIPLET).agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def _gather(members: DataFrame) -> DataFrame:
+    """One ordered user list per triplet from (triplet, label_key, user_id, user_name) rows."""
+    return (members.groupBy(*TRIPLET)
+            .agg(F.array_sort(F.collect_list(F.struct("label_key", "user_id", "user_name"))).alias("members"))
+            .select(*TRIPLET, F.transform("members", lambda m: F.struct(
+                m["user_id"].alias("user_id"), m["user_name"].alias("user_name"))).alias("users")))
+
+
 def _with_folded_label(triplet_rows: DataFrame) -> DataFrame:
     label = user_label("user_name", "user_id")
     return triplet_rows.withColumn("label", label).withColumn("label_key", fold("label"))
 
 
 def users_by_triplet(triplet_rows: DataFrame) -> DataFrame:
-    """Each triplet's users, de-duplicated on the folded label and ordered by it.
+    """Each triplet's users from (triplet, user) rows, de-duplicated on the folded label.
 
-    Of users whose labels fold equal, the one with the byte-smallest label is kept.  The
-    (triplet, folded label) reduction runs map-side first; only then is one list per triplet
-    gathered, which holds each distinct member once.
+    Of users whose labels fold equal, the one with the byte-smallest label is kept; lists are
+    ordered by folded label.
     """
     members = (_with_folded_label(triplet_rows)
                .groupBy(*TRIPLET, "label_key")
-               .agg(F.min(F.struct("label", "user_id", "user_name")).alias("m")))
-    return (members.groupBy(*TRIPLET)
-            .agg(F.array_sort(F.collect_list(F.struct(
-                F.col("label_key"), F.col("m.user_id").alias("user_id"), F.col("m.user_name").alias("user_name")
-            ))).alias("members"))
-            .select(*TRIPLET, F.transform("members", lambda m: F.struct(
-                m["user_id"].alias("user_id"), m["user_name"].alias("user_name"))).alias("users")))
+               .agg(F.min(F.struct("label", "user_id", "user_name")).alias("m"))
+               .select(*TRIPLET, "label_key", F.col("m.user_id").alias("user_id"),
+                       F.col("m.user_name").alias("user_name")))
+    return _gather(members)
 
 
 def triplet_user_counts(triplet_rows: DataFrame) -> DataFrame:
-    """Users per triplet counted once per folded label, without building the user lists."""
+    """Users per triplet from (triplet, user) rows, counted once per folded label."""
     return (_with_folded_label(triplet_rows)
             .groupBy(*TRIPLET).agg(F.count_distinct("label_key").alias("n")))
 

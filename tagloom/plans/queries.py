@@ -230,12 +230,12 @@ def user_hashtag_triplets(spark: SparkSession, folder: str, threshold: int = 100
 
 def hashtag_triplet_groups_job(spark: SparkSession, folder: str, threshold: int = 100) -> DataFrame:
     """Users sharing each popular-tag triplet."""
-    return triplets.users_by_triplet(triplets.user_hashtag_triplets(_user_sets(spark, folder), threshold))
+    return triplets.popular_triplet_groups(triplets.popular_hashtags_by_user(_user_sets(spark, folder), threshold))
 
 
 def triplet_user_counts(spark: SparkSession, folder: str, threshold: int = 100) -> DataFrame:
     """Users per popular-tag triplet, without building user lists."""
-    return triplets.triplet_user_counts(triplets.user_hashtag_triplets(_user_sets(spark, folder), threshold))
+    return triplets.popular_triplet_counts(triplets.popular_hashtags_by_user(_user_sets(spark, folder), threshold))
 
 
 def top_triplets(spark: SparkSession, folder: str, threshold: int = 100, k: int = 10) -> DataFrame:

@@ -93,6 +93,12 @@ def test_triplets_match_brute_force(spark):
     counts = {(r.tag1, r.tag2, r.tag3): r.n
               for r in triplets.triplet_user_counts(triplets.user_hashtag_triplets(frame, 0)).collect()}
     assert counts == {k: len(v) for k, v in groups.items()}
+    per_user = triplets.popular_hashtags_by_user(frame, 0)
+    direct = {(r.tag1, r.tag2, r.tag3): [tuple(u) for u in r.users]
+              for r in triplets.popular_triplet_groups(per_user).collect()}
+    assert direct == groups
+    direct_counts = {(r.tag1, r.tag2, r.tag3): r.n for r in triplets.popular_triplet_counts(per_user).collect()}
+    assert direct_counts == counts
 
 
 def test_one_user_with_300_tags_gives_all_combinations(spark):
