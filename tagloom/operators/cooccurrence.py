@@ -30,7 +30,7 @@ def tweet_triplets(tweets: DataFrame) -> DataFrame:
 
 def cooccurrence_rank(spark: SparkSession, tweets: DataFrame, damping: float = 0.85,
                       tolerance: float = 1e-8, max_iterations: int = 1000,
-                      checkpoint_every: int = 10) -> DataFrame:
+                      check_every: int = 10, checkpoint_every: int = 20) -> DataFrame:
     """Stationary scores of a random walk on the weighted tag co-occurrence graph (PageRank).
 
     Nodes are all distinct tags; w(a, b) counts tweets holding both.  A walker follows an
@@ -39,11 +39,12 @@ def cooccurrence_rank(spark: SparkSession, tweets: DataFrame, damping: float = 0
 
     The scores are r = c * x with x the solution of x = 1 + damping * P'x (P the row-normalised
     weights) and c = 1 / sum(x): both the jump and the mass of nodes without edges are the
-    same for every node, so they fold into the normalisation.  Each iteration is one job: the
-    edge table (plus one self row per node for the constant term) joined once with x and
-    summed per node, which also gives the largest relative change.  Vectors stay in executor
-    memory and are checkpointed to the shared checkpoint folder every ``checkpoint_every``
-    iterations, so a lost executor recomputes at most that many steps.  Iteration stops when
+    same for every node, so they fold into the normalisation.  An iteration joins the edge
+    table (plus one self row per node for the constant term) once with x and sums per node,
+    also carrying the previous value.  Every ``check_every`` iterations run as one job that
+    measures the largest relative change; vectors stay in executor memory and are
+    checkpointed to the shared checkpoint folder every ``checkpoint_every`` iterations, so a
+    lost executor recomputes at most that many steps.  Iteration stops when
     no value moves by more than ``tolerance`` relative to itself; the remaining error is then
     below tolerance * damping / (1 - damping).  Not converging within ``max_iterations`` raises.
     """
@@ -74,6 +75,9 @@ def cooccurrence_rank(spark: SparkSession, tweets: DataFrame, damping: float = 0
                         F.when(own, F.lit(1.0)).otherwise(F.col("x") * F.col("p")).alias("add"),
                         F.when(own, F.col("x")).otherwise(F.lit(0.0)).alias("old")))
         updated = flow.groupBy("tag").agg(F.sum("add").alias("x"), F.sum("old").alias("old"))
+        if iteration % check_every:
+            x = updated.select("tag", "x")
+            continue
         updated = updated.checkpoint() if iteration % checkpoint_every == 0 else updated.persist()
         change = updated.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
         if previous is not None:
