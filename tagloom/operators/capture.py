@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.operators.hashtags import utc_hour
 from tagloom.operators.ingest import classify_lines
 
 
@@ -67,7 +68,7 @@ def hourly_volume(valid_rows: DataFrame) -> DataFrame:
     Distinct lines are counted by their SHA-256 digest rather than their full text, which
     keeps raw text out of the shuffle.
     """
-    hour = F.date_trunc("hour", F.timestamp_millis("timestamp_ms")).alias("hour")
+    hour = utc_hour("timestamp_ms").alias("hour")
     return (valid_rows.groupBy(hour)
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_distinct("id").alias("tweets"),

@@ -88,9 +88,15 @@ def retweet_split(tweets: DataFrame) -> DataFrame:
 
 
 def utc_day(ms: Column | str) -> Column:
-    """UTC calendar date of an epoch-millisecond column."""
+    """UTC calendar date of an epoch-millisecond column, whatever the session time zone."""
     c = F.col(ms) if isinstance(ms, str) else ms
-    return F.to_date(F.timestamp_millis(c))
+    return F.date_from_unix_date(F.floor(c / 86_400_000).cast("int"))
+
+
+def utc_hour(ms: Column | str) -> Column:
+    """Start of the UTC hour holding an epoch-millisecond value, as a timestamp."""
+    c = F.col(ms) if isinstance(ms, str) else ms
+    return F.timestamp_millis(F.floor(c / 3_600_000) * 3_600_000)
 
 
 def daily_counts(tweets: DataFrame) -> DataFrame:

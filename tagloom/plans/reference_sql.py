@@ -226,3 +226,61 @@ WITH s AS (
   FROM triplet_groups)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, tag1, tag2, tag3) AS INTEGER) AS rank, tag1, tag2, tag3, n
 FROM s ORDER BY rank LIMIT 10"""
+
+TWEET_HASHTAG_PAIRS_SQL = f"""WITH {LATEST},
+t AS (SELECT DISTINCT id, user_id, is_retweet, unnest(hashtags) AS tag FROM latest)
+SELECT a.tag AS tag1, b.tag AS tag2, count(*) AS tweets, count(DISTINCT a.user_id) AS authors,
+       count(*) FILTER (WHERE a.is_retweet) AS retweets
+FROM t a JOIN t b ON a.id = b.id AND a.tag < b.tag
+GROUP BY 1, 2"""
+
+TWEET_LEVEL_TRIPLETS_SQL = f"""WITH {LATEST},
+t AS (SELECT DISTINCT id, user_id, unnest(hashtags) AS tag FROM latest)
+SELECT a.tag AS tag1, b.tag AS tag2, c.tag AS tag3, count(*) AS tweets, count(DISTINCT a.user_id) AS authors
+FROM t a JOIN t b ON a.id = b.id AND a.tag < b.tag JOIN t c ON b.id = c.id AND b.tag < c.tag
+GROUP BY 1, 2, 3"""
+
+HEAVY_TRIPLET_USERS_SQL = f"""WITH {EDGES}, {POPULAR},
+p AS (SELECT user_id, user_name, count(*) AS popular FROM popular GROUP BY 1, 2 HAVING count(*) >= 3),
+t AS (SELECT *, popular * (popular - 1) * (popular - 2) // 6 AS triplets FROM p),
+sizes AS (SELECT user_id, user_name, max(len(hashtags)) AS tags FROM user_tag_sets GROUP BY 1, 2)
+SELECT t.user_id, t.user_name, CAST(sizes.tags AS INTEGER) AS tags, CAST(t.popular AS INTEGER) AS popular,
+       CAST(t.triplets AS BIGINT) AS triplets, t.triplets / sum(t.triplets) OVER () AS share
+FROM t JOIN sizes USING (user_id, user_name)
+ORDER BY triplets DESC, user_id, user_name LIMIT 100"""
+
+POPULAR_TAG_THRESHOLD_SWEEP_SQL = f"""WITH {EDGES},
+reach AS (SELECT hashtag, count(*) AS users FROM edges GROUP BY hashtag),
+thresholds AS (SELECT unnest([10, 50, 100, 200, 500, 1000, 5000]) AS threshold),
+per_user AS (
+  SELECT th.threshold, e.user_id, e.user_name, count(*) AS p
+  FROM thresholds th JOIN reach r ON r.users > th.threshold JOIN edges e ON e.hashtag = r.hashtag
+  GROUP BY 1, 2, 3)
+SELECT CAST(th.threshold AS INTEGER) AS threshold,
+       (SELECT count(*) FROM reach WHERE users > th.threshold) AS popular_tags,
+       coalesce((SELECT count(*) FROM per_user u WHERE u.threshold = th.threshold AND p >= 3), 0) AS users_3,
+       CAST(coalesce((SELECT sum(p * (p - 1) * (p - 2) // 6) FROM per_user u
+                      WHERE u.threshold = th.threshold AND p >= 3), 0) AS BIGINT) AS triplet_rows,
+       CAST(coalesce((SELECT max(p) FROM per_user u WHERE u.threshold = th.threshold), 0) AS INTEGER) AS max_p
+FROM thresholds th"""
+
+STAGE_TABLE_CHECKS_SQL = f"""
+WITH u AS (
+  SELECT *, list_transform(hashtags, lambda t: {_fold('t')}) AS keys FROM user_tag_sets),
+tr AS (
+  SELECT *, list_transform(users,
+         lambda x: {_fold("'(' || x.user_name || ', ' || CAST(x.user_id AS VARCHAR) || ')'")}) AS keys
+  FROM triplet_groups)
+SELECT * FROM (VALUES
+  ('user_tag_sets', 'duplicate_user',
+   (SELECT count(*) - count(DISTINCT (user_id, user_name)) FROM user_tag_sets)),
+  ('user_tag_sets', 'fold_duplicate_tag', (SELECT count(*) FROM u WHERE len(list_distinct(keys)) < len(keys))),
+  ('user_tag_sets', 'unordered_tags',
+   (SELECT count(*) FROM u WHERE len(keys) > 1
+      AND NOT list_bool_and(list_transform(range(2, len(keys) + 1), lambda i: keys[i] >= keys[i - 1])))),
+  ('user_tag_sets', 'empty_list', (SELECT count(*) FROM user_tag_sets WHERE len(hashtags) = 0)),
+  ('triplet_groups', 'unordered_triplet', (SELECT count(*) FROM triplet_groups WHERE NOT (tag1 < tag2 AND tag2 < tag3))),
+  ('triplet_groups', 'duplicate_triplet', (SELECT count(*) - count(DISTINCT (tag1, tag2, tag3)) FROM triplet_groups)),
+  ('triplet_groups', 'empty_users', (SELECT count(*) FROM triplet_groups WHERE len(users) = 0)),
+  ('triplet_groups', 'fold_duplicate_user', (SELECT count(*) FROM tr WHERE len(list_distinct(keys)) < len(keys)))
+) AS t(table_name, rule, violations)"""

@@ -29,7 +29,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tagloom import schemas
 from tagloom.operators import ingest, users
-from tagloom.operators.hashtags import check_k, top_per_group
+from tagloom.operators.hashtags import check_k, top_per_group, utc_hour
 from tagloom.operators.versions import latest_versions
 
 TWEETS = "tweets"
@@ -122,10 +122,6 @@ def user_sets(spark: SparkSession, root: str) -> DataFrame:
             .select("user_id", "user_name", F.col("r.hashtags").alias("hashtags")))
 
 
-def _hour(ms: str) -> F.Column:
-    return F.date_trunc("hour", F.timestamp_millis(F.col(ms)))
-
-
 def process_batch(lines: DataFrame, batch_id: int, root: str, max_lag_ms: int | None = None,
                   outputs: frozenset[str] = frozenset({TWEETS, REJECTED, COUNTS, WINDOWED, USERS})) -> None:
     """Apply one micro-batch of raw lines to the logs under ``root``.
@@ -158,7 +154,7 @@ def process_batch(lines: DataFrame, batch_id: int, root: str, max_lag_ms: int |
             _write_batch(deltas.groupBy("hashtag").agg(F.sum("sign").cast("bigint").alias("delta"))
                          .where(F.col("delta") != 0), root, COUNTS, batch_id)
         if WINDOWED in outputs:
-            _write_batch(deltas.groupBy(_hour("timestamp_ms").alias("window_start"), "hashtag")
+            _write_batch(deltas.groupBy(utc_hour("timestamp_ms").alias("window_start"), "hashtag")
                          .agg(F.sum("sign").cast("bigint").alias("delta")).where(F.col("delta") != 0),
                          root, WINDOWED, batch_id)
         if USERS in outputs:
