@@ -116,8 +116,12 @@ _LABELLED = [*USER, "label", "label_key"]
 
 
 def _triplets_by_key_kind(user_tags: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Triplet rows of users with a unique folded label, and of users sharing one."""
-    users = labelled_users(user_tags)
+    """Triplet rows of users with a unique folded label, and of users sharing one.
+
+    The labelled per-user table (one row per user) is checkpointed so both branches read it
+    instead of recomputing the popular-tag pipeline.
+    """
+    users = labelled_users(user_tags).checkpoint()
     unique = combinations3(users.where(~F.col("shared")), _LABELLED)
     shared = combinations3(users.where(F.col("shared")), _LABELLED)
     return unique, shared
