@@ -165,3 +165,24 @@ def tags_per_tweet(tweets: DataFrame) -> DataFrame:
     """Histogram of the hashtag list length per tweet, with the retweets among them."""
     return (tweets.groupBy(F.size("hashtags").alias("n_tags"))
             .agg(F.count(F.lit(1)).alias("tweets"), F.count_if("is_retweet").alias("retweets")))
+
+
+def bursts(tweets: DataFrame, min_count: int = 5, factor: float = 4.0) -> DataFrame:
+    """Hours in which a tag is used far more than in the 24 hours before.
+
+    Occurrences are counted per (UTC hour of ``timestamp_ms``, tag).  ``baseline`` is the
+    tag's mean hourly count over the 24 preceding hours (hours without use count as zero) and
+    ``ratio`` = n / (baseline + 1).  A row is reported when n >= ``min_count`` and
+    ratio >= ``factor``.  The window runs per tag over at most one row per hour, after the
+    counts are combined, so a tag present in a third of all tweets costs one row per hour.
+    """
+    hourly = (occurrences(tweets, "timestamp_ms")
+              .groupBy(utc_hour("timestamp_ms").alias("hour"), "hashtag")
+              .agg(F.count(F.lit(1)).alias("n")))
+    seconds = F.unix_seconds("hour")
+    before = Window.partitionBy("hashtag").orderBy(seconds).rangeBetween(-24 * 3600, -1)
+    baseline = F.coalesce(F.sum("n").over(before), F.lit(0)) / 24.0
+    return (hourly.withColumn("baseline", baseline)
+            .withColumn("ratio", F.col("n") / (F.col("baseline") + 1))
+            .where((F.col("n") >= min_count) & (F.col("ratio") >= factor))
+            .select("hour", "hashtag", "n", "baseline", "ratio"))

@@ -8,7 +8,6 @@ returns the query's result as a DataFrame without running it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagloom import schemas
 from tagloom.operators import (
@@ -166,6 +165,11 @@ def top_hashtags_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataF
     return hashtags.top_hashtags_per_day(_latest(spark, folder), k)
 
 
+def hashtag_bursts(spark: SparkSession, folder: str, min_count: int = 5, factor: float = 4.0) -> DataFrame:
+    """Hours in which a tag is used far more than in the 24 hours before."""
+    return hashtags.bursts(_latest(spark, folder), min_count, factor)
+
+
 def hashtag_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """First capture of each hashtag over all versions."""
     return hashtags.first_seen(_records(spark, folder))

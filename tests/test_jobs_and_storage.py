@@ -73,3 +73,22 @@ def test_stage_write_and_read_keep_rows(spark, data_root, scratch):
     write_table(sets, f"{scratch}/u")
     assert sorted(map(tuple, read_table(spark, f"{scratch}/u", schemas.USER_HASHTAGS).collect())) == \
         sorted(map(tuple, sets.collect()))
+
+
+def test_raw_text_files_are_read_line_by_line(spark, scratch):
+    import gzip
+
+    from tagloom.sources.tables import read_raw_lines
+
+    # Made-up capture lines, one plain file and one compressed file.
+    plain = ['{"id":1,"timestamp_ms":5,"text":"a","user":{"id":2,"name":"n","followers_count":1},"retweet_count":0}',
+             "not json"]
+    packed = ['{"id":3,"timestamp_ms":6,"text":"b","user":{"id":2,"name":"n","followers_count":1},"retweet_count":0}']
+    os.makedirs(f"{scratch}/raw")
+    with open(f"{scratch}/raw/a.jsonl", "w") as handle:
+        handle.write("\n".join(plain) + "\n")
+    with gzip.open(f"{scratch}/raw/b.jsonl.gz", "wt") as handle:
+        handle.write("\n".join(packed) + "\n")
+    lines = read_raw_lines(spark, f"{scratch}/raw")
+    assert sorted(r.line for r in lines.collect()) == sorted(plain + packed)
+    assert sorted(r.id for r in ingest.clean_tweets(lines).collect()) == [1, 3]

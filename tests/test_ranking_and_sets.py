@@ -112,3 +112,23 @@ def test_threshold_sweep_has_every_threshold(spark):
     assert sorted(rows) == triplets.SWEEP_THRESHOLDS
     assert (rows[10].popular_tags, rows[10].users_3, rows[10].triplet_rows, rows[10].max_p) == (3, 15, 15, 3)
     assert (rows[50].popular_tags, rows[50].users_3, rows[50].triplet_rows, rows[50].max_p) == (0, 0, 0, 0)
+
+
+def test_bursts_match_brute_force(spark, data_root):
+    from collections import Counter
+
+    from tagloom.operators.versions import latest_versions
+    from tagloom.sources.tables import read_named
+
+    tweets = latest_versions(read_named(spark, f"{data_root}/sf0.01", "tweet_records"))
+    hourly = Counter()
+    for r in tweets.collect():
+        for t in r.hashtags:
+            hourly[(r.timestamp_ms // 3_600_000, t)] += 1
+    expected = set()
+    for (h, t), n in hourly.items():
+        baseline = sum(hourly.get((h - d, t), 0) for d in range(1, 25)) / 24.0
+        if n >= 2 and n / (baseline + 1) >= 1.5:
+            expected.add((h, t, n))
+    got = {(int(r.hour.timestamp()) // 3600, r.hashtag, r.n) for r in hashtags.bursts(tweets, 2, 1.5).collect()}
+    assert got == expected and got
