@@ -8,40 +8,51 @@ from tagloom.sources.tables import read_named
 from tagloom.streaming import capture
 
 
-def land(spark, lines, folder, files):
+def land(spark, lines, folder, files, first=0):
     """Write the capture lines as ``files`` parquet files, oldest arrival first."""
     ordered = lines.orderBy("arrived_at", "source_file", "line_offset").collect()
     size = -(-len(ordered) // files)
     for i in range(files):
         chunk = ordered[i * size:(i + 1) * size]
         if chunk:
-            spark.createDataFrame(chunk, schemas.TWEET_LINES).coalesce(1).write.parquet(f"{folder}/part-{i:03d}")
+            spark.createDataFrame(chunk, schemas.TWEET_LINES).coalesce(1).write.parquet(
+                f"{folder}/part-{first + i:03d}")
 
 
 def test_stream_in_batches_with_restart_equals_batch_jobs(spark, data_root, scratch):
     lines = read_named(spark, f"{data_root}/odd", "tweet_lines")
+    cut = lines.orderBy("arrived_at").select("arrived_at").collect()[lines.count() // 2].arrived_at
+    early, late = lines.where(lines.arrived_at < cut), lines.where(lines.arrived_at >= cut)
     landing = f"{scratch}/landing"
-    land(spark, lines, landing, 6)
     root = f"{scratch}/stream"
-    # First run sees only the first three files, the second run resumes with the rest.
-    capture.run_capture_stream(spark, f"{landing}/part-00[0-2]", root, max_files_per_trigger=1)
-    first = capture.tweet_table(spark, root).count()
-    assert 0 < first
-    capture.run_capture_stream(spark, f"{landing}/part-00[0-2]", root, max_files_per_trigger=1)
-    assert capture.tweet_table(spark, root).count() == first
-    root2 = f"{scratch}/stream2"
-    capture.run_capture_stream(spark, f"{landing}/part-*", root2, max_files_per_trigger=2)
+    land(spark, early, landing, 3)
+    capture.run_capture_stream(spark, f"{landing}/part-*", root, max_files_per_trigger=1)
+    assert capture.tweet_table(spark, root).count() == ingest.clean_tweets(early).count()
+    # More files land; the stream resumes from its checkpoint and sees only the new ones.
+    land(spark, late, landing, 3, first=3)
+    capture.run_capture_stream(spark, f"{landing}/part-*", root, max_files_per_trigger=2)
 
     cleaned = ingest.clean_tweets(lines)
-    assert sorted(map(tuple, capture.tweet_table(spark, root2).collect())) == sorted(map(tuple, cleaned.collect()))
-    assert sorted(map(tuple, capture.rejected_lines(spark, root2).collect())) == \
+    assert sorted(map(tuple, capture.tweet_table(spark, root).collect())) == sorted(map(tuple, cleaned.collect()))
+    assert sorted(map(tuple, capture.rejected_lines(spark, root).collect())) == \
         sorted(map(tuple, ingest.rejected_tweet_lines(lines).collect()))
-    assert sorted(map(tuple, capture.hashtag_counts(spark, root2).collect())) == \
+    assert sorted(map(tuple, capture.hashtag_counts(spark, root).collect())) == \
         sorted(map(tuple, hashtags.hashtag_counts(cleaned).collect()))
-    assert sorted(map(tuple, capture.user_sets(spark, root2).collect())) == \
+    assert sorted(map(tuple, capture.user_sets(spark, root).collect())) == \
         sorted(map(tuple, users.hashtags_by_user(cleaned).collect()))
 
 
+def test_replayed_batch_changes_nothing(spark, data_root, scratch):
+    lines = read_named(spark, f"{data_root}/sf0.001", "tweet_lines")
+    root = f"{scratch}/replay"
+    capture.process_batch(lines, 0, root)
+    first = sorted(map(tuple, capture.hashtag_counts(spark, root).collect()))
+    capture.process_batch(lines, 0, root)
+    assert sorted(map(tuple, capture.hashtag_counts(spark, root).collect())) == first
+    capture.process_batch(lines, 1, root)
+    assert sorted(map(tuple, capture.hashtag_counts(spark, root).collect())) == first
+
+
 def test_windowed_counts_ignore_late_lines(spark, scratch):
     # Made-up capture lines: the same tweet in two versions, the newer one landing too late.
     def line(tid, ts, tags):
