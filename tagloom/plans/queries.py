@@ -28,6 +28,7 @@ from tagloom.plans import jobs
 from tagloom.sources import keyvalue
 from tagloom.sources.compaction import DEFAULT_TARGET_BYTES, compact
 from tagloom.sources.tables import measured_bytes, read_named, read_table, table_path, work_folder
+from tagloom.sources.versioned import read_latest, write_next
 from tagloom.streaming import capture as stream
 
 
@@ -196,13 +197,27 @@ def user_hashtags_folded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_user_hashtag_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved user sets with the tags of the latest tweet versions merged in."""
-    return users.merge_user_sets(_user_sets(spark, folder), _latest(spark, folder))
+    """Saved user sets with the tags of the latest tweet versions merged in.
+
+    The saved sets become version 0 of a versioned table in the work folder; the merge job
+    writes version 1, which is returned.
+    """
+    table = work_folder(spark, "user-sets")
+    write_next(_user_sets(spark, folder), table)
+    jobs.merge_user_hashtag_sets(spark, table, table_path(folder, "tweet_records"))
+    return read_latest(spark, table, schemas.USER_HASHTAGS)
 
 
 def merge_tweet_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """The tweet table cleaned from raw lines with all typed tweet versions merged in."""
-    return versions.merge_versions(ingest.clean_tweets(_lines(spark, folder)), _records(spark, folder))
+    """The tweet table cleaned from raw lines with all typed tweet versions merged in.
+
+    The cleaned table becomes version 0 of a versioned table in the work folder; the merge
+    job writes version 1, which is returned.
+    """
+    table = work_folder(spark, "tweets")
+    write_next(ingest.clean_tweets(_lines(spark, folder)), table)
+    jobs.merge_tweet_updates(spark, table, table_path(folder, "tweet_records"))
+    return read_latest(spark, table, schemas.TWEETS)
 
 
 # Saved user sets and triplets -------------------------------------------------------------

@@ -92,3 +92,29 @@ def test_raw_text_files_are_read_line_by_line(spark, scratch):
     lines = read_raw_lines(spark, f"{scratch}/raw")
     assert sorted(r.line for r in lines.collect()) == sorted(plain + packed)
     assert sorted(r.id for r in ingest.clean_tweets(lines).collect()) == [1, 3]
+
+
+def test_merges_update_versioned_tables_idempotently(spark, data_root, scratch):
+    from tagloom.operators import users
+    from tagloom.sources.versioned import read_latest, write_next
+
+    folder = f"{data_root}/odd"
+    tweets_table, sets_table = f"{scratch}/tweets", f"{scratch}/sets"
+    assert write_next(ingest.clean_tweets(read_named(spark, folder, "tweet_lines")), tweets_table) == 0
+    assert write_next(read_named(spark, folder, "user_tag_sets"), sets_table) == 0
+    records = table_path(folder, "tweet_records")
+    assert jobs.merge_tweet_updates(spark, tweets_table, records) == 1
+    once = sorted(map(tuple, read_latest(spark, tweets_table, schemas.TWEETS).collect()))
+    assert jobs.merge_tweet_updates(spark, tweets_table, records) == 2
+    assert sorted(map(tuple, read_latest(spark, tweets_table, schemas.TWEETS).collect())) == once
+    expected = versions.merge_versions(ingest.clean_tweets(read_named(spark, folder, "tweet_lines")),
+                                       read_named(spark, folder, "tweet_records"))
+    assert once == sorted(map(tuple, expected.collect()))
+
+    jobs.merge_user_hashtag_sets(spark, sets_table, records)
+    merged = sorted(map(tuple, read_latest(spark, sets_table, schemas.USER_HASHTAGS).collect()))
+    jobs.merge_user_hashtag_sets(spark, sets_table, records)
+    assert sorted(map(tuple, read_latest(spark, sets_table, schemas.USER_HASHTAGS).collect())) == merged
+    expected_sets = users.merge_user_sets(read_named(spark, folder, "user_tag_sets"),
+                                          versions.latest_versions(read_named(spark, folder, "tweet_records")))
+    assert merged == sorted(map(tuple, expected_sets.collect()))
