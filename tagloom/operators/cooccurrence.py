@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators.triplets import combinations2, combinations3
+from tagloom.session import checkpoint_root
 
 
 def _tweet_tag_sets(tweets: DataFrame) -> DataFrame:
@@ -48,6 +49,7 @@ def cooccurrence_rank(spark: SparkSession, tweets: DataFrame, damping: float = 0
     no value moves by more than ``tolerance`` relative to itself; the remaining error is then
     below tolerance * damping / (1 - damping).  Not converging within ``max_iterations`` raises.
     """
+    checkpoint_root(spark)
     sets = _tweet_tag_sets(tweets)
     nodes = sets.select(F.explode("tags").alias("tag")).distinct()
     pairs = combinations2(sets, ["id"], "tags").groupBy("tag1", "tag2").agg(F.count(F.lit(1)).alias("w"))

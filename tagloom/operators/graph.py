@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.session import checkpoint_root
 
 def components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Component of every node: the smallest node id connected to it through shared hubs.
@@ -21,6 +22,7 @@ def components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 10_00
     ``memberships`` has ``node`` and ``hub`` (any type), one row per node in a hub.
     Returns ``node, component``.
     """
+    checkpoint_root(nodes.sparkSession)
     members = memberships.select("node", "hub").distinct().checkpoint()
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.triplets import USER, _tail
+from tagloom.session import checkpoint_root
 
 
 def user_tag_sets(user_sets: DataFrame) -> DataFrame:
@@ -27,6 +28,7 @@ def frequent_itemsets(user_sets: DataFrame, min_support: int = 101, max_size: in
     """
     if max_size < 1:
         raise ValueError("max_size must be at least 1")
+    checkpoint_root(user_sets.sparkSession)
     sets = user_tag_sets(user_sets)
     singles = (sets.select(F.explode("tags").alias("tag"))
                .groupBy("tag").agg(F.count(F.lit(1)).alias("support"))
@@ -87,6 +89,7 @@ def similar_users(user_sets: DataFrame, min_jaccard: float = 0.5, min_shared: in
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be in (0, 1]")
+    checkpoint_root(user_sets.sparkSession)
     sets = user_tag_sets(user_sets).withColumn("n", F.size("tags"))
     sets = sets.where(F.col("n") >= max(min_shared, 1)).checkpoint()
     frequency = sets.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("f"))

@@ -20,3 +20,27 @@ def get_session(app_name: str = "tagloom", conf: dict[str, str] | None = None) -
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables.
+
+    Taken from the SparkContext's checkpoint folder or the ``spark.checkpoint.dir`` setting
+    (and handed to the SparkContext when only the setting has it).  A session running in local
+    mode is a single machine, so without a setting it gets a fresh temporary folder; on a
+    cluster the setting must name a folder every executor can reach.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="tagloom-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
+

@@ -68,9 +68,9 @@ def measured_bytes(spark: SparkSession, path: str) -> int:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the session's shared checkpoint folder, for intermediate tables.
 
-    Reads ``spark.checkpoint.dir``; the cluster names a folder every executor can reach.
+    Uses the session's checkpoint folder (``spark.checkpoint.dir``), which on a cluster names
+    a folder every executor can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    from tagloom.session import checkpoint_root
+
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
