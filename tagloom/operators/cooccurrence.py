@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators.triplets import combinations2, combinations3
-from tagloom.session import checkpoint_root
+from tagloom.session import checkpointed
 
 
 def _tweet_tag_sets(tweets: DataFrame) -> DataFrame:
@@ -49,7 +49,6 @@ def cooccurrence_rank(spark: SparkSession, tweets: DataFrame, damping: float = 0
     no value moves by more than ``tolerance`` relative to itself; the remaining error is then
     below tolerance * damping / (1 - damping).  Not converging within ``max_iterations`` raises.
     """
-    checkpoint_root(spark)
     sets = _tweet_tag_sets(tweets)
     nodes = sets.select(F.explode("tags").alias("tag")).distinct()
     pairs = combinations2(sets, ["id"], "tags").groupBy("tag1", "tag2").agg(F.count(F.lit(1)).alias("w"))
@@ -58,17 +57,15 @@ def cooccurrence_rank(spark: SparkSession, tweets: DataFrame, damping: float = 0
     out_weight = both.groupBy("src").agg(F.sum("w").alias("out_w"))
     # Every node also gets a self row (null weight) carrying the constant term and its own
     # previous value, so each iteration reads the previous vector exactly once.
-    steps = (both.join(out_weight, "src")
-             .select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("p"))
-             .unionByName(nodes.select(F.col("tag").alias("src"), F.col("tag").alias("dst"),
-                                       F.lit(None).cast("double").alias("p")))
-             .checkpoint())
+    steps = checkpointed(both.join(out_weight, "src")
+                         .select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("p"))
+                         .unionByName(nodes.select(F.col("tag").alias("src"), F.col("tag").alias("dst"),
+                                                   F.lit(None).cast("double").alias("p"))))
     # Start at the exact average of every component: 1 for a tag without edges, 1 / (1 - damping)
     # for the others; the slowest-decaying error (a wrong component total) is then absent.
     linked = out_weight.select(F.col("src").alias("tag"), F.lit(True).alias("linked"))
-    x = (nodes.join(linked, "tag", "left")
-         .select("tag", F.when(F.col("linked"), F.lit(1.0 / (1 - damping))).otherwise(F.lit(1.0)).alias("x"))
-         .checkpoint())
+    start = F.when(F.col("linked"), F.lit(1.0 / (1 - damping))).otherwise(F.lit(1.0))
+    x = checkpointed(nodes.join(linked, "tag", "left").select("tag", start.alias("x")))
     previous = None
     for iteration in range(1, max_iterations + 1):
         own = F.col("p").isNull()
@@ -80,7 +77,7 @@ def cooccurrence_rank(spark: SparkSession, tweets: DataFrame, damping: float = 0
         if iteration % check_every:
             x = updated.select("tag", "x")
             continue
-        updated = updated.checkpoint() if iteration % checkpoint_every == 0 else updated.persist()
+        updated = checkpointed(updated) if iteration % checkpoint_every == 0 else updated.persist()
         change = updated.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
         if previous is not None:
             previous.unpersist()

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.session import checkpoint_root
+from tagloom.session import checkpointed
 
 def components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Component of every node: the smallest node id connected to it through shared hubs.
@@ -22,18 +22,16 @@ def components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 10_00
     ``memberships`` has ``node`` and ``hub`` (any type), one row per node in a hub.
     Returns ``node, component``.
     """
-    checkpoint_root(nodes.sparkSession)
-    members = memberships.select("node", "hub").distinct().checkpoint()
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
+    members = checkpointed(memberships.select("node", "hub").distinct())
+    labels = checkpointed(nodes.select("node").distinct().select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         hub_label = (members.join(labels, "node")
                      .groupBy("hub").agg(F.min("label").alias("hub_label")))
         offered = (members.join(hub_label, "hub")
                    .groupBy("node").agg(F.min("hub_label").alias("offered")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                           (F.coalesce("offered", "label") < F.col("label")).alias("changed"))
-                   .checkpoint())
+        updated = checkpointed(labels.join(offered, "node", "left")
+                               .select("node", F.least("label", F.coalesce("offered", "label")).alias("label"),
+                                       (F.coalesce("offered", "label") < F.col("label")).alias("changed")))
         changed = updated.where("changed").limit(1).count()
         labels = updated.select("node", "label")
         if changed == 0:

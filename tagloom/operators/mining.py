@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.triplets import USER, _tail
-from tagloom.session import checkpoint_root
+from tagloom.session import checkpointed
 
 
 def user_tag_sets(user_sets: DataFrame) -> DataFrame:
@@ -28,27 +28,24 @@ def frequent_itemsets(user_sets: DataFrame, min_support: int = 101, max_size: in
     """
     if max_size < 1:
         raise ValueError("max_size must be at least 1")
-    checkpoint_root(user_sets.sparkSession)
     sets = user_tag_sets(user_sets)
     singles = (sets.select(F.explode("tags").alias("tag"))
                .groupBy("tag").agg(F.count(F.lit(1)).alias("support"))
                .where(F.col("support") >= min_support))
     # Each user's tags reduced to the frequent ones, still sorted.
-    frequent_tags = (sets.select(*USER, F.explode("tags").alias("tag"))
-                     .join(singles.select("tag"), "tag", "left_semi")
-                     .groupBy(*USER).agg(F.array_sort(F.collect_list("tag")).alias("tags"))
-                     .checkpoint())
+    frequent_tags = checkpointed(sets.select(*USER, F.explode("tags").alias("tag"))
+                                 .join(singles.select("tag"), "tag", "left_semi")
+                                 .groupBy(*USER).agg(F.array_sort(F.collect_list("tag")).alias("tags")))
     levels = [singles.select(F.array("tag").alias("items"), "support")]
     # Partial sets of each user: the items so far and the position of the last item.
     partial = frequent_tags.select(*USER, "tags", F.posexplode("tags").alias("pos", "tag")).select(
         *USER, "tags", F.array("tag").alias("items"), "pos")
     for _ in range(2, max_size + 1):
         partial = partial.join(levels[-1].select("items"), "items", "left_semi")
-        extended = (partial.select(*USER, "tags", "items", "pos",
-                                   F.posexplode(_tail("tags", "pos")).alias("step", "tag"))
-                    .select(*USER, "tags", F.concat("items", F.array("tag")).alias("items"),
-                            (F.col("pos") + F.col("step") + 1).alias("pos"))
-                    .checkpoint())
+        extended = checkpointed(partial.select(*USER, "tags", "items", "pos",
+                                               F.posexplode(_tail("tags", "pos")).alias("step", "tag"))
+                                .select(*USER, "tags", F.concat("items", F.array("tag")).alias("items"),
+                                        (F.col("pos") + F.col("step") + 1).alias("pos")))
         level = (extended.groupBy("items").agg(F.count(F.lit(1)).alias("support"))
                  .where(F.col("support") >= min_support))
         levels.append(level)
@@ -89,9 +86,8 @@ def similar_users(user_sets: DataFrame, min_jaccard: float = 0.5, min_shared: in
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be in (0, 1]")
-    checkpoint_root(user_sets.sparkSession)
     sets = user_tag_sets(user_sets).withColumn("n", F.size("tags"))
-    sets = sets.where(F.col("n") >= max(min_shared, 1)).checkpoint()
+    sets = checkpointed(sets.where(F.col("n") >= max(min_shared, 1)))
     frequency = sets.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("f"))
     # The smallest overlap a user of n tags needs with any qualifying partner.
     need = F.greatest(F.ceil(F.lit(min_jaccard) * F.col("n") - F.lit(1e-9)), F.lit(min_shared))

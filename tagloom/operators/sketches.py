@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.hashtags import utc_day
-from tagloom.session import checkpoint_root
+from tagloom.session import checkpointed
 
 
 def approx_user_reach(user_sets: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -93,8 +93,7 @@ def heavy_hitters(tweets: DataFrame, phi: float = 0.01, eps: float = 0.001) -> D
     capacity = math.ceil(1 / eps)
     occ = tweets.select(F.explode("hashtags").alias("hashtag"))
     summaries = occ.mapInPandas(_misra_gries(capacity), "hashtag string, c long")
-    checkpoint_root(tweets.sparkSession)
-    merged = summaries.groupBy("hashtag").agg(F.sum("c").alias("n_est")).checkpoint()
+    merged = checkpointed(summaries.groupBy("hashtag").agg(F.sum("c").alias("n_est")))
     total = merged.where(F.col("hashtag").isNull()).select("n_est").scalar()
     return (merged.where(F.col("hashtag").isNotNull())
             .where(F.col("n_est") >= F.lit(phi - eps) * total)

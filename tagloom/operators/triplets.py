@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import fold, user_label
 from tagloom.operators.hashtags import ranked
-from tagloom.session import checkpoint_root
+from tagloom.session import checkpointed
 
 USER = ["user_id", "user_name"]
 TRIPLET = ["tag1", "tag2", "tag3"]
@@ -122,8 +122,7 @@ def _triplets_by_key_kind(user_tags: DataFrame) -> tuple[DataFrame, DataFrame]:
     The labelled per-user table (one row per user) is checkpointed so both branches read it
     instead of recomputing the popular-tag pipeline.
     """
-    checkpoint_root(user_tags.sparkSession)
-    users = labelled_users(user_tags).checkpoint()
+    users = checkpointed(labelled_users(user_tags))
     unique = combinations3(users.where(~F.col("shared")), _LABELLED)
     shared = combinations3(users.where(F.col("shared")), _LABELLED)
     return unique, shared

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins and partition counts from
 # measured sizes and splits skewed join partitions; timestamps are interpreted in UTC.
@@ -44,3 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, its lineage cut.
+
+    The rows are cached while the checkpoint is written, so the plan runs once instead of
+    once for the eager count and once more for the checkpoint files.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    result = cached.checkpoint()
+    cached.unpersist()
+    return result
