@@ -1,7 +1,9 @@
-"""Building a Spark session for the command-line jobs."""
+"""Building a Spark session, and the shared folder for checkpoints and intermediate tables."""
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins and partition counts from
@@ -38,8 +40,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        import tempfile
-
         configured = tempfile.mkdtemp(prefix="tagloom-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
