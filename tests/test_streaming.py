@@ -73,3 +73,27 @@ def test_windowed_counts_ignore_late_lines(spark, scratch):
     capture.run_capture_stream(spark, landing, root, max_lag_ms=24 * hour)
     got = sorted((r.window_start.hour, r.hashtag, r.n) for r in capture.windowed_counts(spark, root).collect())
     assert got == [(0, "x", 1), (0, "y", 1), (1, "x", 1)]
+
+
+def test_windowed_and_trending_streams_equal_batch_computation(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from tagloom.operators.hashtags import top_per_group, utc_hour
+    from tagloom.operators.versions import latest_versions
+
+    lines = read_named(spark, f"{data_root}/odd", "tweet_lines")
+    landing = f"{scratch}/landing"
+    land(spark, lines, landing, 4)
+    root = f"{scratch}/windows"
+    day = 86_400_000
+    capture.run_capture_stream(spark, f"{landing}/part-*", root, max_lag_ms=day, max_files_per_trigger=1,
+                               outputs=frozenset({capture.TWEETS, capture.WINDOWED}))
+    valid = ingest.valid_tweet_rows(lines, keep=["arrived_at"])
+    on_time = valid.where(F.floor(F.unix_micros("arrived_at") / 1000) - F.col("timestamp_ms") <= day)
+    latest = latest_versions(on_time.select(*schemas.TWEET_COLUMNS))
+    hourly = (latest.select("timestamp_ms", F.explode("hashtags").alias("hashtag"))
+              .groupBy(utc_hour("timestamp_ms").alias("window_start"), "hashtag").agg(F.count(F.lit(1)).alias("n")))
+    got = sorted((r.window_start, r.hashtag, r.n) for r in capture.windowed_counts(spark, root).collect())
+    assert got == sorted(map(tuple, hourly.collect()))
+    top = top_per_group(hourly, "window_start", 10, [F.col("n").desc(), F.col("hashtag").asc()], ["hashtag", "n"])
+    assert sorted(map(tuple, capture.trending(spark, root, 10).collect())) == sorted(map(tuple, top.collect()))
