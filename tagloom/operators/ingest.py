@@ -28,8 +28,10 @@ def spread_lines(lines: DataFrame) -> DataFrame:
 
     Parsing is CPU-bound.  A large capture is read in many splits and is left as it is;
     a small one stored in few parquet row groups would otherwise be parsed by one or two
-    tasks while the other cores idle.
+    tasks while the other cores idle.  Streams are left as they are.
     """
+    if lines.isStreaming:
+        return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
         return lines.repartition(cores)

@@ -1,34 +1,42 @@
 """Clean and count capture lines continuously as capture files land.
 
-A stream of raw lines is processed in micro-batches with ``foreachBatch``.  Every output is
-an append-only log partitioned by batch id, and every batch writes only its own partition
-(overwriting it when a batch is replayed after a restart), so a restart from the stream's
-checkpoint neither loses nor double-applies a line:
-
-* ``tweets``   rows that became the latest version of their id in that batch; the tweet
-               table is the latest version per id over the whole log;
-* ``rejected`` quarantined lines with their reason;
-* ``counts``   +1 / -1 tag occurrences: tags of new winners, minus tags of the versions
-               they replaced; the count table is the sum per tag;
-* ``windowed`` the same deltas keyed by the UTC hour of the winning version;
-* ``users``    the recomputed hashtag set of every user touched in that batch, or a
-               tombstone when none of the user's tweets remains; the user table is each
-               user's row from the latest batch.
-
-A batch compares its best version of each id with the table as of the previous batches, so
-arrival order never changes the result: the final tables equal the batch jobs run over all
-lines.  No batch rewrites a whole table; readers merge the logs.
+Two streaming queries read the capture folder:
+
+* the quarantine query classifies every line and appends the rejected ones, with their
+  reason, to the ``rejected`` log;
+* the version query keeps, in Spark's state store, the latest valid version of every tweet
+  id (greatest timestamp_ms, ties to the greatest text, then the other columns).  For each
+  micro-batch it emits the ids whose latest version changed, with the version it replaced.
+
+The version changes feed append-only logs partitioned by batch id:
+
+* ``tweets``   the new latest versions; the tweet table is the latest version per id over
+               the log;
+* ``counts``   +1 for every tag of a new version, -1 for every tag of the version it
+               replaced; counts are the sums per tag;
+* ``windowed`` the same deltas keyed by the UTC hour of the version's timestamp;
+* ``users``    +1 / -1 per (user, spelling) and per user for tweets; a user's set holds the
+               byte-smallest spelling of every folded tag with a positive count, and users
+               with a positive tweet count appear even without tags.
+
+A batch touches only the state of its own ids and writes only its own log partitions
+(replacing them when a batch is replayed after a restart), so no batch reads a whole table
+and a restart neither loses nor double-applies a line.  Arrival order never changes the
+result: the final tables equal the batch jobs over all lines.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from tagloom import schemas
-from tagloom.operators import ingest, users
+from tagloom.functions import fold
+from tagloom.operators import ingest
 from tagloom.operators.hashtags import check_k, top_per_group, utc_hour
 from tagloom.operators.versions import latest_versions
 
@@ -37,13 +45,22 @@ REJECTED = "rejected"
 COUNTS = "counts"
 WINDOWED = "windowed"
 USERS = "users"
-CHECKPOINT = "_checkpoint"
+ALL_OUTPUTS = frozenset({TWEETS, REJECTED, COUNTS, WINDOWED, USERS})
 
 _ORDER = [c for c in schemas.TWEET_COLUMNS if c != "id"]
+_VERSION = T.StructType([f for f in schemas.TWEETS.fields if f.name != "id"])
+_CHANGES = T.StructType([
+    *schemas.TWEETS.fields,
+    T.StructField("old_timestamp_ms", T.LongType()),
+    T.StructField("old_user_id", T.LongType()),
+    T.StructField("old_user_name", T.StringType()),
+    T.StructField("old_hashtags", T.ArrayType(T.StringType())),
+])
 _COUNT_DELTAS = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("delta", T.LongType())])
 _WINDOW_DELTAS = T.StructType([T.StructField("window_start", T.TimestampType()),
                                T.StructField("hashtag", T.StringType()), T.StructField("delta", T.LongType())])
-_USER_ROWS = T.StructType([*schemas.USER_HASHTAGS.fields, T.StructField("deleted", T.BooleanType())])
+_USER_DELTAS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("user_name", T.StringType()),
+                             T.StructField("hashtag", T.StringType()), T.StructField("delta", T.LongType())])
 
 
 def read_capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,12 +69,12 @@ def read_capture_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     New files are taken oldest first.  ``path`` may also name one parquet file or a glob.
     """
     reader = spark.readStream.schema(schemas.TWEET_LINES).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.rstrip("/").endswith(".parquet"):
         # A single-file table: a one-name glob lets the file source list the file itself.
         parent, name = path.rstrip("/").rsplit("/", 1)
         path = f"{parent}/{{{name}}}"
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
 
@@ -65,17 +82,15 @@ def _log(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _read_log(spark: SparkSession, root: str, name: str, schema: T.StructType,
-              before: int | None = None) -> DataFrame:
-    """A batch-partitioned log, optionally only the batches before ``before``."""
+def _read_log(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """A batch-partitioned log (empty when nothing was written yet)."""
+    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
     try:
-        df = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])) \
-            .parquet(_log(root, name))
+        return spark.read.schema(full).parquet(_log(root, name))
     except AnalysisException as error:
         if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
             raise
-        df = spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
-    return df if before is None else df.where(F.col("batch") < before)
+        return spark.createDataFrame([], full)
 
 
 def _write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
@@ -83,9 +98,11 @@ def _write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{_log(root, name)}/batch={batch_id}")
 
 
-def tweet_table(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """The tweet table (latest version per id) as of the batches before ``before``."""
-    return latest_versions(_read_log(spark, root, TWEETS, schemas.TWEETS, before).select(*schemas.TWEET_COLUMNS))
+# Readers ------------------------------------------------------------------------------------
+
+def tweet_table(spark: SparkSession, root: str) -> DataFrame:
+    """The tweet table: the latest version per id over the log of new latest versions."""
+    return latest_versions(_read_log(spark, root, TWEETS, schemas.TWEETS).select(*schemas.TWEET_COLUMNS))
 
 
 def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -115,79 +132,139 @@ def trending(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def user_sets(spark: SparkSession, root: str) -> DataFrame:
-    """Current per-user hashtag sets."""
-    rows = _read_log(spark, root, USERS, _USER_ROWS)
-    latest = rows.groupBy("user_id", "user_name").agg(F.max(F.struct("batch", "deleted", "hashtags")).alias("r"))
-    return (latest.where(~F.col("r.deleted"))
-            .select("user_id", "user_name", F.col("r.hashtags").alias("hashtags")))
-
-
-def process_batch(lines: DataFrame, batch_id: int, root: str, max_lag_ms: int | None = None,
-                  outputs: frozenset[str] = frozenset({TWEETS, REJECTED, COUNTS, WINDOWED, USERS})) -> None:
-    """Apply one micro-batch of raw lines to the logs under ``root``.
-
-    With ``max_lag_ms``, valid lines that landed more than that after their timestamp are
-    ignored (they are neither tweets nor rejected).
+    """Current per-user hashtag sets (a null spelling carries a user's tweet count)."""
+    totals = (_read_log(spark, root, USERS, _USER_DELTAS)
+              .groupBy("user_id", "user_name", "hashtag").agg(F.sum("delta").alias("n"))
+              .where(F.col("n") > 0))
+    spellings = (totals.where(F.col("hashtag").isNotNull())
+                 .groupBy("user_id", "user_name", fold("hashtag").alias("key"))
+                 .agg(F.min("hashtag").alias("tag")))
+    lists = (spellings.groupBy("user_id", "user_name")
+             .agg(F.array_sort(F.collect_list(F.struct("key", "tag"))).alias("pairs")))
+    present = totals.where(F.col("hashtag").isNull()).select("user_id", "user_name")
+    return (present.join(lists, ["user_id", "user_name"], "left")
+            .select("user_id", "user_name",
+                    F.coalesce(F.transform("pairs", lambda p: p["tag"]),
+                               F.array().cast("array<string>")).alias("hashtags")))
+
+
+# Version state --------------------------------------------------------------------------------
+
+def _latest_tracker(order: list[str]):
+    """The per-id state function: keep the latest version in state, emit it when it changes.
+
+    Versions compare as tuples in ``order``: strings by code point (which is UTF-8 byte
+    order), lists element by element, false before true.  The function is built here so it
+    travels to the Python workers by value, needing only pandas there.
     """
-    spark = lines.sparkSession
-    classified = ingest.classify_lines(lines, ["source_file", "line_offset", "line", "arrived_at"]).persist()
+    def as_version(row) -> tuple:
+        return (int(row[0]), row[1], int(row[2]), row[3], int(row[4]), bool(row[5]), int(row[6]),
+                [str(t) for t in row[7]])
+
+    def track(key, batches, state):
+        stored = as_version(state.get) if state.exists else None
+        best = stored
+        for batch in batches:
+            for row in batch[order].itertuples(index=False, name=None):
+                candidate = as_version(row)
+                if best is None or candidate > best:
+                    best = candidate
+        if best is not None and best != stored:
+            state.update(best)
+            old = stored or (None,) * 8
+            yield pd.DataFrame([{
+                "id": int(key[0]), **dict(zip(order, best)),
+                "old_timestamp_ms": old[0], "old_user_id": old[2], "old_user_name": old[3],
+                "old_hashtags": old[7],
+            }])
+
+    return track
+
+
+def _apply_changes(changes: DataFrame, batch_id: int, root: str, outputs: frozenset[str]) -> None:
+    """Write one batch of version changes to the logs under ``root``."""
+    changes = changes.persist()
     try:
-        if REJECTED in outputs:
-            _write_batch(classified.where(F.col("reason").isNotNull())
-                         .select("source_file", "line_offset", "line", "reason"), root, REJECTED, batch_id)
-        valid = classified.where(F.col("reason").isNull())
-        if max_lag_ms is not None:
-            lag = F.floor(F.unix_micros("arrived_at") / 1000) - F.col("timestamp_ms")
-            valid = valid.where(lag <= max_lag_ms)
-        best = latest_versions(valid.select(*schemas.TWEET_COLUMNS))
-        previous = tweet_table(spark, root, before=batch_id).join(best.select("id"), "id", "left_semi")
-        prev = previous.select("id", F.struct(*_ORDER).alias("old"))
-        compared = best.select("id", F.struct(*_ORDER).alias("new")).join(prev, "id", "left")
-        changed = compared.where(F.col("old").isNull() | (F.col("new") > F.col("old"))).persist()
-        winners = changed.select("id", *[F.col("new")[c].alias(c) for c in _ORDER])
-        beaten = changed.where(F.col("old").isNotNull()).select("id", *[F.col("old")[c].alias(c) for c in _ORDER])
-        _write_batch(winners, root, TWEETS, batch_id)
-        plus = winners.select(F.explode("hashtags").alias("hashtag"), "timestamp_ms", F.lit(1).alias("sign"))
-        minus = beaten.select(F.explode("hashtags").alias("hashtag"), "timestamp_ms", F.lit(-1).alias("sign"))
-        deltas = plus.unionByName(minus)
+        if TWEETS in outputs:
+            _write_batch(changes.select(*schemas.TWEET_COLUMNS), root, TWEETS, batch_id)
+        plus = changes.select("timestamp_ms", "user_id", "user_name",
+                              F.explode("hashtags").alias("hashtag"), F.lit(1).alias("sign"))
+        minus = changes.where(F.col("old_timestamp_ms").isNotNull()).select(
+            F.col("old_timestamp_ms").alias("timestamp_ms"), F.col("old_user_id").alias("user_id"),
+            F.col("old_user_name").alias("user_name"), F.explode("old_hashtags").alias("hashtag"),
+            F.lit(-1).alias("sign"))
+        tags = plus.unionByName(minus)
         if COUNTS in outputs:
-            _write_batch(deltas.groupBy("hashtag").agg(F.sum("sign").cast("bigint").alias("delta"))
+            _write_batch(tags.groupBy("hashtag").agg(F.sum("sign").cast("bigint").alias("delta"))
                          .where(F.col("delta") != 0), root, COUNTS, batch_id)
         if WINDOWED in outputs:
-            _write_batch(deltas.groupBy(utc_hour("timestamp_ms").alias("window_start"), "hashtag")
+            _write_batch(tags.groupBy(utc_hour("timestamp_ms").alias("window_start"), "hashtag")
                          .agg(F.sum("sign").cast("bigint").alias("delta")).where(F.col("delta") != 0),
                          root, WINDOWED, batch_id)
         if USERS in outputs:
-            touched = winners.select("user_id", "user_name").unionByName(
-                beaten.select("user_id", "user_name")).distinct()
-            current = tweet_table(spark, root, before=batch_id + 1).join(touched, ["user_id", "user_name"],
-                                                                         "left_semi")
-            sets = users.hashtags_by_user(current).withColumn("deleted", F.lit(False))
-            gone = (touched.join(sets.select("user_id", "user_name"), ["user_id", "user_name"], "left_anti")
-                    .select("user_id", "user_name", F.lit(None).cast("array<string>").alias("hashtags"),
-                            F.lit(True).alias("deleted")))
-            _write_batch(sets.unionByName(gone), root, USERS, batch_id)
-        changed.unpersist()
+            tweets_plus = changes.select("user_id", "user_name", F.lit(None).cast("string").alias("hashtag"),
+                                         F.lit(1).alias("sign"))
+            tweets_minus = changes.where(F.col("old_timestamp_ms").isNotNull()).select(
+                F.col("old_user_id").alias("user_id"), F.col("old_user_name").alias("user_name"),
+                F.lit(None).cast("string").alias("hashtag"), F.lit(-1).alias("sign"))
+            per_user = (tags.select("user_id", "user_name", "hashtag", "sign")
+                        .unionByName(tweets_plus).unionByName(tweets_minus)
+                        .groupBy("user_id", "user_name", "hashtag").agg(F.sum("sign").cast("bigint").alias("delta"))
+                        .where(F.col("delta") != 0))
+            _write_batch(per_user, root, USERS, batch_id)
     finally:
-        classified.unpersist()
+        changes.unpersist()
+
+
+def _write_rejected(lines: DataFrame, batch_id: int, root: str) -> None:
+    rejected = ingest.rejected_tweet_lines(lines)
+    _write_batch(rejected, root, REJECTED, batch_id)
+
+
+def version_changes(lines: DataFrame, max_lag_ms: int | None = None) -> DataFrame:
+    """Streaming version changes: per batch, ids whose latest version changed, with the old one.
+
+    With ``max_lag_ms``, valid lines that landed more than that after their timestamp are
+    ignored.
+    """
+    valid = ingest.valid_tweet_rows(lines, keep=["arrived_at"])
+    if max_lag_ms is not None:
+        lag = F.floor(F.unix_micros("arrived_at") / 1000) - F.col("timestamp_ms")
+        valid = valid.where(lag <= max_lag_ms)
+    return (valid.select(*schemas.TWEET_COLUMNS).groupBy("id")
+            .applyInPandasWithState(_latest_tracker(list(_ORDER)), _CHANGES, _VERSION, "append",
+                                    GroupStateTimeout.NoTimeout))
 
 
 def run_capture_stream(spark: SparkSession, source: str, root: str, max_lag_ms: int | None = None,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
-                       outputs: frozenset[str] | None = None):
+                       outputs: frozenset[str] | None = None) -> list:
     """Start (or resume) processing the capture folder ``source`` into the logs under ``root``.
 
-    Progress is checkpointed under ``root``; running again with the same ``root`` resumes
-    where the last run stopped.  With ``available_now`` the stream processes every file
-    present and stops; the returned query has then finished.
+    Progress and version state are checkpointed under ``root``; running again with the same
+    ``root`` resumes where the last run stopped.  With ``available_now`` the streams process
+    every file present and stop; the returned queries have then finished.
     """
-    chosen = frozenset({TWEETS, REJECTED, COUNTS, WINDOWED, USERS}) if outputs is None else outputs
-    stream = read_capture_stream(spark, source, max_files_per_trigger)
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, root, max_lag_ms, chosen))
-              .option("checkpointLocation", _log(root, CHECKPOINT)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    chosen = ALL_OUTPUTS if outputs is None else outputs
+    started = []
+    if REJECTED in chosen:
+        lines = read_capture_stream(spark, source, max_files_per_trigger)
+        writer = (lines.writeStream.foreachBatch(lambda df, batch_id: _write_rejected(df, batch_id, root))
+                  .option("checkpointLocation", _log(root, "_checkpoint_rejected")))
+        started.append(_start(writer, available_now))
+    if chosen & {TWEETS, COUNTS, WINDOWED, USERS}:
+        lines = read_capture_stream(spark, source, max_files_per_trigger)
+        changes = version_changes(lines, max_lag_ms)
+        writer = (changes.writeStream.outputMode("append")
+                  .foreachBatch(lambda df, batch_id: _apply_changes(df, batch_id, root, chosen))
+                  .option("checkpointLocation", _log(root, "_checkpoint_versions")))
+        started.append(_start(writer, available_now))
     if available_now:
-        query.awaitTermination()
-    return query
+        for query in started:
+            query.awaitTermination()
+    return started
+
+
+def _start(writer, available_now: bool):
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

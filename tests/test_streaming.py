@@ -42,15 +42,20 @@ def test_stream_in_batches_with_restart_equals_batch_jobs(spark, data_root, scra
         sorted(map(tuple, users.hashtags_by_user(cleaned).collect()))
 
 
-def test_replayed_batch_changes_nothing(spark, data_root, scratch):
+def test_redelivered_file_changes_nothing(spark, data_root, scratch):
     lines = read_named(spark, f"{data_root}/sf0.001", "tweet_lines")
+    landing = f"{scratch}/landing"
     root = f"{scratch}/replay"
-    capture.process_batch(lines, 0, root)
+    land(spark, lines, landing, 1)
+    capture.run_capture_stream(spark, f"{landing}/part-*", root)
     first = sorted(map(tuple, capture.hashtag_counts(spark, root).collect()))
-    capture.process_batch(lines, 0, root)
-    assert sorted(map(tuple, capture.hashtag_counts(spark, root).collect())) == first
-    capture.process_batch(lines, 1, root)
+    tweets = sorted(map(tuple, capture.tweet_table(spark, root).collect()))
+    # The same lines land again in a new file: versions already known change nothing.
+    land(spark, lines, landing, 1, first=1)
+    capture.run_capture_stream(spark, f"{landing}/part-*", root)
     assert sorted(map(tuple, capture.hashtag_counts(spark, root).collect())) == first
+    assert sorted(map(tuple, capture.tweet_table(spark, root).collect())) == tweets
+    assert first == sorted(map(tuple, hashtags.hashtag_counts(ingest.clean_tweets(lines)).collect()))
 
 
 def test_windowed_counts_ignore_late_lines(spark, scratch):
