@@ -1,6 +1,6 @@
 """Popular-hashtag triplets: which groups of users share the same three popular tags.
 
-The pipeline inverts saved user sets into tag-user edges, keeps the edges of tags with more
+The triplet job inverts saved user sets into tag-user edges, keeps the edges of tags with more
 than ``threshold`` users, regroups them per user and enumerates every 3-combination of a
 user's popular tags.  Rare tags are removed before the cubic expansion (the first pass of
 Apriori).  The popular-tag filter is an aggregate plus a semi-join, never a window: a tag
@@ -120,7 +120,7 @@ def _triplets_by_key_kind(user_tags: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Triplet rows of users with a unique folded label, and of users sharing one.
 
     The labelled per-user table (one row per user) is checkpointed so both branches read it
-    instead of recomputing the popular-tag pipeline.
+    instead of recomputing the popular-tag stages.
     """
     users = checkpointed(labelled_users(user_tags))
     unique = combinations3(users.where(~F.col("shared")), _LABELLED)
