@@ -208,6 +208,12 @@ def merge_user_hashtag_sets(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, table, schemas.USER_HASHTAGS)
 
 
+def user_set_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags each user gains and loses when the latest tweet versions are merged into the saved sets."""
+    saved = _user_sets(spark, folder)
+    return users.set_changes(saved, users.merge_user_sets(saved, _latest(spark, folder)))
+
+
 def merge_tweet_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The tweet table cleaned from raw lines with all typed tweet versions merged in.
 

@@ -132,3 +132,11 @@ def test_bursts_match_brute_force(spark, data_root):
             expected.add((h, t, n))
     got = {(int(r.hour.timestamp()) // 3600, r.hashtag, r.n) for r in hashtags.bursts(tweets, 2, 1.5).collect()}
     assert got == expected and got
+
+
+def test_user_set_changes(spark):
+    before = user_sets_frame(spark, [(1, "a", ["x", "y"]), (2, "b", ["z"]), (3, "c", ["q"]), (3, "c", ["q"])])
+    after = user_sets_frame(spark, [(1, "a", ["X", "y"]), (3, "c", ["q"]), (4, "d", [])])
+    got = {(r.user_id, r.user_name): (r.added, r.dropped, r.n_added, r.n_dropped)
+           for r in users.set_changes(before, after).collect()}
+    assert got == {(1, "a"): (["X"], ["x"], 1, 1), (2, "b"): ([], ["z"], 0, 1)}
