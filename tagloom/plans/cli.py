@@ -1,14 +1,15 @@
 """Command-line runner for the batch jobs, e.g. with spark-submit.
 
-    spark-submit -m tagloom.plans.cli clean  <tweet_lines> <tweets_out> [--rejected <folder>]
+    python -m tagloom.plans.cli clean    <tweet_lines> <tweets_out> [--rejected <folder>] [--text]
     python -m tagloom.plans.cli count    <tweets> <report_out>
     python -m tagloom.plans.cli top      <tweets> <counts_out> <top_out> [--k 10] [--as-coded]
     python -m tagloom.plans.cli by-user  <tweets> <user_hashtags_out>
     python -m tagloom.plans.cli triplets <user_hashtags> <edges_out> <user_popular_out> <triplets_out> [--threshold 100]
     python -m tagloom.plans.cli analysis <triplet_users> <tokens_out> [--counts <out>] [--top <out>] [--k 10]
-    python -m tagloom.plans.cli all      <tweet_lines> <root> [--k 10] [--threshold 100]
+    python -m tagloom.plans.cli all      <tweet_lines> <root> [--k 10] [--threshold 100] [--text]
 
-Any failure raises, so a shell chain of jobs stops at the first error.
+``--text`` reads JSON-lines capture files instead of the parquet capture table.  On a
+cluster, submit this module with spark-submit and the package on the Python path.  Any failure raises, so a shell chain of jobs stops at the first error.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("lines")
     p.add_argument("out")
     p.add_argument("--rejected")
+    p.add_argument("--text", action="store_true")
     p = sub.add_parser("count")
     p.add_argument("tweets")
     p.add_argument("report")
@@ -55,11 +57,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("root")
     p.add_argument("--k", type=int, default=10)
     p.add_argument("--threshold", type=int, default=100)
+    p.add_argument("--text", action="store_true")
     args = parser.parse_args(argv)
 
     spark = get_session(f"tagloom-{args.job}")
     if args.job == "clean":
-        print(jobs.run_clean(spark, args.lines, args.out, args.rejected))
+        print(jobs.run_clean(spark, args.lines, args.out, args.rejected, from_text=args.text))
     elif args.job == "count":
         jobs.run_count(spark, args.tweets, args.report)
     elif args.job == "top":
@@ -71,7 +74,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "analysis":
         jobs.run_triplet_analysis(spark, args.triplet_users, args.tokens, args.counts, args.top, args.k)
     else:
-        run = jobs.run_all(spark, args.lines, args.root, args.k, args.threshold)
+        run = jobs.run_all(spark, args.lines, args.root, args.k, args.threshold, from_text=args.text)
         jobs.output_row_counts(spark, run).show(truncate=False)
 
 

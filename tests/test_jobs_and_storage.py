@@ -118,3 +118,21 @@ def test_merges_update_versioned_tables_idempotently(spark, data_root, scratch):
     expected_sets = users.merge_user_sets(read_named(spark, folder, "user_tag_sets"),
                                           versions.latest_versions(read_named(spark, folder, "tweet_records")))
     assert merged == sorted(map(tuple, expected_sets.collect()))
+
+
+def test_command_line_jobs(spark, data_root, scratch, capsys):
+    from tagloom.plans import cli
+
+    folder = f"{data_root}/sf0.001"
+    os.makedirs(f"{scratch}/raw")
+    # Capture lines of the small table written out as a JSON-lines text file.
+    with open(f"{scratch}/raw/capture.jsonl", "w") as handle:
+        handle.write("\n".join(r.line for r in read_named(spark, folder, "tweet_lines").collect()) + "\n")
+    cli.main(["clean", f"{scratch}/raw", f"{scratch}/tweets", "--text"])
+    assert "valid" in capsys.readouterr().out
+    cli.main(["count", f"{scratch}/tweets", f"{scratch}/report"])
+    cli.main(["top", f"{scratch}/tweets", f"{scratch}/counts", f"{scratch}/top", "--k", "3"])
+    cleaned = ingest.clean_tweets(read_named(spark, folder, "tweet_lines"))
+    assert read_table(spark, f"{scratch}/tweets", schemas.TWEETS).count() == cleaned.count()
+    assert spark.read.text(f"{scratch}/top").count() == 3
+    assert spark.read.text(f"{scratch}/report").count() == hashtags.hashtag_counts(cleaned).count()
