@@ -16,7 +16,7 @@ instead of producing 166 million rows in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions import fold, user_label
@@ -107,10 +107,9 @@ def labelled_users(user_tags: DataFrame) -> DataFrame:
     """
     labelled = (user_tags.withColumn("label", user_label("user_name", "user_id"))
                 .withColumn("label_key", fold("label")))
-    shared_keys = (labelled.groupBy("label_key").agg(F.count(F.lit(1)).alias("users"))
-                   .where(F.col("users") > 1).select("label_key", F.lit(True).alias("shared")))
-    return (labelled.join(shared_keys, "label_key", "left")
-            .withColumn("shared", F.coalesce("shared", F.lit(False))))
+    # Groups of one folded label are tiny (usually one user), so the window stays small.
+    same_key = F.count(F.lit(1)).over(Window.partitionBy("label_key"))
+    return labelled.withColumn("shared", same_key > 1)
 
 
 _LABELLED = [*USER, "label", "label_key"]
