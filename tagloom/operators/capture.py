@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.operators.hashtags import utc_hour
@@ -76,3 +76,22 @@ def hourly_volume(valid_rows: DataFrame) -> DataFrame:
                  F.count_distinct(line_digest()).alias("distinct_lines"))
             .select("hour", "lines", "tweets", "retweet_lines",
                     (F.col("lines") - F.col("distinct_lines")).alias("copies")))
+
+
+def capture_gaps(lines: DataFrame, min_hours: int = 1) -> DataFrame:
+    """Stretches of whole UTC hours in which no capture file landed, between the first and last.
+
+    Arrival hours are reduced to one row each before they are ordered, so the ordering window
+    holds one row per hour of capture (8,760 a year) however many lines there are.  Returns
+    gap_start (first empty hour), gap_end (the next hour with arrivals) and hours, for gaps of
+    at least ``min_hours`` empty hours.
+    """
+    hour_ms = 3_600_000
+    hours = (lines.select((F.floor(F.unix_micros("arrived_at") / (1000 * hour_ms))).cast("bigint").alias("h"))
+             .distinct())
+    ordered = Window.orderBy("h")
+    return (hours.withColumn("prev", F.lag("h").over(ordered))
+            .where(F.col("h") - F.col("prev") - 1 >= min_hours)
+            .select(F.timestamp_millis((F.col("prev") + 1) * hour_ms).alias("gap_start"),
+                    F.timestamp_millis(F.col("h") * hour_ms).alias("gap_end"),
+                    (F.col("h") - F.col("prev") - 1).alias("hours")))

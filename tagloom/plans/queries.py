@@ -328,6 +328,11 @@ def late_line_report(spark: SparkSession, folder: str, max_lag_ms: int = 3_600_0
     return capture.late_lines(valid, max_lag_ms)
 
 
+def capture_gaps(spark: SparkSession, folder: str, min_hours: int = 1) -> DataFrame:
+    """Stretches of UTC hours in which no capture file landed."""
+    return capture.capture_gaps(_lines(spark, folder), min_hours)
+
+
 def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines delivered more than once."""
     return capture.duplicate_lines(_lines(spark, folder))

@@ -99,3 +99,12 @@ def test_daily_active_users_within_error(spark, data_root):
     assert {d - epoch for d in got} == set(exact)
     errors = sorted(abs(got[d + epoch] - len(u)) / len(u) for d, u in exact.items())
     assert errors[int(0.95 * len(errors)) - 1] <= 0.05 and errors[-1] <= 0.15
+
+
+def test_capture_gaps(spark, raw):
+    folder, parsed = raw
+    hours = sorted({millis(r.arrived_at) // 3_600_000 for r, _ in parsed})
+    expected = {(a + 1, b, b - a - 1) for a, b in zip(hours, hours[1:]) if b - a - 1 >= 1}
+    got = {(millis(r.gap_start) // 3_600_000, millis(r.gap_end) // 3_600_000, r.hours)
+           for r in queries.capture_gaps(spark, folder).collect()}
+    assert got == expected

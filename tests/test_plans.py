@@ -17,7 +17,7 @@ PURE = [
     "hashtag_user_reach", "popular_hashtag_edges", "popular_hashtags_by_user", "user_hashtag_triplets",
     "hashtag_pair_user_counts", "user_sets_as_text", "triplet_token_counts_job", "top_triplets_report",
     "triplet_size_histogram", "triplet_groups_as_text", "capture_file_inventory", "late_line_report",
-    "duplicate_line_report", "hourly_tweet_volume", "tweet_hashtag_pairs", "tweet_level_triplets",
+    "duplicate_line_report", "capture_gaps", "hourly_tweet_volume", "tweet_hashtag_pairs", "tweet_level_triplets",
     "approx_hashtag_user_reach", "approx_daily_active_users", "approx_tags_per_user_quantiles",
     "sampled_hashtag_counts", "top_posting_users", "stage_table_checks", "heavy_triplet_users",
     "popular_tag_threshold_sweep", "hashtag_triplet_groups_job", "triplet_user_counts", "top_triplets",
