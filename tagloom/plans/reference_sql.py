@@ -284,3 +284,19 @@ SELECT * FROM (VALUES
   ('triplet_groups', 'empty_users', (SELECT count(*) FROM triplet_groups WHERE len(users) = 0)),
   ('triplet_groups', 'fold_duplicate_user', (SELECT count(*) FROM tr WHERE len(list_distinct(keys)) < len(keys)))
 ) AS t(table_name, rule, violations)"""
+
+CAPTURE_GAPS_SQL = """
+WITH h AS (SELECT DISTINCT CAST(epoch_us(arrived_at) // 3600000000 AS BIGINT) AS h FROM tweet_lines),
+g AS (SELECT h, lag(h) OVER (ORDER BY h) AS prev FROM h)
+SELECT make_timestamp((prev + 1) * 3600000000) AS gap_start, make_timestamp(h * 3600000000) AS gap_end,
+       h - prev - 1 AS hours
+FROM g WHERE h - prev - 1 >= 1"""
+
+HASHTAG_BURSTS_SQL = f"""WITH {LATEST}, {OCCURRENCES},
+hourly AS (SELECT timestamp_ms // 3600000 AS h, hashtag, count(*) AS n FROM occ GROUP BY 1, 2),
+scored AS (
+  SELECT a.h, a.hashtag, a.n, coalesce(sum(b.n), 0) / 24.0 AS baseline
+  FROM hourly a LEFT JOIN hourly b ON a.hashtag = b.hashtag AND b.h BETWEEN a.h - 24 AND a.h - 1
+  GROUP BY 1, 2, 3)
+SELECT make_timestamp(h * 3600000000) AS hour, hashtag, n, baseline, n / (baseline + 1) AS ratio
+FROM scored WHERE n >= 5 AND n / (baseline + 1) >= 4.0"""
