@@ -145,3 +145,15 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, max_c
     return rounded.join(changes, "row", "left").select(
         "doc_id", "source", "size", "source_size", "target", "rate", copies.alias("copies"),
         (copies * F.col("size")).alias("taken"))
+
+
+def copies_of(docs: DataFrame, weights: list[float], **options) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix_sources`` takes it.
+
+    Rows that share an id are taken equally often.
+    """
+    copies = mix_sources(docs, weights, **options).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    return (docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
+            .where("c.copies > 0")
+            .select("d.*", F.explode(F.array_repeat(F.lit(0), F.col("c.copies").cast("int"))).alias("_copy"))
+            .select(*[F.col(f"`{name}`") for name in docs.columns]))

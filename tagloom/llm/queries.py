@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import mixing, quality_rules, sharding
+from tagloom.llm import (
+    decontamination, jaccard_join, line_dedup, mixing, quality_classifier, quality_rules, sharding,
+)
 from tagloom.sources.tables import read_named
 
 
@@ -26,3 +28,24 @@ def documents_in_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shard and slot of every document among 16 shards."""
     return sharding.shard_documents(read_named(spark, sf_dir, "documents"), 16).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def documents_scored_for_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Chance of every document to be good, learned from the table of labels."""
+    return quality_classifier.score_documents(
+        read_named(spark, sf_dir, "documents"), read_named(spark, sf_dir, "labels"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without runs of three or more lines found earlier in the collection."""
+    return line_dedup.remove_repeated_lines(read_named(spark, sf_dir, "documents"))
+
+
+def documents_with_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also one with other names or numbers filled in."""
+    return decontamination.find_leaks(read_named(spark, sf_dir, "documents"), read_named(spark, sf_dir, "benchmark"))
+
+
+def documents_linked_by_shingles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group of every document among those sharing nine tenths of their three-word shingles."""
+    return jaccard_join.group_documents(read_named(spark, sf_dir, "documents"), words=3, percent=90)

@@ -61,3 +61,8 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
         F.crc32(text.cast("binary")).alias("text_crc32"),
         jump_shard(key, shards).alias("shard"), jump_shard(key, shards + 1).alias("grown_shard"))
     return with_slots(placed, ["doc_id", "text_crc32", "size"])
+
+
+def add_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with ``shard`` and ``slot`` (replacing columns of those names)."""
+    return with_slots(docs.drop("slot").withColumn("shard", jump_shard(F.col(id_col), shards)), [id_col])
