@@ -49,11 +49,11 @@ def _power_tables(length: int) -> list[np.ndarray]:
     return _powers
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each stretch ``data[start:end]``, ASCII letters lower-cased."""
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """Hash of each stretch ``data[start:end]``, with ASCII letters lower-cased if ``fold``."""
     powers, inverses = _power_tables(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[_LOWER[data]] * powers[:len(data)], out=sums[1:])
+    np.cumsum(_BYTE_VALUES[_LOWER[data] if fold else data] * powers[:len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverses[starts])
 
 

@@ -29,7 +29,7 @@ from tagloom.operators.graph import components
 
 COORDINATES = 32
 PAGE = 64
-SIZE_STEP = 1.3
+SIZE_STEP = 1.5
 
 
 def _size_class(n: int) -> int:
@@ -81,8 +81,13 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         open_[seed], queue = False, [seed]
         while queue:
             a = queue.pop()
-            pages = (100 + percent) * np.minimum(corners, points[a]).sum(1) >= percent * (sizes[a] + least)
-            near = np.flatnonzero(np.repeat(pages, PAGE)[:len(sets)] & open_)
+            # Sets outside these sizes can't reach the similarity.
+            low = np.searchsorted(sizes, -(-sizes[a] * percent // 100)) // PAGE
+            high = -(-np.searchsorted(sizes, sizes[a] * 100 // percent, "right") // PAGE)
+            pages = ((100 + percent) * np.minimum(corners[low:high], points[a]).sum(1)
+                     >= percent * (sizes[a] + least[low:high]))
+            near = low * PAGE + np.flatnonzero(np.repeat(pages, PAGE)[:len(sets) - low * PAGE]
+                                               & open_[low * PAGE:high * PAGE])
             near = near[(100 + percent) * np.minimum(points[near], points[a]).sum(1) >= percent * (sizes[a] + sizes[near])]
             for b in near:
                 at = np.minimum(np.searchsorted(sets[a], sets[b]), sizes[a] - 1)

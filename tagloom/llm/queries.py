@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm import (
-    decontamination, jaccard_join, line_dedup, mixing, quality_classifier, quality_rules, sharding,
+    decontamination, jaccard_join, line_dedup, mixing, quality_classifier, quality_rules, sharding, suffix_dedup,
 )
 from tagloom.sources.tables import read_named
 
@@ -49,3 +49,9 @@ def documents_with_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFram
 def documents_linked_by_shingles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group of every document among those sharing nine tenths of their three-word shingles."""
     return jaccard_join.group_documents(read_named(spark, sf_dir, "documents"), words=3, percent=90)
+
+
+def documents_without_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes removed from every document because 100 or more in a row appeared earlier, and a digest of the rest."""
+    return suffix_dedup.remove_repeated_strings(read_named(spark, sf_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
