@@ -7,9 +7,9 @@ groups, also through others.  No link is lost and no group of copies is expanded
 2. Shingles are dealt to groups by hash, more groups than the two sets of a link can differ in
    shingles.  So at least one group is the same in both, and nodes meet when they share one.
 3. Nodes that meet, also through others, are compared in one place.  There the number of shingles
-   in each group is a point, points lie in pages under their largest coordinates, and the sum of
-   the smaller coordinates bounds the overlap of two sets from above.  Only pairs that pass the
-   bound for the page and then for the point are compared shingle by shingle, and only where they
+   in each of a few groups is a point, points lie in pages under their largest coordinates, and the
+   sum of the smaller coordinates bounds the overlap of two sets from above.  Only pairs that pass
+   the bound for the page, the point and a finer point are compared shingle by shingle, and only where they
    aren't connected yet.  Places with more than ``block_shingles`` are cut into blocks and every
    two blocks are compared, so memory stays bounded.
 """
@@ -27,7 +27,7 @@ from tagloom.llm.hashing import mixed, shingle_sets
 from tagloom.llm.text import saved
 from tagloom.operators.graph import components
 
-COORDINATES = 32
+COORDINATES, FINE = 32, 1024
 PAGE = 64
 SIZE_STEP = 1.5
 
@@ -70,7 +70,8 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
     sets, sizes = [sets[i] for i in order], sizes[order]
-    points = np.array([np.bincount((s % np.uint64(COORDINATES)).astype(np.int64), minlength=COORDINATES) for s in sets])
+    fine = np.array([np.bincount((s % np.uint64(FINE)).astype(np.int64), minlength=FINE) for s in sets], np.int32)
+    points = fine.reshape(len(sets), COORDINATES, -1).sum(2)
     starts = np.arange(0, len(sets), PAGE)
     corners, least = np.maximum.reduceat(points, starts), sizes[starts]
     open_ = np.ones(len(sets), bool)
@@ -88,7 +89,8 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
                      >= percent * (sizes[a] + least[low:high]))
             near = low * PAGE + np.flatnonzero(np.repeat(pages, PAGE)[:len(sets) - low * PAGE]
                                                & open_[low * PAGE:high * PAGE])
-            near = near[(100 + percent) * np.minimum(points[near], points[a]).sum(1) >= percent * (sizes[a] + sizes[near])]
+            for counts in (points, fine):
+                near = near[(100 + percent) * np.minimum(counts[near], counts[a]).sum(1) >= percent * (sizes[a] + sizes[near])]
             for b in near:
                 at = np.minimum(np.searchsorted(sets[a], sets[b]), sizes[a] - 1)
                 common = int((sets[a][at] == sets[b]).sum())
@@ -130,14 +132,18 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     met = saved(signed.join(shared, "signature").select("node", "hub").distinct(), "meetings")
     places = components(met.select("node"), met)
 
-    sized = places.join(nodes.select("node", "n"), "node")
-    blocks = saved(sized.groupBy("component").agg((F.floor(F.sum("n") / block_shingles) + 1).alias("blocks")), "places")
+    # Sets that link share one of these classes of sizes, so each class of a place is compared by itself.
+    classes = F.array_distinct(F.transform(
+        F.array(F.col("n"), F.floor(F.col("n") * 100 / percent)), lambda n: F.ceil(F.log(n) / F.lit(float(np.log(SIZE_STEP))))))
+    sized = places.join(nodes.select("node", "n"), "node").select("node", "component", "n", F.explode(classes).alias("class"))
+    blocks = saved(sized.groupBy("component", "class").agg(
+        F.count(F.lit(1)).alias("sets"), (F.floor(F.sum("n") / block_shingles) + 1).alias("blocks")).where("sets > 1"), "places")
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    tasks = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high")))).otherwise(
-        F.transform(F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != own),
-                    lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))))
-    placed = saved(sized.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", tasks.alias("tasks")),
-                   "comparisons")
+    others = F.when(F.col("blocks") == 1, F.array(own)).otherwise(
+        F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != own))
+    tasks = F.transform(others, lambda other: F.struct("class", F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
+    placed = saved(sized.join(blocks, ["component", "class"]).groupBy(F.col("node").alias("doc_id"), "component")
+                   .agg(F.flatten(F.collect_list(tasks)).alias("tasks")), "comparisons")
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,10 +159,10 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                          "hub": pa.array([ids[a] for a, _ in links], pa.int64())})
 
     compared = (texts.join(placed, "doc_id")
-                .mapInArrow(as_sets, "node bigint, component bigint, tasks array<struct<low:bigint,high:bigint>>, shingles binary")
+                .mapInArrow(as_sets, "node bigint, component bigint, tasks array<struct<class:bigint,low:bigint,high:bigint>>, shingles binary")
                 .select("node", "component", F.explode("tasks").alias("task"), "shingles")
-                .select("node", "component", "task.low", "task.high", "shingles")
-                .groupBy("component", "low", "high").applyInArrow(compare, "node bigint, hub bigint"))
+                .select("node", "component", "task.*", "shingles")
+                .groupBy("component", "class", "low", "high").applyInArrow(compare, "node bigint, hub bigint"))
     links = saved(compared, "links")
     members = links.unionByName(links.select(F.col("hub").alias("node"), "hub"))
     grouped = components(members.select("node"), members)
