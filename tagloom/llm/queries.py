@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm import (
-    decontamination, jaccard_join, line_dedup, mixing, quality_classifier, quality_rules, sharding, suffix_dedup,
+    decontamination, jaccard_join, line_dedup, mixing, passages, quality_classifier, quality_rules, sharding, suffix_dedup,
 )
 from tagloom.sources.tables import read_named
 
@@ -55,3 +55,8 @@ def documents_without_repeated_strings(spark: SparkSession, sf_dir: str) -> Data
     """Bytes removed from every document because 100 or more in a row appeared earlier, and a digest of the rest."""
     return suffix_dedup.remove_repeated_strings(read_named(spark, sf_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def passages_shared_by_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 or more words that nearly repeat one of another document."""
+    return passages.shared_passages(read_named(spark, sf_dir, "documents"))
