@@ -3,7 +3,7 @@
 Whole texts count, as UTF-8 bytes.  Comparing all strings of 100 bytes directly would shuffle the
 collection many times over, so the work is cut down first without missing any:
 
-1. In every 100 bytes, the 16-byte gram with the smallest hash is an anchor.  Equal strings have
+1. In every 100 bytes, the 32-byte gram with the smallest hash is an anchor.  Equal strings have
    equal anchors, so strings around an anchor that occurs once are unique.
 2. Around repeated anchors, the stretch holding all strings with that anchor is compared as a
    whole.  Where it equals an earlier one, all of it is a repetition.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tagloom.llm.hashing import hash_spans, text_slices
 from tagloom.llm.text import saved
 
-LENGTH, GRAM = 100, 16
+LENGTH, GRAM = 100, 32
 REACH = LENGTH - GRAM
 FILTER_BITS = 26
 
