@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators.hashtags import utc_hour
 from tagloom.operators.ingest import classify_lines
+from tagloom.session import checkpointed
 
 
 def arrival_ms(c: str = "arrived_at") -> F.Column:
@@ -53,7 +54,7 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     keyed = lines.select("line", "source_file", "arrived_at", line_digest().alias("digest"))
     repeated = (keyed.groupBy("digest").agg(F.count(F.lit(1)).alias("c"))
                 .where(F.col("c") >= 2).select("digest"))
-    candidates = keyed.join(repeated, "digest", "left_semi")
+    candidates = keyed.join(checkpointed(repeated), "digest", "left_semi")
     return (candidates.groupBy("line")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.count_distinct("source_file").alias("files"),

@@ -23,24 +23,9 @@ REJECTION_REASONS = [
 _KEY_COLUMNS = ["source_file", "line_offset"]
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread raw lines over all cores when the scan yields fewer partitions than cores.
-
-    Parsing is CPU-bound.  A large capture is read in many splits and is left as it is;
-    a small one stored in few parquet row groups would otherwise be parsed by one or two
-    tasks while the other cores idle.  Streams are left as they are.
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def _with_object(lines: DataFrame, keep: list[str]) -> DataFrame:
     """Add ``obj``, the parsed JSON object of ``line`` (null when the line is not one)."""
-    lines = spread_lines(lines.select(*dict.fromkeys([*keep, "line"])))
+    lines = lines.select(*dict.fromkeys([*keep, "line"]))
     parsed = F.inline(F.array(F.struct(J.object_of(J.wrapped_parse(F.col("line"))).alias("obj"))))
     return lines.select(*keep, parsed)
 

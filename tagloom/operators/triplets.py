@@ -4,9 +4,9 @@ The triplet job inverts saved user sets into tag-user edges, keeps the edges of
 than ``threshold`` users, regroups them per user and enumerates every 3-combination of a
 user's popular tags.  Rare tags are removed before the cubic expansion (the first pass of
 Apriori).  The popular-tag filter is an aggregate plus a semi-join, never a window: a tag
-held by half of all users would otherwise send all of its edges to one task.  At run time
-adaptive execution broadcasts the popular-tag side when it is measured small and splits a
-skewed join partition otherwise.
+held by half of all users would otherwise send all of its edges to one task.  The popular tags
+are checkpointed before the join: only then does adaptive execution know their size, so that it
+broadcasts them when they are few and splits the partition of a hot tag otherwise.
 
 Enumeration chains three generators instead of building all combinations in one array.
 After the first generator the rows (user, first tag, remaining tags) are redistributed by
@@ -45,7 +45,7 @@ def popular_edges(edges: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataF
     """Edges of the tags listed by strictly more than ``threshold`` distinct users."""
     popular = (edges.groupBy("hashtag").agg(F.count(F.lit(1)).alias("users"))
                .where(F.col("users") > threshold).select("hashtag"))
-    return edges.join(popular, "hashtag", "left_semi")
+    return edges.join(checkpointed(popular), "hashtag", "left_semi")
 
 
 def regroup_by_user(edges: DataFrame) -> DataFrame:
@@ -234,7 +234,7 @@ def threshold_sweep(user_sets: DataFrame, thresholds: list[int] | None = None) -
     """
     thresholds = SWEEP_THRESHOLDS if thresholds is None else thresholds
     edges = hashtag_user_edges(user_sets)
-    reach = edges.groupBy("hashtag").agg(F.count(F.lit(1)).alias("users"))
+    reach = checkpointed(edges.groupBy("hashtag").agg(F.count(F.lit(1)).alias("users")))
     per_user = (edges.join(reach, "hashtag")
                 .groupBy(*USER)
                 .agg(*[F.count_if(F.col("users") > t).alias(f"p{i}") for i, t in enumerate(thresholds)]))

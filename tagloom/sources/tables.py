@@ -60,10 +60,10 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def measured_bytes(spark: SparkSession, path: str) -> int:
-    """Total size in bytes of the files of a saved parquet table, from file metadata."""
-    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size").distinct()
-    total = files.agg(F.sum("file_size")).first()[0]
-    return int(total or 0)
+    """Total size in bytes of the files of a saved table, from the file listing."""
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(sc._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

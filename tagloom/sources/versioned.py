@@ -8,21 +8,23 @@ as it was.  Nothing is deleted.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+
+def _versions(spark: SparkSession, path: str, file: str = "") -> list[int]:
+    """Numbers of the version folders at ``path``, or of those holding ``file``."""
+    sc = spark.sparkContext
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version=*{file}")
+    found = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return [int(re.search(r"/version=(\d+)", str(f.getPath()))[1]) for f in found]
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Highest version number of the table at ``path``, or None when it has none."""
-    try:
-        versions = spark.read.parquet(path).select("version")
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return None
-        raise
-    return versions.agg(F.max("version")).first()[0]
+    """Highest complete version of the table at ``path``, or None when it has none."""
+    return max(_versions(spark, path, "/_SUCCESS"), default=None)
 
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -39,8 +41,6 @@ def write_next(df: DataFrame, path: str) -> int:
     The rows are computed before the new version folder exists, so a table may be rewritten
     from its own previous version.
     """
-    spark = df.sparkSession
-    current = latest_version(spark, path)
-    version = 0 if current is None else current + 1
+    version = max(_versions(df.sparkSession, path), default=-1) + 1
     df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/version={version}")
     return version
