@@ -106,6 +106,21 @@ def daily_counts(tweets: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def adoption(tweets: DataFrame) -> DataFrame:
+    """Per tag and UTC day: accounts using the tag, those new to it, and all reached so far.
+
+    Every account counts on its first day with the tag, so the total is a running sum over the
+    tag's days and no set of accounts is ever held together.
+    """
+    uses = (occurrences(tweets, "timestamp_ms", "user_id").where("hashtag is not null")
+            .select("hashtag", "user_id", utc_day("timestamp_ms").alias("day")).distinct())
+    first = uses.groupBy("hashtag", "user_id").agg(F.min("day").alias("first_day"))
+    so_far = Window.partitionBy("hashtag").orderBy("day")
+    return (uses.join(first, ["hashtag", "user_id"]).groupBy("hashtag", "day")
+            .agg(F.count(F.lit(1)).alias("users"), F.count_if(F.col("day") == F.col("first_day")).alias("new_users"))
+            .withColumn("total_users", F.sum("new_users").over(so_far)))
+
+
 def top_per_group(df: DataFrame, group: str, k: int, order: list[Column], cols: list[str]) -> DataFrame:
     """First ``k`` rows of every group in ``order``, with a 1-based ``rank`` per group.
 

@@ -161,6 +161,11 @@ def daily_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
     return hashtags.daily_counts(_latest(spark, folder))
 
 
+def hashtag_adoption_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How each hashtag spreads: accounts using it per UTC day, new ones, and all so far."""
+    return hashtags.adoption(_latest(spark, folder))
+
+
 def top_hashtags_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The K most used hashtags of each UTC day."""
     return hashtags.top_hashtags_per_day(_latest(spark, folder), k)

@@ -94,6 +94,15 @@ FROM occ GROUP BY hashtag"""
 DAILY_HASHTAG_COUNTS_SQL = f"""WITH {LATEST}, {OCCURRENCES}
 SELECT CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day, hashtag, count(*) AS n FROM occ GROUP BY 1, 2"""
 
+HASHTAG_ADOPTION_BY_DAY_SQL = f"""WITH {LATEST}, {OCCURRENCES},
+u AS (SELECT DISTINCT hashtag, CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day, user_id FROM occ WHERE hashtag IS NOT NULL),
+days AS (SELECT hashtag, day, count(*) AS users FROM u GROUP BY 1, 2)
+SELECT d.hashtag, d.day, d.users,
+       d.users - (SELECT count(*) FROM u a WHERE a.hashtag = d.hashtag AND a.day = d.day AND EXISTS (
+         SELECT 1 FROM u b WHERE b.hashtag = a.hashtag AND b.user_id = a.user_id AND b.day < a.day)) AS new_users,
+       (SELECT count(DISTINCT user_id) FROM u a WHERE a.hashtag = d.hashtag AND a.day <= d.day) AS total_users
+FROM days d"""
+
 TOP_HASHTAGS_PER_DAY_SQL = f"""WITH {LATEST}, {OCCURRENCES},
 d AS (SELECT CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day, hashtag, count(*) AS n FROM occ GROUP BY 1, 2)
 SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY n DESC, hashtag) AS INTEGER) AS rank, hashtag, n
