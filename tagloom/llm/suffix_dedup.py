@@ -3,18 +3,20 @@
 Whole texts count, as UTF-8 bytes.  Comparing all strings of 100 bytes directly would shuffle the
 collection many times over, so the work is cut down first without missing any:
 
-1. In every 100 bytes, the 32-byte gram with the smallest hash is an anchor.  Equal strings have
-   equal anchors, so strings around an anchor that occurs once are unique.
-2. Around repeated anchors, the stretch holding all strings with that anchor is compared as a
-   whole.  Where it equals an earlier one, all of it is a repetition.
-3. The first of each different stretch goes to the shard of its anchor.  There, suffixes are
-   ranked by their first 8 bytes, then 16, 32, 64 and 100, each time from the ranks before; equal
-   ranks at 100 bytes are equal strings.
+1. The 32-byte gram with the smallest hash in a string of 100 bytes is the string's anchor.
+   Neighbouring strings with one anchor form a stretch.  Equal strings have equal anchors, so
+   the strings of a stretch are unique where its anchor occurs only once.
+2. Stretches with repeated anchors are compared by the hash of their whole content.  Where one
+   equals an earlier one, all of it is a repetition.
+3. The first of each different stretch goes, with its bytes, to the shard of its anchor.  There,
+   suffixes are ranked by their first 8 bytes, then 16, 32, 64 and 100, each time from the ranks
+   before; equal ranks at 100 bytes are equal strings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,20 +41,47 @@ def _running(values: np.ndarray, width: int, pick: Callable) -> np.ndarray:
     return out
 
 
-def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors in a slice of texts, and the text each lies in."""
-    grams = len(data) - GRAM + 1
-    if grams < 1:
+class Stretches(NamedTuple):
+    """Stretches of a slice of texts: neighbouring strings of ``LENGTH`` bytes with one anchor."""
+
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    anchor: np.ndarray
+    uses: np.ndarray
+
+
+def anchored_stretches(data: np.ndarray, bounds: np.ndarray) -> Stretches:
+    """Cut texts into stretches, each string of ``LENGTH`` bytes lying in exactly one.
+
+    ``start`` and ``end`` count from the start of the slice; ``uses`` is how often the anchor
+    stands in the stretch, more than once where a text repeats itself.
+    """
+    strings = len(data) - LENGTH + 1
+    if strings < 1:
         none = np.zeros(0, np.int64)
-        return none, none.astype(np.uint64), none
-    at = np.arange(grams)
+        return Stretches(none, none, none, none.astype(np.uint64), none)
+    at = np.arange(strings + REACH)
     hashes = hash_spans(data, at, at + GRAM, fold=False)
-    full = np.concatenate([np.full(REACH, 2 ** 64 - 1, np.uint64), hashes, np.full(REACH, 2 ** 64 - 1, np.uint64)])
-    smallest = _running(full, REACH + 1, np.minimum)
-    chosen = np.flatnonzero(_running(smallest, REACH + 1, np.maximum) == hashes)
-    text = np.searchsorted(bounds, chosen, "right") - 1
-    inside = (chosen + GRAM <= bounds[text + 1]) & (bounds[text + 1] - bounds[text] >= LENGTH)
-    return chosen[inside], hashes[chosen[inside]], text[inside]
+    smallest = _running(hashes, REACH + 1, np.minimum)
+    new = np.ones(len(data) + 1, bool)
+    new[1:strings] = smallest[1:] != smallest[:-1]
+    new[bounds] = True
+    new[np.maximum(bounds[1:] - LENGTH + 1, bounds[:-1])] = True
+    edges = np.flatnonzero(new[:strings + 1])
+    start, end = edges[:-1], edges[1:] + LENGTH - 1
+    text = np.searchsorted(bounds, start, "right") - 1
+    whole = end <= bounds[text + 1]
+    text, start, end = text[whole], start[whole], end[whole]
+    anchor = smallest[start]
+
+    beyond = np.zeros(REACH, np.uint64)
+    places = np.flatnonzero(_running(np.concatenate([beyond, smallest, beyond]), REACH + 1, np.maximum) == hashes)
+    known, number = np.unique(hashes[places], return_inverse=True)
+    sorted_places = np.sort(number * len(data) + places)
+    base = np.searchsorted(known, anchor) * len(data)
+    uses = np.searchsorted(sorted_places, base + end - GRAM, "right") - np.searchsorted(sorted_places, base + start)
+    return Stretches(text, start, end, anchor, uses)
 
 
 def repeated_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,9 +103,8 @@ def repeated_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
 
 def _later_strings(table: pa.Table) -> pa.Table:
     """Spans of the strings that also start earlier among the stretches of one shard."""
-    first = table.column("first").combine_chunks()
-    ids, starts = first.field("doc_id").to_numpy(), first.field("start").to_numpy()
-    text, place, rank = repeated_strings([s.as_py() for s in first.field("stretch")])
+    ids, starts = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
+    text, place, rank = repeated_strings(table.column("stretch").to_pylist())
     doc, start = ids[text], starts[text] + place
     order = np.lexsort((start, doc, rank))
     rank, doc, start = rank[order], doc[order], start[order]
@@ -106,9 +134,10 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, bounds in text_slices(batch.column("text")):
-                yield pa.RecordBatch.from_arrays([pa.array(anchors(data, bounds)[1].view(np.int64))], ["anchor"])
+                found = anchored_stretches(data, bounds)
+                yield pa.RecordBatch.from_arrays([pa.array(found.anchor.view(np.int64)), pa.array(found.uses)], ["anchor", "uses"])
 
-    repeated = (known.mapInArrow(find, "anchor bigint").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    repeated = known.mapInArrow(find, "anchor bigint, uses bigint").groupBy("anchor").agg(F.sum("uses").alias("n")).where("n > 1")
     bit = F.col("anchor").bitwiseAND((1 << FILTER_BITS) - 1)
     # Repeated anchors are marked in a table of fixed size, eight megabytes; a wrongly marked one does no harm.
     cells = repeated.select(F.shiftright(bit, 6).cast("int").alias("cell"), F.call_function(
@@ -122,33 +151,43 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for row, data, bounds in text_slices(batch.column("text")):
-                at, anchor, text = anchors(data, bounds)
+                text, start, end, anchor, uses = anchored_stretches(data, bounds)
                 low = anchor & np.uint64((1 << FILTER_BITS) - 1)
                 keep = (shared.value[(low >> np.uint64(6)).astype(np.int64)] >> (low & np.uint64(63))) & np.uint64(1) == 1
-                at, anchor, text = at[keep], anchor[keep], text[keep]
-                start, end = np.maximum(at - REACH, bounds[text]), np.minimum(at + LENGTH, bounds[text + 1])
+                text, start, end, anchor, uses = text[keep], start[keep], end[keep], anchor[keep], uses[keep]
                 content = hash_spans(data, start, end, fold=False)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(ids[row + text]),
-                     pa.array(start - bounds[text]), pa.array([data[a:b].tobytes() for a, b in zip(start, end)], pa.binary())],
-                    ["anchor", "content", "doc_id", "start", "stretch"])
-
-    stretches = saved(known.mapInArrow(cut, "anchor bigint, content bigint, doc_id bigint, start bigint, stretch binary"),
-                      "stretches")
-    place = F.struct("doc_id", "start")
-    groups = saved(stretches.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max(place).alias("last")),
-                   "stretch-groups")
-    copied = (stretches.select("anchor", "content", "doc_id", "start", F.octet_length("stretch").alias("size"))
-              .join(groups.where("first < last").select("anchor", "content", "first"), ["anchor", "content"])
-              .where(place > F.col("first")).select("doc_id", "start", (F.col("start") + F.col("size")).alias("end")))
-    varied = groups.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    compared = saved(groups.join(varied, "anchor", "left_semi").select("anchor", "content", "first.*"), "varied-stretches")
+                     pa.array(start - bounds[text]), pa.array(end - bounds[text]), pa.array(uses > 1)],
+                    ["anchor", "content", "doc_id", "start", "end", "loops"])
+
+    stretches = saved(known.mapInArrow(
+        cut, "anchor bigint, content bigint, doc_id bigint, start bigint, end bigint, loops boolean"), "stretches")
+    place = F.struct("doc_id", "start", "end")
+    groups = saved(stretches.groupBy("anchor", "content").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.max("loops").alias("loops")), "stretch-groups")
+    copied = (stretches.join(groups.where("first < last").select("anchor", "content", "first"), ["anchor", "content"])
+              .where(place > F.col("first")).select("doc_id", "start", "end"))
+    varied = groups.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops")
+    compared = saved(groups.join(varied, "anchor", "left_semi").select("anchor", "first.*"), "varied-stretches")
     shards = compared.count() // shard_rows + 1
-    later = (stretches.join(compared, ["anchor", "content", "doc_id", "start"])
-             .select(F.pmod("anchor", F.lit(shards)).alias("shard"), F.struct("doc_id", "start", "stretch").alias("first"))
+    wanted = compared.groupBy("doc_id").agg(F.collect_list(
+        F.struct(F.pmod("anchor", F.lit(shards)).alias("shard"), "start", "end")).alias("wanted"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, wanted in zip(*(batch.column(c) for c in ("doc_id", "text", "wanted"))):
+                data, places = text.as_py().encode(), wanted.values
+                start, end = places.field("start"), places.field("end")
+                yield pa.RecordBatch.from_arrays(
+                    [places.field("shard"), pa.repeat(doc, len(places)), start,
+                     pa.array([data[a:b] for a, b in zip(start.to_pylist(), end.to_pylist())], pa.binary())],
+                    ["shard", "doc_id", "start", "stretch"])
+
+    later = (known.join(wanted, "doc_id").mapInArrow(read, "shard bigint, doc_id bigint, start bigint, stretch binary")
              .groupBy("shard").applyInArrow(_later_strings, "doc_id bigint, start bigint, end bigint"))
-    spans = saved(copied.where("end - start >= 100").unionByName(later).distinct()
-                  .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "repeated-spans")
+    spans = saved(copied.unionByName(later).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "repeated-spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
