@@ -76,7 +76,7 @@ def cooccurrence_rank(spark: SparkSession, tweets: DataFrame, damping: float = 0
     pairs = combinations2(sets, ["id"], "tags").groupBy("tag1", "tag2").agg(F.count(F.lit(1)).alias("w"))
     both = (pairs.select(F.col("tag1").alias("src"), F.col("tag2").alias("dst"), "w")
             .unionByName(pairs.select(F.col("tag2").alias("src"), F.col("tag1").alias("dst"), "w")))
-    out_weight = both.groupBy("src").agg(F.sum("w").alias("out_w"))
+    out_weight = checkpointed(both.groupBy("src").agg(F.sum("w").alias("out_w")))
     # Edge rows carry damping * w / W(src); one self row per node (null weight) carries the
     # node's own values into the per-node sum.
     steps = checkpointed(both.join(out_weight, "src")

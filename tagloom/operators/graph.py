@@ -15,18 +15,20 @@ from pyspark.sql import functions as F
 
 from tagloom.session import checkpointed
 
+
 def components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Component of every node: the smallest node id connected to it through shared hubs.
 
-    ``nodes`` has one column ``node`` (bigint) listing every node, including isolated ones;
+    ``nodes`` has one column ``node`` (of any ordered type) listing every node, including isolated ones;
     ``memberships`` has ``node`` and ``hub`` (any type), one row per node in a hub.
     Returns ``node, component``.
     """
     members = checkpointed(memberships.select("node", "hub").distinct())
     labels = checkpointed(nodes.select("node").distinct().select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
-        hub_label = (members.join(labels, "node")
-                     .groupBy("hub").agg(F.min("label").alias("hub_label")))
+        # Checkpointed, so that the join below can split the members of a hot hub.
+        hub_label = checkpointed(members.join(labels, "node")
+                                 .groupBy("hub").agg(F.min("label").alias("hub_label")))
         offered = (members.join(hub_label, "hub")
                    .groupBy("node").agg(F.min("hub_label").alias("offered")))
         updated = checkpointed(labels.join(offered, "node", "left")

@@ -29,27 +29,27 @@ def frequent_itemsets(user_sets: DataFrame, min_support: int = 101, max_size: in
     if max_size < 1:
         raise ValueError("max_size must be at least 1")
     sets = user_tag_sets(user_sets)
-    singles = (sets.select(F.explode("tags").alias("tag"))
-               .groupBy("tag").agg(F.count(F.lit(1)).alias("support"))
-               .where(F.col("support") >= min_support))
+    # Counts are checkpointed before they are joined, so that a hot tag or set can be split.
+    singles = checkpointed(sets.select(F.explode("tags").alias("tag"))
+                           .groupBy("tag").agg(F.count(F.lit(1)).alias("support"))
+                           .where(F.col("support") >= min_support))
     # Each user's tags reduced to the frequent ones, still sorted.
     frequent_tags = checkpointed(sets.select(*USER, F.explode("tags").alias("tag"))
                                  .join(singles.select("tag"), "tag", "left_semi")
                                  .groupBy(*USER).agg(F.array_sort(F.collect_list("tag")).alias("tags")))
     levels = [singles.select(F.array("tag").alias("items"), "support")]
-    # Partial sets of each user: the items so far and the position of the last item.
-    partial = frequent_tags.select(*USER, "tags", F.posexplode("tags").alias("pos", "tag")).select(
-        *USER, "tags", F.array("tag").alias("items"), "pos")
-    for _ in range(2, max_size + 1):
-        partial = partial.join(levels[-1].select("items"), "items", "left_semi")
-        extended = checkpointed(partial.select(*USER, "tags", "items", "pos",
-                                               F.posexplode(_tail("tags", "pos")).alias("step", "tag"))
-                                .select(*USER, "tags", F.concat("items", F.array("tag")).alias("items"),
-                                        (F.col("pos") + F.col("step") + 1).alias("pos")))
-        level = (extended.groupBy("items").agg(F.count(F.lit(1)).alias("support"))
-                 .where(F.col("support") >= min_support))
-        levels.append(level)
-        partial = extended
+    # Partial sets of each user: the items so far and the frequent tags after the last item.
+    partial = frequent_tags.select(*USER, F.posexplode("tags").alias("pos", "tag"), "tags").select(
+        *USER, F.array("tag").alias("items"), _tail("tags", "pos").alias("rest"))
+    for size in range(2, max_size + 1):
+        if size > 2:
+            partial = partial.join(levels[-1].select("items"), "items", "left_semi")
+        extended = (partial.select(*USER, "items", "rest", F.posexplode("rest").alias("pos", "tag"))
+                    .select(*USER, F.concat("items", F.array("tag")).alias("items"), _tail("rest", "pos").alias("rest")))
+        # The last sets are only counted; they are never written out user by user.
+        partial = checkpointed(extended) if size < max_size else extended
+        levels.append(checkpointed(partial.groupBy("items").agg(F.count(F.lit(1)).alias("support"))
+                                   .where(F.col("support") >= min_support)))
     result = levels[0]
     for level in levels[1:]:
         result = result.unionByName(level)
@@ -88,7 +88,7 @@ def similar_users(user_sets: DataFrame, min_jaccard: float = 0.5, min_shared: in
         raise ValueError("min_jaccard must be in (0, 1]")
     sets = user_tag_sets(user_sets).withColumn("n", F.size("tags"))
     sets = checkpointed(sets.where(F.col("n") >= max(min_shared, 1)))
-    frequency = sets.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("f"))
+    frequency = checkpointed(sets.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("f")))
     # The smallest overlap a user of n tags needs with any qualifying partner.
     need = F.greatest(F.ceil(F.lit(min_jaccard) * F.col("n") - F.lit(1e-9)), F.lit(min_shared))
     ordered = (sets.select(*USER, "n", F.explode("tags").alias("tag"))
