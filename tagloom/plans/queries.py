@@ -2,14 +2,17 @@
 
 Each function takes a Spark session and the folder that holds ``tweet_lines.parquet``,
 ``tweet_records.parquet``, ``user_tag_sets.parquet`` and ``triplet_groups.parquet``, and
-returns the query's result as a DataFrame without running it.
+returns the query's result as a DataFrame.  Most only describe it; those named after a report or
+a job also write their tables and text files into a fresh work folder and return what they wrote.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagloom import schemas
+from tagloom.functions import user_label
 from tagloom.operators import (
     analysis,
     capture,
@@ -27,7 +30,7 @@ from tagloom.operators import (
 from tagloom.plans import jobs
 from tagloom.sources import keyvalue
 from tagloom.sources.compaction import DEFAULT_TARGET_BYTES, compact
-from tagloom.sources.tables import measured_bytes, read_named, read_table, table_path, work_folder
+from tagloom.sources.tables import measured_bytes, read_named, read_table, table_path, work_folder, write_table
 from tagloom.sources.versioned import read_latest, write_next
 from tagloom.streaming import capture as stream
 
@@ -64,9 +67,16 @@ def valid_tweet_rows(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.valid_tweet_rows(_lines(spark, folder))
 
 
+def _clean_run(spark: SparkSession, folder: str) -> str:
+    root = work_folder(spark, "clean-run")
+    jobs.run_clean(spark, table_path(folder, "tweet_lines"), f"{root}/tweets", f"{root}/rejected",
+                   outcomes_out=f"{root}/outcomes")
+    return root
+
+
 def rejected_tweet_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines the cleaner drops, with the first failing check."""
-    return ingest.rejected_tweet_lines(_lines(spark, folder))
+    """Raw lines the cleaner drops, with the first failing check, saved beside the cleaned tweets."""
+    return read_table(spark, f"{_clean_run(spark, folder)}/rejected", schemas.REJECTED_LINES)
 
 
 def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +85,8 @@ def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_raw_tweets(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned tweet table made from the raw lines."""
-    return ingest.clean_tweets(_lines(spark, folder))
+    """The cleaned tweet table made from the raw lines, saved with the line count of every outcome."""
+    return read_table(spark, f"{_clean_run(spark, folder)}/tweets", schemas.TWEETS)
 
 
 def hashtag_counts_from_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,18 +137,21 @@ def tags_per_tweet_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hashtag_count_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Hashtag occurrence counts over the latest tweet versions."""
-    return hashtags.hashtag_counts(_latest(spark, folder))
+    """Hashtag occurrence counts over the latest tweet versions, saved as a table and as text by tag."""
+    root = work_folder(spark, "count-report")
+    return jobs.save_count_report(_latest(spark, folder), f"{root}/counts", f"{root}/report")
 
 
 def top_hashtags_report(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The K most used hashtags, ties kept."""
-    return hashtags.top_hashtags(hashtags.hashtag_counts(_latest(spark, folder)), k)
+    """The K most used hashtags, saved as text beside the full count table."""
+    root = work_folder(spark, "top-report")
+    return jobs.save_top_report(_latest(spark, folder), f"{root}/counts", f"{root}/top", k)
 
 
 def top_hashtags_as_coded(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The K highest distinct counts, each with the greatest tag having it."""
-    return hashtags.top_hashtags_as_coded(hashtags.hashtag_counts(_latest(spark, folder)), k)
+    """The K highest distinct counts, each with the greatest tag having it, saved as text."""
+    root = work_folder(spark, "top-as-coded")
+    return jobs.save_top_report(_latest(spark, folder), f"{root}/counts", f"{root}/top", k, as_coded=True)
 
 
 def hashtag_counts_folded(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,8 +205,10 @@ def hashtag_author_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_hashtag_sets_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-user hashtag sets, case-insensitively de-duplicated and ordered."""
-    return users.hashtags_by_user(_latest(spark, folder))
+    """Per-user hashtag sets, case-insensitively de-duplicated and ordered, saved as a table."""
+    out = work_folder(spark, "user-hashtags")
+    write_table(users.hashtags_by_user(_latest(spark, folder)), out)
+    return read_table(spark, out, schemas.USER_HASHTAGS)
 
 
 def user_hashtags_folded(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,8 +274,11 @@ def user_hashtag_triplets(spark: SparkSession, folder: str, threshold: int = 100
 
 
 def hashtag_triplet_groups_job(spark: SparkSession, folder: str, threshold: int = 100) -> DataFrame:
-    """Users sharing each popular-tag triplet."""
-    return triplets.popular_triplet_groups(triplets.popular_hashtags_by_user(_user_sets(spark, folder), threshold))
+    """Users sharing each popular-tag triplet, saved with the popular edges and per-user lists."""
+    root = work_folder(spark, "triplets")
+    jobs.run_triplets(spark, table_path(folder, "user_tag_sets"), f"{root}/hashtag_users",
+                      f"{root}/user_popular_hashtags", f"{root}/triplet_users", threshold)
+    return read_table(spark, f"{root}/triplet_users", schemas.TRIPLET_USERS)
 
 
 def triplet_user_counts(spark: SparkSession, folder: str, threshold: int = 100) -> DataFrame:
@@ -301,13 +319,18 @@ def stage_table_checks(spark: SparkSession, folder: str) -> DataFrame:
 # Saved triplet table ----------------------------------------------------------------------
 
 def triplet_token_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Whitespace tokens of each triplet's JSON user list, counted."""
-    return analysis.triplet_token_counts(_triplet_groups(spark, folder))
+    """Whitespace tokens of each triplet's JSON user list, counted and saved as a table."""
+    out = work_folder(spark, "token-counts")
+    jobs.run_triplet_analysis(spark, table_path(folder, "triplet_groups"), tokens_out=out)
+    return read_table(spark, out, schemas.TOKEN_COUNTS)
 
 
 def top_triplets_report(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The K saved triplets with the most users."""
-    return triplets.top_triplets(triplets.group_sizes(_triplet_groups(spark, folder)), k)
+    """The K saved triplets with the most users, saved beside the user count of every triplet."""
+    root = work_folder(spark, "triplet-report")
+    jobs.run_triplet_analysis(spark, table_path(folder, "triplet_groups"), counts_out=f"{root}/counts",
+                              top_out=f"{root}/top", k=k)
+    return read_table(spark, f"{root}/top")
 
 
 def triplet_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,6 +390,20 @@ def stage_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return keyvalue.records_to_user_sets(keyvalue.read_sequence_file(spark, out))
 
 
+def original_result_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, popular edges and triplets written as the original key/value files and imported back."""
+    groups = _triplet_groups(spark, folder)
+    edges = popular_hashtag_edges(spark, folder)
+    triplet_records = analysis.triplet_groups_as_text(groups).toDF("key", "value")
+    edge_records = edges.select(F.col("hashtag").alias("key"), user_label("user_name", "user_id").alias("value"))
+    root = work_folder(spark, "original-files")
+    keyvalue.write_count_file(hashtags.hashtag_counts(_latest(spark, folder)), f"{root}/hashtag_counts", "hashtag", "n")
+    keyvalue.write_count_file(analysis.triplet_token_counts(groups), f"{root}/token_counts", "token", "n")
+    keyvalue.write_sequence_file(edge_records, f"{root}/hashtag_users")
+    keyvalue.write_sequence_file(triplet_records, f"{root}/triplet_users")
+    return keyvalue.imported_results(spark, root)
+
+
 def full_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """Every stage from the raw lines to the reports; one row per written output."""
     run = jobs.run_all(spark, table_path(folder, "tweet_lines"), work_folder(spark, "analysis-run"))

@@ -136,3 +136,36 @@ def test_command_line_jobs(spark, data_root, scratch, capsys):
     assert read_table(spark, f"{scratch}/tweets", schemas.TWEETS).count() == cleaned.count()
     assert spark.read.text(f"{scratch}/top").count() == 3
     assert spark.read.text(f"{scratch}/report").count() == hashtags.hashtag_counts(cleaned).count()
+
+
+def test_reports_leave_their_files(spark, data_root, scratch):
+    records = versions.latest_versions(read_named(spark, f"{data_root}/odd", "tweet_records"))
+    counts = jobs.save_count_report(records, f"{scratch}/a/counts", f"{scratch}/a/report")
+    lines = [r.value for r in spark.read.text(f"{scratch}/a/report").collect()]
+    assert len(lines) >= counts.count() > 0
+    top = jobs.save_top_report(records, f"{scratch}/b/counts", f"{scratch}/b/top", 3).orderBy("rank").collect()
+    assert [r.value for r in spark.read.text(f"{scratch}/b/top").collect()] == [f"{r.hashtag}\t{r.n}" for r in top]
+    with pytest.raises(AnalysisException):
+        jobs.save_count_report(records, f"{scratch}/a/counts", f"{scratch}/other")
+
+
+def test_original_result_files_come_back_unchanged(spark, scratch):
+    from tagloom.operators import analysis
+
+    # Made-up names and tags with the separators that make labels hard to split.
+    groups = spark.createDataFrame([("a", "b", "c", [(1, "Ann, 5"), (2, " (x) ")]), ("a, z", "b", "c", [(3, "é")])],
+                                   schemas.TRIPLET_USERS)
+    counts = spark.createDataFrame([("tag\t1", 7)], schemas.HASHTAG_COUNTS)
+    keyvalue.write_count_file(counts, f"{scratch}/hashtag_counts", "hashtag", "n")
+    keyvalue.write_count_file(counts.limit(0), f"{scratch}/token_counts", "hashtag", "n")
+    keyvalue.write_sequence_file(spark.createDataFrame([("t", "(q, r, 9)")], "key string, value string"), f"{scratch}/hashtag_users")
+    keyvalue.write_sequence_file(analysis.triplet_groups_as_text(groups).toDF("key", "value"), f"{scratch}/triplet_users")
+    rows = {(r.table_name, r.key): (r.tags, r.users and [tuple(u) for u in r.users], r.n)
+            for r in keyvalue.imported_results(spark, scratch).collect()}
+    assert rows == {
+        ("hashtag_counts", "tag\t1"): (None, None, 7),
+        ("hashtag_users", "t"): (None, [(9, "q, r")], None),
+        ("triplet_users", "(a, b, c)"): (["a", "b", "c"], [(1, "Ann, 5"), (2, " (x) ")], None),
+        ("triplet_users", "(a, z, b, c)"): (None, [(3, "é")], None)}
+    with pytest.raises(Exception, match="too large"):
+        keyvalue.write_count_file(spark.createDataFrame([("t", 2 ** 31)], schemas.HASHTAG_COUNTS), f"{scratch}/x", "hashtag", "n")

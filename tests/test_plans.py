@@ -2,7 +2,10 @@
 
 import pytest
 
+from tagloom.operators import analysis, hashtags, ingest, triplets, users
+from tagloom.operators.versions import latest_versions
 from tagloom.plans import queries as Q
+from tagloom.sources.tables import read_named
 
 # Queries whose plan is built without running the query (the triplet queries run one small
 # checkpoint of the per-user table first; the others left out iterate, write or stream).
@@ -24,6 +27,20 @@ PURE = [
 ]
 TOP_K = ["top_hashtags_from_raw", "top_hashtags_report", "top_hashtags_as_coded", "top_triplets_report",
          "top_posting_users", "top_triplets", "heavy_triplet_users"]
+# These queries save their result and return the saved rows, so the plan to look at is the one they save.
+SAVED = {
+    "rejected_tweet_lines": ("tweet_lines", ingest.rejected_tweet_lines),
+    "clean_raw_tweets": ("tweet_lines", ingest.clean_tweets),
+    "hashtag_count_report": ("tweet_records", lambda t: hashtags.hashtag_counts(latest_versions(t))),
+    "user_hashtag_sets_job": ("tweet_records", lambda t: users.hashtags_by_user(latest_versions(t))),
+    "triplet_token_counts_job": ("triplet_groups", analysis.triplet_token_counts),
+    "top_hashtags_report": ("tweet_records", lambda t: hashtags.top_hashtags(hashtags.hashtag_counts(latest_versions(t)), 10)),
+    "top_hashtags_as_coded": (
+        "tweet_records", lambda t: hashtags.top_hashtags_as_coded(hashtags.hashtag_counts(latest_versions(t)), 10)),
+    "top_triplets_report": ("triplet_groups", lambda t: triplets.top_triplets(triplets.group_sizes(t), 10)),
+    "hashtag_triplet_groups_job": (
+        "user_tag_sets", lambda t: triplets.popular_triplet_groups(triplets.popular_hashtags_by_user(t, 100))),
+}
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
 
@@ -31,20 +48,27 @@ def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def described(spark, folder: str, name: str):
+    if name in SAVED:
+        table, operator = SAVED[name]
+        return operator(read_named(spark, folder, table))
+    return getattr(Q, name)(spark, folder)
+
+
 @pytest.mark.parametrize("name", PURE)
 def test_plan_has_no_pairwise_join_or_python(spark, data_root, name):
-    plan = physical_plan(getattr(Q, name)(spark, f"{data_root}/sf0.001"))
+    plan = physical_plan(described(spark, f"{data_root}/sf0.001", name))
     for operator in FORBIDDEN:
         assert operator not in plan, f"{name} plans {operator}"
 
 
 @pytest.mark.parametrize("name", TOP_K)
 def test_top_k_keeps_k_rows_per_task(spark, data_root, name):
-    assert "TakeOrderedAndProject" in physical_plan(getattr(Q, name)(spark, f"{data_root}/sf0.001"))
+    assert "TakeOrderedAndProject" in physical_plan(described(spark, f"{data_root}/sf0.001", name))
 
 
 def test_counts_are_combined_before_the_shuffle(spark, data_root):
-    plan = physical_plan(Q.hashtag_count_report(spark, f"{data_root}/sf0.001"))
+    plan = physical_plan(described(spark, f"{data_root}/sf0.001", "hashtag_count_report"))
     assert "partial_count" in plan and "partial_max" in plan
 
 
