@@ -490,17 +490,17 @@ def sampled_hashtag_counts(spark: SparkSession, folder: str, fraction: float = 0
 # Learned views ------------------------------------------------------------------------------
 
 def hashtag_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Unused tags suggested to each user by implicit-feedback matrix factorisation."""
+    """Unused tags suggested to each user because they go with the user's own."""
     return learning.recommend_hashtags(_user_sets(spark, folder), k)
 
 
 def hashtag_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Topics of tags from label propagation on the co-occurrence graph."""
+    """Topics of tags, each tag with the one it is most closely used with."""
     return learning.topic_clusters(_latest(spark, folder))
 
 
 def hashtag_embedding_neighbors(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    """Nearest tags by learned embeddings of user tag lists."""
+    """The most similar companions of every tag, by learned vectors."""
     return learning.embedding_neighbors(_user_sets(spark, folder), k)
 
 
