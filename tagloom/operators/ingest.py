@@ -7,7 +7,7 @@ filter condition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import tweet_json as J
@@ -49,9 +49,9 @@ def _typed_fields(obj: str = "obj") -> list:
     ]
 
 
-def _classified(lines: DataFrame, keep: list[str]) -> DataFrame:
-    """Typed fields plus ``reason``, the first failing check (null for a valid line)."""
-    typed = _with_object(lines, keep).select(*keep, *_typed_fields())
+def _classified(lines: DataFrame, keep: list[str], *more: Column) -> DataFrame:
+    """Typed fields, ``more`` columns of ``obj``, and ``reason``, the first failing check (null for a valid line)."""
+    typed = _with_object(lines, keep).select(*keep, *_typed_fields(), *more)
     checks = [
         ("not_json", ~F.col("_is_json")),
         ("id", F.col("id").isNull()),
@@ -90,6 +90,20 @@ def valid_tweet_rows(lines: DataFrame, keep: list[str] | None = None) -> DataFra
     return classify_lines(lines, keep).where(F.col("reason").isNull()).select(*keep, *TWEET_COLUMNS)
 
 
+def retweeted_accounts(lines: DataFrame) -> DataFrame:
+    """Per retweeted account: distinct retweets, distinct accounts making them, and their time range.
+
+    Counts the valid lines whose ``retweeted_status`` names a user with a usable id.  Later
+    versions and repeated deliveries of a retweet add nothing.
+    """
+    account = J.integer_field(F.col("obj"), "$.retweeted_status.user.id", "bigint").alias("retweeted_user_id")
+    return (_classified(lines, [], account)
+            .where(F.col("reason").isNull() & F.col("retweeted_user_id").isNotNull())
+            .groupBy("retweeted_user_id")
+            .agg(F.count_distinct("id").alias("retweets"), F.count_distinct("user_id").alias("retweeters"),
+                 F.min("timestamp_ms").alias("first_ms"), F.max("timestamp_ms").alias("last_ms")))
+
+
 def rejected_tweet_lines(lines: DataFrame) -> DataFrame:
     """Every line the cleaner drops, unchanged, with the first reason it fails."""
     keep = [*_KEY_COLUMNS, "line"]

@@ -104,6 +104,11 @@ def top_posting_users(spark: SparkSession, folder: str, k: int = 20) -> DataFram
     return users.top_posting_users(ingest.valid_tweet_rows(_lines(spark, folder), keep=[]), k)
 
 
+def retweeted_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose posts are retweeted: how often, and by how many accounts."""
+    return ingest.retweeted_accounts(_lines(spark, folder))
+
+
 # Typed tweet versions ---------------------------------------------------------------------
 
 def latest_tweet_versions(spark: SparkSession, folder: str) -> DataFrame:

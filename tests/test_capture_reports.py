@@ -1,11 +1,13 @@
 """Capture-health reports, top posters and daily active users against plain-Python brute force."""
 
+import json
 from collections import Counter, defaultdict
 
 import pytest
 
 import strict_json_reference as reference
-from tagloom.operators import sketches
+from tagloom import schemas
+from tagloom.operators import ingest, sketches
 from tagloom.operators.versions import latest_versions
 from tagloom.plans import queries
 from tagloom.sources.tables import read_named
@@ -108,3 +110,14 @@ def test_capture_gaps(spark, raw):
     got = {(millis(r.gap_start) // 3_600_000, millis(r.gap_end) // 3_600_000, r.hours)
            for r in queries.capture_gaps(spark, folder).collect()}
     assert got == expected
+
+
+def test_retweeted_accounts(spark):
+    # Made-up capture lines: (tweet id, author, time, retweeted status).
+    tweets = [(1, 5, 100, {"user": {"id": 9}}), (1, 5, 300, {"user": {"id": "9"}}), (2, 5, 200, {"user": {"id": 9.0}}),
+              (3, 6, 50, {"user": {"id": 9}}), (4, 6, 10, {"user": {"id": 6}}), (5, 6, 10, {"user": "9"}),
+              (6, 6, 10, {}), (7, 6, 10, "text"), (8, 6, 10, None), (None, 6, 10, {"user": {"id": 9}})]
+    lines = [json.dumps({"id": i, "timestamp_ms": ms, "text": "t", "retweet_count": 0, "retweeted_status": status,
+                         "user": {"id": author, "name": "n", "followers_count": 1}}) for i, author, ms, status in tweets]
+    frame = spark.createDataFrame([("f", k, line, None) for k, line in enumerate([*lines, lines[0], "{"])], schemas.TWEET_LINES)
+    assert sorted(map(tuple, ingest.retweeted_accounts(frame).collect())) == [(6, 1, 1, 10, 10), (9, 3, 2, 50, 300)]

@@ -22,7 +22,7 @@ PURE = [
     "triplet_size_histogram", "triplet_groups_as_text", "capture_file_inventory", "late_line_report",
     "duplicate_line_report", "capture_gaps", "hourly_tweet_volume", "tweet_hashtag_pairs", "tweet_level_triplets",
     "approx_hashtag_user_reach", "approx_daily_active_users", "approx_tags_per_user_quantiles",
-    "sampled_hashtag_counts", "top_posting_users", "stage_table_checks", "heavy_triplet_users",
+    "sampled_hashtag_counts", "top_posting_users", "retweeted_accounts", "stage_table_checks", "heavy_triplet_users",
     "popular_tag_threshold_sweep", "hashtag_triplet_groups_job", "triplet_user_counts", "top_triplets",
 ]
 TOP_K = ["top_hashtags_from_raw", "top_hashtags_report", "top_hashtags_as_coded", "top_triplets_report",
