@@ -104,6 +104,17 @@ def retweeted_accounts(lines: DataFrame) -> DataFrame:
                  F.min("timestamp_ms").alias("first_ms"), F.max("timestamp_ms").alias("last_ms")))
 
 
+def tweets_and_notices(lines: DataFrame) -> DataFrame:
+    """Typed fields of every valid tweet line (``valid``) and the tweet id of every delete notice (``deleted_id``).
+
+    A notice is a JSON object with a usable id at ``delete.status.id``; other lines are left out.
+    """
+    deleted = J.integer_field(F.col("obj"), "$.delete.status.id", "bigint").alias("deleted_id")
+    return (_classified(lines, [], deleted)
+            .select(*TWEET_COLUMNS, F.col("reason").isNull().alias("valid"), "deleted_id")
+            .where(F.col("valid") | F.col("deleted_id").isNotNull()))
+
+
 def rejected_tweet_lines(lines: DataFrame) -> DataFrame:
     """Every line the cleaner drops, unchanged, with the first reason it fails."""
     keep = [*_KEY_COLUMNS, "line"]

@@ -35,6 +35,19 @@ def merge_versions(base: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_versions(base.select(*cols).unionByName(batch.select(*cols)))
 
 
+def merge_marking_changes(base: DataFrame, batch: DataFrame) -> DataFrame:
+    """``merge_versions`` with a column ``change``: ``inserted``, ``replaced``, or null for a row left as it was.
+
+    ``base`` holds one row per id.
+    """
+    rows = (base.select(*TWEET_COLUMNS, F.lit(True).alias("saved"))
+            .unionByName(batch.select(*TWEET_COLUMNS, F.lit(False).alias("saved"))))
+    version = F.struct(*_ORDER_COLUMNS)
+    merged = rows.groupBy("id").agg(F.max(version).alias("v"), F.max(F.when(F.col("saved"), version)).alias("old"))
+    change = F.when(F.col("old").isNull(), "inserted").when(F.col("old") != F.col("v"), "replaced")
+    return merged.select("id", *[F.col("v")[c].alias(c) for c in _ORDER_COLUMNS], change.alias("change"))
+
+
 def version_stats(tweets: DataFrame) -> DataFrame:
     """Per tweet id: how many versions were captured and over what time range.
 

@@ -27,7 +27,7 @@ from tagloom.operators import (
     users,
     versions,
 )
-from tagloom.plans import jobs
+from tagloom.plans import jobs, upkeep
 from tagloom.sources import keyvalue
 from tagloom.sources.compaction import DEFAULT_TARGET_BYTES, compact
 from tagloom.sources.tables import measured_bytes, read_named, read_table, table_path, work_folder, write_table
@@ -251,6 +251,17 @@ def merge_tweet_updates(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, table, schemas.TWEETS)
 
 
+def daily_load_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Log of loading the capture day by day, as it arrived, into a saved tweet table."""
+    target = work_folder(spark, "daily-load")
+    return upkeep.load_by_day(spark, _lines(spark, folder), f"{target}/tweets", f"{target}/log")
+
+
+def purge_deleted_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned tweets without those their authors deleted, saved with tag counts and user sets."""
+    return upkeep.purge_deleted(spark, _lines(spark, folder), work_folder(spark, "purged"))
+
+
 # Saved user sets and triplets -------------------------------------------------------------
 
 def hashtag_user_edges(spark: SparkSession, folder: str) -> DataFrame:
