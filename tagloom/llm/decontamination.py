@@ -3,7 +3,9 @@
 Words are reduced to a template: numbers, units of measure and capitalised names inside a
 sentence become typed placeholders, other words lose case and edge punctuation.  Equal template
 windows join documents with benchmark items, and the values in the placeholders must map
-consistently: one value of the item always stands for one value of the document.
+consistently: one value of the item always stands for one value of the document.  An item may
+repeat a pattern, and a document may hold an item several times with other values, so this is
+asked of each occurrence by itself.
 
 Benchmark windows are also marked in a bit table of fixed size, so that nearly all document
 windows are dropped where they are made and only the likely ones are shuffled.
@@ -26,6 +28,7 @@ UNITS = """mm cm m km in ft yd mi miles mg g kg lb oz ml l s sec min h hr hours
 years percent % degrees usd eur dollars euros cents mph kmh w kw v j kj cal kcal""".split()
 FILTER_BITS = 24
 MIN_PLAIN_WORDS = 2
+MAX_CONFLICTS = 0.2
 
 _BYTE = np.arange(256)
 _EDGE = ((_BYTE > 32) & (_BYTE < 127)) & ~np.isin(_BYTE, list(b"0123456789%")) & ~(
@@ -46,6 +49,7 @@ _NUMBER, _UNIT, _NAME = np.uint64(1), np.uint64(2), np.uint64(3)
 def template_windows(texts: pa.Array, size: int, marked: np.ndarray | None = None) -> pa.Table:
     """Template windows of each text: ``row, place, window, slots``, those in ``marked`` if given.
 
+    Places count words from a number that stands for the text, so different texts never lie close.
     ``slots`` holds hashes of the words behind the placeholders.  Windows with fewer than two
     plain words say too little and are left out.
     """
@@ -61,6 +65,10 @@ def template_windows(texts: pa.Array, size: int, marked: np.ndarray | None = Non
         new_sentence[part.first[:-1][part.first[:-1] < len(starts)]] = True
         used = starts < ends
         row_of = np.repeat(np.arange(len(part.first) - 1), np.diff(part.first))[used]
+        filled = np.flatnonzero(np.diff(part.first))
+        origin = np.zeros(len(part.first) - 1, np.int64)
+        origin[filled] = hash_spans(part.data, part.starts[part.first[filled]], part.ends[part.first[filled + 1] - 1],
+                                    fold=False) >> np.uint64(2)
         head = part.data[starts[used]]
         raw = hash_spans(part.data, starts[used], ends[used])
         at = np.minimum(np.searchsorted(units, raw), len(units) - 1)
@@ -78,7 +86,7 @@ def template_windows(texts: pa.Array, size: int, marked: np.ndarray | None = Non
             slots.append(raw[i:i + size][word[i:i + size] <= _NAME].view(np.int64))
         kept = np.flatnonzero(keep)
         rows.append(row_of[kept] + part.row)
-        places.append(kept)
+        places.append(origin[row_of[kept]] + kept - np.searchsorted(row_of, row_of[kept]))
         keys.append(key[kept].view(np.int64))
     joined = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int64)
     return pa.table({"row": pa.array(joined(rows), pa.int64()), "place": pa.array(joined(places), pa.int64()),
@@ -97,13 +105,55 @@ def _exploded(texts: DataFrame, size: int, marked=None) -> DataFrame:
                                  "slots array<bigint>")
 
 
+def _nearest(places: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which of the sorted ``places`` lies nearest to each wanted one."""
+    after = np.searchsorted(places, wanted).clip(0, len(places) - 1)
+    before = np.maximum(after - 1, 0)
+    return np.where(np.abs(wanted - places[before]) <= np.abs(places[after] - wanted), before, after)
+
+
+def values_agree(item_places: np.ndarray, places: np.ndarray, item_slots: pa.Array, slots: pa.Array) -> tuple[bool, bool]:
+    """Whether some occurrence of an item in a document maps its values consistently, and whether to themselves.
+
+    Every distance between a place in the document and its place in the item is tried as an
+    occurrence.  It takes each window of the item where the document has it nearest to that
+    distance, so words put in or left out in between do no harm.
+    """
+    order = np.lexsort((places, item_places))
+    item_places, places = item_places[order], places[order]
+    item_slots, slots = item_slots.take(pa.array(order)), slots.take(pa.array(order))
+    sizes = np.array([len(x) for x in slots])
+    pairs, code = np.unique(np.stack([x.flatten().to_numpy() for x in (item_slots, slots)]), axis=1, return_inverse=True)
+    value = np.unique(pairs[0], return_inverse=True)[1]
+    itself = pairs[0] == pairs[1]
+    codes = np.full((len(places), sizes.max()), -1)
+    codes[np.arange(sizes.max()) < sizes[:, None]] = code.ravel()
+
+    wanted, first = np.unique(item_places, return_index=True)
+    shifts, support = np.unique(places - item_places, return_counts=True)
+    shifts = shifts[np.argsort(-support, kind="stable")]
+    agree = False
+    for some in np.array_split(shifts, len(shifts) // 1024 + 1):
+        chosen = np.stack([a + _nearest(places[a:b], place + some)
+                           for place, a, b in zip(wanted, first, [*first[1:], len(places)])], 1)
+        for occurrence in chosen:
+            found = np.unique(codes[occurrence])
+            found = found[found >= 0]
+            n = np.bincount(value[found])
+            if (n > 1).sum() <= MAX_CONFLICTS * (n > 0).sum():
+                agree = True
+                if (np.bincount(value[found], itself[found])[n > 0] > 0).all():
+                    return True, True
+    return agree, False
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_share: float = 0.8,
                min_windows: int = 9, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents holding a benchmark item, as ``doc_id, item_id, n_windows, share, same_values``.
 
     ``benchmark`` has ``item_id, text``.  A document holds an item when it has ``min_share`` of the
     item's windows of ``size`` words, or at least ``min_windows`` of them (13 words in a row), and
-    at most a fifth of the item's slot values map to more than one value.  ``same_values`` tells
+    in some occurrence at most a fifth of the item's slot values map to more than one value.  ``same_values`` tells
     literal copies from re-parameterised ones.  Null and empty texts, and items under ``size``
     words, match nothing; repeated rows count once.
     """
@@ -121,17 +171,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_share:
         marked[cell] = bits
     shared = spark.sparkContext.broadcast(marked.view(np.uint64))
     found = _exploded(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")), size, shared)
-    hits = saved(found.select("id", "window", "slots").distinct()
-                 .join(items.select("item_id", "window", F.col("slots").alias("item_slots")).distinct(), "window"), "template-hits")
-    pairs = F.explode(F.arrays_zip(F.col("item_slots").alias("i"), F.col("slots").alias("d")))
-    slot_checks = (hits.select("id", "item_id", pairs.alias("p")).select("id", "item_id", "p.i", "p.d").distinct()
-                   .groupBy("id", "item_id", "i").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("i") == F.col("d")).alias("same"))
-                   .groupBy("id", "item_id").agg(F.avg((F.col("n") > 1).cast("int")).alias("conflicts"),
-                                                 F.min("same").alias("same_values")))
-    return (hits.groupBy("id", "item_id").agg(F.countDistinct("window").alias("n_windows"))
-            .join(totals, "item_id").withColumn("share", F.col("n_windows") / F.col("item_windows"))
-            .where((F.col("share") >= min_share) | (F.col("n_windows") >= min_windows))
-            .join(slot_checks, ["id", "item_id"], "left")
-            .where(F.coalesce("conflicts", F.lit(0.0)) <= 0.2)
-            .select(F.col("id").alias("doc_id"), "item_id", "n_windows", "share",
-                    F.coalesce("same_values", F.lit(True)).alias("same_values")))
+    hits = saved(found.join(items.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots")),
+                            "window"), "template-hits")
+    likely = (hits.groupBy("id", "item_id").agg(F.countDistinct("window").alias("n_windows"))
+              .join(totals, "item_id").withColumn("share", F.col("n_windows") / F.col("item_windows"))
+              .where((F.col("share") >= min_share) | (F.col("n_windows") >= min_windows))
+              .select(F.col("id").alias("doc_id"), F.col("item_id").alias("item"), "n_windows", "share"))
+
+    def judge(pair: pa.Table) -> pa.Table:
+        pair = pair.combine_chunks()
+        agree, same = values_agree(pair["item_place"].to_numpy(), pair["place"].to_numpy(),
+                                   pair["item_slots"].combine_chunks(), pair["slots"].combine_chunks())
+        row = pair.select(["doc_id", "item_id", "n_windows", "share"]).slice(0, int(agree))
+        return row.append_column("same_values", pa.array([same] * len(row), pa.bool_()))
+
+    key_types = [hits.schema[c].dataType.simpleString() for c in ("id", "item_id")]
+    return (likely.join(hits, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("item") == F.col("item_id")))
+            .select("doc_id", "item_id", "n_windows", "share", "item_place", "place", "item_slots", "slots")
+            .groupBy("doc_id", "item_id").applyInArrow(judge, f"doc_id {key_types[0]}, item_id {key_types[1]}, "
+                                                              "n_windows bigint, share double, same_values boolean"))
