@@ -1,7 +1,8 @@
 """Finding benchmark questions in documents, also with other numbers and names filled in.
 
 Words are reduced to a template: numbers, units of measure and capitalised names inside a
-sentence become typed placeholders, other words lose case and edge punctuation.  Equal template
+sentence become typed placeholders, other words lose case and edge punctuation.  A capitalised word
+that begins a sentence may be a name or not, so its windows are made both ways.  Equal template
 windows join documents with benchmark items, and the values in the placeholders must map
 consistently: one value of the item always stands for one value of the document.  An item may
 repeat a pattern, and a document may hold an item several times with other values, so this is
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.hashing import hash_spans, hashed_words, windows
+from tagloom.llm.hashing import hash_spans, hashed_words, mixed
 from tagloom.llm.text import saved
 
 # Units of measure that count as one placeholder.
@@ -46,15 +47,32 @@ def _hash_words(words: list[str]) -> np.ndarray:
 _NUMBER, _UNIT, _NAME = np.uint64(1), np.uint64(2), np.uint64(3)
 
 
+def _readings(word: np.ndarray, either: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every window of ``size`` words with each word in ``either`` read as itself and as a name.
+
+    Returns the place and hash of each reading, and which of its words are read as names.
+    """
+    place = np.arange(max(0, len(word) - size + 1))
+    key, named = np.zeros(len(place), np.uint64), np.zeros((len(place), size), bool)
+    for k in range(size):
+        split = np.flatnonzero(either[place + k])
+        read = np.concatenate([word[place + k], np.full(len(split), _NAME)])
+        place, key, named = (np.concatenate([x, x[split]]) for x in (place, key, named))
+        named[len(place) - len(split):, k] = True
+        key = mixed(key + read)
+    return place, key, named
+
+
 def template_windows(texts: pa.Array, size: int, marked: np.ndarray | None = None) -> pa.Table:
-    """Template windows of each text: ``row, place, window, slots``, those in ``marked`` if given.
+    """Template windows of each text: ``row, place, plain, window, slots``, those in ``marked`` if given.
 
     Places count words from a number that stands for the text, so different texts never lie close.
-    ``slots`` holds hashes of the words behind the placeholders.  Windows with fewer than two
+    ``plain`` tells the reading in which no first word of a sentence is a name, and ``slots`` holds
+    hashes of the words behind the placeholders.  Windows with fewer than two
     plain words say too little and are left out.
     """
     units = np.sort(_hash_words(UNITS))
-    rows, places, keys, slots = [], [], [], []
+    rows, places, plains, keys, slots = [], [], [], [], []
     for part in hashed_words(texts):
         starts, ends = part.starts.copy(), part.ends.copy()
         for _ in range(4):
@@ -74,35 +92,39 @@ def template_windows(texts: pa.Array, size: int, marked: np.ndarray | None = Non
         at = np.minimum(np.searchsorted(units, raw), len(units) - 1)
         word = np.where(_DIGIT[head], _NUMBER, np.where(units[at] == raw, _UNIT, np.where(
             _CAPITAL[head] & ~new_sentence[used], _NAME, raw)))
-        key = windows(word, size)
+        either = _CAPITAL[head] & (word > _NAME)
+        kept, key, named = _readings(word, either, size)
         if not len(key):
             continue
         plain = np.concatenate([[0], np.cumsum(word > _NAME)])
-        keep = (row_of[:len(key)] == row_of[size - 1:]) & (plain[size:] - plain[:-size] >= MIN_PLAIN_WORDS)
+        keep = (row_of[kept] == row_of[kept + size - 1]) & (
+            plain[kept + size] - plain[kept] - named.sum(1) >= MIN_PLAIN_WORDS)
         if marked is not None:
             bit = key & np.uint64((1 << FILTER_BITS) - 1)
             keep &= (marked[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
-        for i in np.flatnonzero(keep):
-            slots.append(raw[i:i + size][word[i:i + size] <= _NAME].view(np.int64))
-        kept = np.flatnonzero(keep)
+        kept, key, named = kept[keep], key[keep], named[keep]
+        for i, names in zip(kept, named):
+            slots.append(raw[i:i + size][(word[i:i + size] <= _NAME) | names].view(np.int64))
         rows.append(row_of[kept] + part.row)
         places.append(origin[row_of[kept]] + kept - np.searchsorted(row_of, row_of[kept]))
-        keys.append(key[kept].view(np.int64))
+        plains.append(~named.any(1))
+        keys.append(key.view(np.int64))
     joined = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int64)
     return pa.table({"row": pa.array(joined(rows), pa.int64()), "place": pa.array(joined(places), pa.int64()),
+                     "plain": pa.array(joined(plains).astype(bool)),
                      "window": pa.array(joined(keys), pa.int64()), "slots": pa.array(slots, pa.list_(pa.int64()))})
 
 
 def _exploded(texts: DataFrame, size: int, marked=None) -> DataFrame:
-    """Template windows of a table ``id, text``, as ``id, place, window, slots``."""
+    """Template windows of a table ``id, text``, as ``id, place, plain, window, slots``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = template_windows(batch.column("text"), size, marked.value if marked else None)
             ids = batch.column("id").take(found.column("row").combine_chunks())
-            yield from pa.table([ids, *found.columns[1:]], names=["id", "place", "window", "slots"]).to_batches()
+            yield from pa.table([ids, *found.columns[1:]], names=["id", "place", "plain", "window", "slots"]).to_batches()
 
-    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, place bigint, window bigint, "
-                                 "slots array<bigint>")
+    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, place bigint, plain boolean, "
+                                 "window bigint, slots array<bigint>")
 
 
 def _nearest(places: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -117,12 +139,16 @@ def values_agree(item_places: np.ndarray, places: np.ndarray, item_slots: pa.Arr
 
     Every distance between a place in the document and its place in the item is tried as an
     occurrence.  It takes each window of the item where the document has it nearest to that
-    distance, so words put in or left out in between do no harm.
+    distance, so words put in or left out in between do no harm.  Where a window matches in several
+    readings, the one with the fewest names counts: equal words need none.
     """
-    order = np.lexsort((places, item_places))
+    sizes = np.diff(slots.offsets.to_numpy())
+    order = np.lexsort((sizes, places, item_places))
+    again = (np.diff(item_places[order]) == 0) & (np.diff(places[order]) == 0)
+    order = order[np.concatenate([[True], ~again])]
     item_places, places = item_places[order], places[order]
     item_slots, slots = item_slots.take(pa.array(order)), slots.take(pa.array(order))
-    sizes = np.array([len(x) for x in slots])
+    sizes = sizes[order]
     pairs, code = np.unique(np.stack([x.flatten().to_numpy() for x in (item_slots, slots)]), axis=1, return_inverse=True)
     value = np.unique(pairs[0], return_inverse=True)[1]
     itself = pairs[0] == pairs[1]
@@ -160,7 +186,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_share:
     spark = docs.sparkSession
     items = saved(_exploded(benchmark.select(F.col("item_id").alias("id"), F.col("text").cast("string").alias("text"))
                             .where("text is not null").distinct(), size).withColumnRenamed("id", "item_id"), "item-windows")
-    totals = items.groupBy("item_id").agg(F.countDistinct("window").alias("item_windows"))
+    # Other readings of a window count as the plain one.
+    plain = items.where("plain").select("item_id", "place", F.col("window").alias("plain_window"))
+    items = saved(items.join(plain, ["item_id", "place"]).distinct(), "item-readings")
+    totals = items.groupBy("item_id").agg(F.countDistinct("plain_window").alias("item_windows"))
     bit = F.col("window").bitwiseAND((1 << FILTER_BITS) - 1)
     # At most 2 ** 18 rows, whatever the size of the benchmark.
     table = (items.select(F.shiftright(bit, 6).alias("cell"),
@@ -171,9 +200,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_share:
         marked[cell] = bits
     shared = spark.sparkContext.broadcast(marked.view(np.uint64))
     found = _exploded(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")), size, shared)
-    hits = saved(found.join(items.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots")),
-                            "window"), "template-hits")
-    likely = (hits.groupBy("id", "item_id").agg(F.countDistinct("window").alias("n_windows"))
+    hits = saved(found.join(items.select("item_id", "window", "plain_window", F.col("place").alias("item_place"),
+                                         F.col("slots").alias("item_slots")), "window"), "template-hits")
+    likely = (hits.groupBy("id", "item_id").agg(F.countDistinct("plain_window").alias("n_windows"))
               .join(totals, "item_id").withColumn("share", F.col("n_windows") / F.col("item_windows"))
               .where((F.col("share") >= min_share) | (F.col("n_windows") >= min_windows))
               .select(F.col("id").alias("doc_id"), F.col("item_id").alias("item"), "n_windows", "share"))
