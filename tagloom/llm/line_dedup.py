@@ -1,10 +1,11 @@
 """Deleting runs of lines that appeared earlier in the collection.
 
-Lines are hashed, and every ``run`` neighbouring lines elect the smallest hash among them as
-their fingerprint.  Equal runs elect equal fingerprints, so a fingerprint that occurs once needs
-no further look.  Around repeated ones, matches grow both ways in steps of whole runs: each run
-holding the fingerprint is looked up, its first place in the collection is kept and every later
-one deleted.  Overlapping runs make up a repeated passage of any length.
+A run is a number of neighbouring lines, fewer lines with many words, or a whole text that has
+fewer lines.  Lines are hashed, and every run elects the smallest hash among its lines as its
+fingerprint.  Equal runs elect equal fingerprints, so a fingerprint that occurs once needs no
+further look.  Each run holding a repeated one is looked up, its first place in the collection is
+kept and every later one deleted.  Runs start at every line, so overlapping ones make up a repeated
+passage of any length, to both of its ends.
 
 A line repeated in very many documents is one row per place, never a list, and the first places
 are a table of their own, so a join on a frequent line can be split.
@@ -12,15 +13,17 @@ are a table of their own, so a join on a frequent line can be split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.text import SPACES, saved
+from tagloom.llm.text import SPACE_RUN, SPACES, saved
 
 
-def remove_repeated_lines(docs: DataFrame, run: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Texts without the runs of ``run`` or more lines that also start earlier.
+def remove_repeated_lines(docs: DataFrame, run: int = 3, long: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Texts without the runs of lines that also start earlier.
 
+    A run has ``run`` or more lines, or ``long`` or more words in fewer lines.  A text of fewer
+    lines and words is a run as a whole, and goes if an earlier text is the same.
     Earlier means in a document with a smaller id, or higher up in the same one.  Lines are
     compared without white space at their ends; lines without a word are passed over and stay.
     Returns ``doc_id, text, n_lines, n_removed``, a row per input row.  Null texts stay null with
@@ -30,10 +33,19 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3, id_col: str = "doc_id",
     lines = F.filter(F.transform(F.split(text, "\n"), lambda line, at: F.struct(
         F.btrim(line, F.lit(SPACES)).alias("line"), at.alias("at"))), lambda x: F.length(x["line"]) > 0)
     hashed = docs.select(F.col(id_col).alias("doc_id"), F.transform(
-        lines, lambda x: F.struct(F.xxhash64(x["line"]).alias("hash"), x["at"].alias("at"))).alias("lines"))
-    hashed = hashed.where(F.size("lines") >= run)
-    neighbours = F.transform(F.sequence(F.lit(0), F.size("lines") - run), lambda i: F.slice("lines", i + 1, run))
-    runs = (hashed.select("doc_id", F.posexplode(neighbours).alias("place", "run"))
+        lines, lambda x: F.struct(F.xxhash64(x["line"]).alias("hash"), x["at"].alias("at"),
+                            F.size(F.split(x["line"], SPACE_RUN)).alias("words"))).alias("lines"))
+    hashed = hashed.where(F.size("lines") > 0)
+
+    def starting(n: int) -> Column:
+        """Runs of ``n`` lines, with their places."""
+        starts = F.when(F.size("lines") >= n, F.sequence(F.lit(0), F.size("lines") - n)).otherwise(F.array().cast("array<int>"))
+        found = F.transform(starts, lambda i: F.struct(i.alias("place"), F.slice("lines", i + 1, n).alias("run")))
+        return found if n == run else F.filter(found, lambda x: (F.size("lines") == n) | (F.aggregate(
+            x["run"], F.lit(0), lambda total, line: total + line["words"]) >= long))
+
+    runs = (hashed.select("doc_id", F.explode(F.concat(*[starting(n) for n in range(1, run + 1)])).alias("found"))
+            .select("doc_id", "found.place", "found.run")
             .select("doc_id", "place", F.array_min("run").alias("elected"),
                     F.xxhash64(F.transform("run", lambda x: x["hash"])).alias("key"),
                     F.transform("run", lambda x: x["at"]).alias("at")))

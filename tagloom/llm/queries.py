@@ -37,7 +37,7 @@ def documents_scored_for_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's text without runs of three or more lines found earlier in the collection."""
+    """Every document's text without runs of three or more lines, or of 50 or more words, found earlier in the collection."""
     return line_dedup.remove_repeated_lines(read_named(spark, sf_dir, "documents"))
 
 
