@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -59,31 +60,36 @@ class MultiIndex:
         self.starts = np.searchsorted(cell[self.order], np.arange(len(books[0]) * len(books[1]) + 1))
         self.points = points[self.order]
 
-    def visit(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """Rows with their scores, best cells first, and the highest score any later row can have."""
+    def cells(self, query: np.ndarray) -> Iterator[tuple[float, int, int]]:
+        """The cells with rows, highest bound first, as (bound, first place, end)."""
         bounds, ranked = [], []
         for half, book, radius in zip(np.split(query, [self.books[0].shape[1]]), self.books, self.radii):
             bound = np.where(radius < 0, -np.inf, book @ half + np.sqrt(half @ half) * np.maximum(radius, 0))
             ranked.append(np.argsort(-bound, kind="stable")[:int((radius >= 0).sum())])
             bounds.append(bound[ranked[-1]].tolist())
-        (first, second), width = bounds, len(self.books[1])
+        first, second = bounds
         slack = 1e-9 * (1 + abs(first[0]) + abs(second[0]))  # for rounding
-        heap, waiting, n = [(-first[0] - second[0], 0, 0)], [], 0
+        heap = [(-first[0] - second[0], 0, 0)]
         while heap:
-            _, i, j = heapq.heappop(heap)
+            bound, i, j = heapq.heappop(heap)
             if j + 1 < len(second):
                 heapq.heappush(heap, (-first[i] - second[j + 1], i, j + 1))
             if not j and i + 1 < len(first):
                 heapq.heappush(heap, (-first[i + 1] - second[0], i + 1, 0))
-            cell = ranked[0][i] * width + ranked[1][j]
-            a, b = self.starts[cell], self.starts[cell + 1]
-            if a < b:
-                waiting.append((a, b))
-                n += b - a
-            if waiting and (n >= CHUNK or not heap):
-                places = np.concatenate([np.arange(a, b) for a, b in waiting])
-                yield self.order[places], self.points[places] @ query, -heap[0][0] + slack if heap else -np.inf
+            cell = ranked[0][i] * len(self.books[1]) + ranked[1][j]
+            if self.starts[cell] < self.starts[cell + 1]:
+                yield slack - bound, self.starts[cell], self.starts[cell + 1]
+
+    def visit(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+        """Rows with their scores, best cells first, and the highest score any later row can have."""
+        waiting, n = [], 0
+        for bound, a, b in chain(self.cells(query), [(-np.inf, 0, 0)]):
+            if n >= CHUNK or n and bound == -np.inf:
+                places = np.concatenate(waiting)
+                yield self.order[places], self.points[places] @ query, bound
                 waiting, n = [], 0
+            waiting.append(np.arange(a, b))
+            n += b - a
 
 
 def best_in_windows(index: MultiIndex, query: np.ndarray, ids: np.ndarray, allowed: np.ndarray,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.llm import (
     decontamination, jaccard_join, line_dedup, mixing, passages, quality_classifier, quality_rules, sharding, suffix_dedup,
+    vector_groups,
 )
 from tagloom.sources.tables import read_named
 
@@ -60,3 +61,8 @@ def documents_without_repeated_strings(spark: SparkSession, sf_dir: str) -> Data
 def passages_shared_by_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of 50 or more words that nearly repeat one of another document."""
     return passages.shared_passages(read_named(spark, sf_dir, "documents"))
+
+
+def vectors_linked_by_cosine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and group of every embedding among the near duplicates of its label."""
+    return vector_groups.link_vectors(read_named(spark, sf_dir, "embeddings"), min_cosine=0.93)
