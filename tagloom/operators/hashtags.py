@@ -187,19 +187,21 @@ def bursts(tweets: DataFrame, min_count: int = 5, factor: float = 4.0) -> DataFr
 
     Occurrences are counted per (UTC hour of ``timestamp_ms``, tag).  ``baseline`` is the
     tag's mean hourly count over the 24 preceding hours (hours without use count as zero) and
-    ``ratio`` = n / (baseline + 1).  The first 24 hours of use have no full baseline and are left
-    out.  A row is reported when n >= ``min_count`` and
+    ``ratio`` = n / (baseline + 1).  The first 24 hours of the capture have no full baseline and are
+    left out; it starts with the hour by which one in a thousand occurrences has passed, so single
+    tweets with a wrong old date don't count as its start.  A row is reported when n >= ``min_count`` and
     ratio >= ``factor``.  The window runs per tag over at most one row per hour, after the
     counts are combined, so a tag present in a third of all tweets costs one row per hour.
     """
     hourly = (occurrences(tweets, "timestamp_ms")
               .groupBy(utc_hour("timestamp_ms").alias("hour"), "hashtag")
               .agg(F.count(F.lit(1)).alias("n")))
-    start = occurrences(tweets, "timestamp_ms").agg(F.min(F.unix_seconds(utc_hour("timestamp_ms")))).first()[0]
+    start = occurrences(tweets, "timestamp_ms").agg(
+        F.expr("percentile_disc(0.001) WITHIN GROUP (ORDER BY timestamp_ms div 3600000)")).first()[0]
     seconds = F.unix_seconds("hour")
     before = Window.partitionBy("hashtag").orderBy(seconds).rangeBetween(-24 * 3600, -1)
     baseline = F.coalesce(F.sum("n").over(before), F.lit(0)) / 24.0
     return (hourly.withColumn("baseline", baseline)
             .withColumn("ratio", F.col("n") / (F.col("baseline") + 1))
-            .where((F.col("n") >= min_count) & (F.col("ratio") >= factor) & (seconds >= (start or 0) + 24 * 3600))
+            .where((F.col("n") >= min_count) & (F.col("ratio") >= factor) & (seconds >= (int(start or 0) + 24) * 3600))
             .select("hour", "hashtag", "n", "baseline", "ratio"))

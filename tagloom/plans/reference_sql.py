@@ -308,4 +308,4 @@ scored AS (
   FROM hourly a LEFT JOIN hourly b ON a.hashtag = b.hashtag AND b.h BETWEEN a.h - 24 AND a.h - 1
   GROUP BY 1, 2, 3)
 SELECT make_timestamp(h * 3600000000) AS hour, hashtag, n, baseline, n / (baseline + 1) AS ratio
-FROM scored WHERE n >= 5 AND n / (baseline + 1) >= 4.0 AND h >= (SELECT min(h) + 24 FROM hourly)"""
+FROM scored WHERE n >= 5 AND n / (baseline + 1) >= 4.0 AND h >= (SELECT quantile_disc(timestamp_ms // 3600000, 0.001) + 24 FROM occ)"""
