@@ -25,6 +25,12 @@ def latest_versions(tweets: DataFrame) -> DataFrame:
     return tweets.groupBy("id").agg(best).select("id", *[F.col("v")[c].alias(c) for c in _ORDER_COLUMNS])
 
 
+def first_captures(tweets: DataFrame) -> DataFrame:
+    """Latest versions with ``first_ms``, the smallest ``timestamp_ms`` among all rows of the id."""
+    best = F.max(F.struct(*_ORDER_COLUMNS)).alias("v")
+    return tweets.groupBy("id").agg(best, F.min("timestamp_ms").alias("first_ms")).select("id", "first_ms", "v.*")
+
+
 def merge_versions(base: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch of tweet versions into a tweet table, keeping the latest version per id.
 

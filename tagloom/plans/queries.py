@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tagloom import schemas
 from tagloom.functions import user_label
 from tagloom.operators import (
+    accounts,
     analysis,
     capture,
     cooccurrence,
@@ -22,7 +23,9 @@ from tagloom.operators import (
     ingest,
     learning,
     mining,
+    sequences,
     sketches,
+    tag_graph,
     triplets,
     users,
     versions,
@@ -474,6 +477,33 @@ def triplet_user_communities(spark: SparkSession, folder: str) -> DataFrame:
     return graph.triplet_user_communities(_triplet_groups(spark, folder))
 
 
+def hashtag_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a tag's companions are used together as well: one tight topic, or a bridge between many."""
+    return tag_graph.clustering(_latest(spark, folder))
+
+
+def hashtag_audience_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags and users by the tightest circle they belong to, in which many users share many tags."""
+    return tag_graph.audience_cores(_user_sets(spark, folder))
+
+
+# How accounts post --------------------------------------------------------------------------
+
+def coordinated_accounts(spark: SparkSession, folder: str, window_ms: int = 300_000, min_tweets: int = 2) -> DataFrame:
+    """Pairs of accounts that repeatedly post the same tag within minutes of each other."""
+    return accounts.coordinated_accounts(_records(spark, folder), window_ms, min_tweets)
+
+
+def posting_sessions(spark: SparkSession, folder: str, gap_ms: int = 1_800_000) -> DataFrame:
+    """Each account's sessions of steady posting, to tell people from automated accounts."""
+    return accounts.posting_sessions(_records(spark, folder), gap_ms)
+
+
+def hashtag_sequences(spark: SparkSession, folder: str, min_support: int = 101) -> DataFrame:
+    """Tags that many accounts take up in the same order."""
+    return sequences.tag_sequences(_records(spark, folder), min_support)
+
+
 # Sketches and samples -----------------------------------------------------------------------
 
 def approx_hashtag_user_reach(spark: SparkSession, folder: str) -> DataFrame:

@@ -309,3 +309,51 @@ scored AS (
   GROUP BY 1, 2, 3)
 SELECT make_timestamp(h * 3600000000) AS hour, hashtag, n, baseline, n / (baseline + 1) AS ratio
 FROM scored WHERE n >= 5 AND n / (baseline + 1) >= 4.0 AND h >= (SELECT quantile_disc(timestamp_ms // 3600000, 0.001) + 24 FROM occ)"""
+
+
+# Tweets at the time of their first capture, with the distinct tags of their latest version.
+POSTS = """
+posts AS (
+  SELECT l.id, l.user_id, f.first_ms, list_distinct(l.hashtags) AS tags
+  FROM latest l JOIN (SELECT id, min(timestamp_ms) AS first_ms FROM tweet_records GROUP BY id) f ON l.id = f.id),
+tag_posts AS (SELECT id, user_id, first_ms, unnest(tags) AS tag FROM posts)
+"""
+
+COORDINATED_ACCOUNTS_SQL = f"""WITH {LATEST}, {POSTS},
+matches AS (
+  SELECT a.user_id AS user_id_a, b.user_id AS user_id_b, a.id AS id_a, b.id AS id_b, a.tag
+  FROM tag_posts a JOIN tag_posts b
+    ON a.tag = b.tag AND a.user_id < b.user_id AND a.first_ms BETWEEN b.first_ms - 300000 AND b.first_ms + 300000)
+SELECT user_id_a, user_id_b, count(DISTINCT id_a) AS tweets_a, count(DISTINCT id_b) AS tweets_b, count(DISTINCT tag) AS tags
+FROM matches GROUP BY 1, 2 HAVING count(DISTINCT id_a) >= 2 AND count(DISTINCT id_b) >= 2"""
+
+POSTING_SESSIONS_SQL = f"""WITH {LATEST}, {POSTS},
+gaps AS (SELECT *, first_ms - lag(first_ms) OVER (PARTITION BY user_id ORDER BY first_ms, id) AS gap FROM posts),
+numbered AS (
+  SELECT *, count(*) FILTER (gap >= 1800000) OVER (PARTITION BY user_id ORDER BY first_ms, id ROWS UNBOUNDED PRECEDING) AS session
+  FROM gaps)
+SELECT user_id, min(first_ms) AS start_ms, max(first_ms) AS end_ms, count(*) AS tweets,
+       len(list_distinct(flatten(list(tags)))) AS tags
+FROM numbered GROUP BY user_id, session"""
+
+HASHTAG_CLUSTERING_SQL = f"""WITH {LATEST}, {POSTS},
+links AS (SELECT DISTINCT a.tag, b.tag AS other FROM tag_posts a JOIN tag_posts b ON a.id = b.id AND a.tag <> b.tag),
+degrees AS (SELECT tag, count(*) AS neighbours FROM links GROUP BY tag),
+closed AS (
+  SELECT a.tag, count(*) AS triangles FROM links a JOIN links b ON a.tag = b.tag AND a.other < b.other
+  JOIN links c ON c.tag = a.other AND c.other = b.other GROUP BY a.tag)
+SELECT t.tag AS hashtag, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles,
+       CASE WHEN neighbours > 1 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) END AS clustering
+FROM (SELECT DISTINCT tag FROM tag_posts) t LEFT JOIN degrees d ON t.tag = d.tag LEFT JOIN closed c ON t.tag = c.tag"""
+
+HASHTAG_SEQUENCES_SQL = f"""WITH {LATEST}, {POSTS},
+uses AS (SELECT user_id, tag, min(first_ms) AS at FROM tag_posts GROUP BY 1, 2),
+common AS (SELECT * FROM uses WHERE tag IN (SELECT tag FROM uses GROUP BY tag HAVING count(*) >= 101)),
+pairs AS (
+  SELECT [a.tag, b.tag] AS tags, count(*) FILTER (a.at < b.at) AS accounts, count(*) AS holders
+  FROM common a JOIN common b ON a.user_id = b.user_id AND a.tag <> b.tag GROUP BY 1),
+triples AS (
+  SELECT [a.tag, b.tag, c.tag] AS tags, count(*) FILTER (a.at < b.at AND b.at < c.at) AS accounts, count(*) AS holders
+  FROM common a JOIN common b ON a.user_id = b.user_id AND a.tag <> b.tag
+  JOIN common c ON a.user_id = c.user_id AND c.tag <> a.tag AND c.tag <> b.tag GROUP BY 1)
+SELECT * FROM (SELECT * FROM pairs UNION ALL SELECT * FROM triples) WHERE accounts >= 101"""
