@@ -13,11 +13,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tagloom.schemas import TWEET_COLUMNS
+from tagloom.schemas import TWEET_COLUMNS, TWEETS
 
 _ORDER_COLUMNS = [c for c in TWEET_COLUMNS if c != "id"]
 
+# Tweet rows that say what the merge which wrote them changed.
+MARKED = T.StructType([*TWEETS.fields, T.StructField("change", T.StringType()), T.StructField("old", T.StructType(
+    [f for f in TWEETS.fields if f.name in ("timestamp_ms", "user_id", "user_name", "hashtags")]))])
+
 
 def latest_versions(tweets: DataFrame) -> DataFrame:
     """One row per id: the whole latest version.  Idempotent and independent of row order."""
@@ -31,27 +36,32 @@ def first_captures(tweets: DataFrame) -> DataFrame:
     return tweets.groupBy("id").agg(best, F.min("timestamp_ms").alias("first_ms")).select("id", "first_ms", "v.*")
 
 
-def merge_versions(base: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_versions(base: DataFrame, batch: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
     """Upsert a batch of tweet versions into a tweet table, keeping the latest version per id.
 
     Ids only in the base keep their row, ids only in the batch are inserted; merging the
-    same batch twice gives the same table.
+    same batch twice gives the same table.  Tweets whose ``id`` is in ``deleted`` are left out,
+    whichever side they come from.
     """
     cols = TWEET_COLUMNS
-    return latest_versions(base.select(*cols).unionByName(batch.select(*cols)))
+    rows = base.select(*cols).unionByName(batch.select(*cols))
+    return latest_versions(rows if deleted is None else rows.join(deleted.select("id"), "id", "left_anti"))
 
 
 def merge_marking_changes(base: DataFrame, batch: DataFrame) -> DataFrame:
-    """``merge_versions`` with a column ``change``: ``inserted``, ``replaced``, or null for a row left as it was.
+    """``merge_versions`` with what changed: rows of the schema ``MARKED``.
 
-    ``base`` holds one row per id.
+    ``change`` is ``inserted``, ``replaced``, or null for a row left as it was; ``old`` holds the replaced
+    version.  ``base`` holds one row per id.
     """
     rows = (base.select(*TWEET_COLUMNS, F.lit(True).alias("saved"))
             .unionByName(batch.select(*TWEET_COLUMNS, F.lit(False).alias("saved"))))
     version = F.struct(*_ORDER_COLUMNS)
     merged = rows.groupBy("id").agg(F.max(version).alias("v"), F.max(F.when(F.col("saved"), version)).alias("old"))
     change = F.when(F.col("old").isNull(), "inserted").when(F.col("old") != F.col("v"), "replaced")
-    return merged.select("id", *[F.col("v")[c].alias(c) for c in _ORDER_COLUMNS], change.alias("change"))
+    old = F.struct(*[F.col("old")[f.name].alias(f.name) for f in MARKED["old"].dataType])
+    return merged.select("id", *[F.col("v")[c].alias(c) for c in _ORDER_COLUMNS], change.alias("change"),
+                         F.when(change == "replaced", old).alias("old"))
 
 
 def version_stats(tweets: DataFrame) -> DataFrame:

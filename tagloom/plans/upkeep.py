@@ -1,8 +1,8 @@
 """Jobs that keep the saved tweet table current: daily loads and deletions.
 
-``load_day`` merges the lines of one day into a versioned tweet table and logs what changed.
+``load_day`` merges the lines of one day into a bucketed tweet table and logs what changed.
 ``purge_deleted`` rebuilds the tweet table, and the results made from it, without the tweets that
-delete notices name.
+delete notices name; later loads and merges take the deleted ids it saves, so they can't restore one.
 """
 
 from __future__ import annotations
@@ -11,49 +11,68 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagloom import schemas
 from tagloom.operators import hashtags, ingest, users, versions
 from tagloom.session import checkpointed
-from tagloom.sources.tables import read_table, write_table
-from tagloom.sources.versioned import latest_version, read_latest, write_next
+from tagloom.sources.bucketed import BucketedTable
+from tagloom.sources.tables import read_table, work_folder, write_table
 
-LOAD_LOG = "load_date date, lines bigint, rejected bigint, inserted bigint, replaced bigint, tweets bigint"
+LOAD_LOG = T.StructType([T.StructField("load_date", T.DateType()), *[
+    T.StructField(name, T.LongType()) for name in ("lines", "rejected", "inserted", "replaced", "tweets")]])
 
 
-def load_day(spark: SparkSession, lines: DataFrame, load_date: datetime.date, table: str, log: str) -> None:
-    """Merge one day's raw lines into the tweet table at ``table`` and add a row to ``log``.
+def tweet_table(path: str, buckets: int = 16) -> BucketedTable:
+    """The bucketed tweet table at ``path``, whose rows say what the last merge of their bucket changed."""
+    return BucketedTable(path, versions.MARKED, ("id",), buckets)
 
-    Loading a day again leaves the tweets as they are.  Every version of the table marks the rows
-    its run changed, so the log is counted from what was written.
+
+def load_day(spark: SparkSession, lines: DataFrame, load_date: datetime.date, table: str, log: str,
+             deleted: DataFrame | None = None, buckets: int = 16) -> None:
+    """Merge one day's raw lines into the tweet table at ``table`` and log what changed under ``log``.
+
+    Only the buckets of the day's tweets are rewritten.  Tweets whose id is in ``deleted`` stay out.
+    Loading a day again leaves the tweets and its row of the log as they are.
     """
+    tweets, runs = tweet_table(table, buckets), load_runs(log)
+    version = tweets.version(spark) + 1
     parsed = checkpointed(ingest.classify_lines(lines, []))
-    known = (spark.createDataFrame([], schemas.TWEETS) if latest_version(spark, table) is None
-             else read_latest(spark, table, schemas.TWEETS))
-    version = write_next(versions.merge_marking_changes(known, parsed.where("reason is null")), table)
+    valid = parsed.where("reason is null").select(*schemas.TWEET_COLUMNS)
+    if deleted is not None:
+        valid = valid.join(deleted.select("id"), "id", "left_anti")
+    tweets.upsert(versions.latest_versions(valid), versions.merge_marking_changes, version)
     read = parsed.agg(F.count(F.lit(1)), F.count("reason")).first()
-    changed = read_table(spark, f"{table}/version={version}").agg(
-        F.count_if(F.col("change") == "inserted"), F.count_if(F.col("change") == "replaced"), F.count(F.lit(1))).first()
-    write_table(spark.createDataFrame([(load_date, *read, *changed)], LOAD_LOG), f"{log}/run={version}")
+    changed = tweets.written_by(spark, version).agg(
+        F.count_if(F.col("change") == "inserted"), F.count_if(F.col("change") == "replaced")).first()
+    if any(changed) or runs.read(spark).where(F.col("load_date") == load_date).isEmpty():
+        row = spark.createDataFrame([(load_date, *read, *changed, tweets.read(spark).count())], LOAD_LOG)
+        runs.upsert(row, lambda current, new: current.where(F.col("load_date") != load_date).unionByName(new), runs.version(spark) + 1)
 
 
-def load_by_day(spark: SparkSession, lines: DataFrame, table: str, log: str) -> DataFrame:
+def load_by_day(spark: SparkSession, lines: DataFrame, table: str, log: str, deleted: DataFrame | None = None) -> DataFrame:
     """Load every UTC day on which lines arrived, oldest first; returns the log of all runs.
 
-    Lines without an arrival time belong to no day and are left out.
+    The lines are split by day once, so that a run reads only its own.  Lines without an arrival time
+    belong to no day and are left out.
     """
-    day_us = 86_400_000_000
-    day = F.floor(F.unix_micros("arrived_at") / day_us)
-    for (number,) in lines.where("arrived_at is not null").select(day).distinct().orderBy(day).collect():
-        landed = lines.where((F.col("arrived_at") >= F.timestamp_micros(F.lit(number * day_us)))
-                             & (F.col("arrived_at") < F.timestamp_micros(F.lit((number + 1) * day_us))))
-        load_day(spark, landed, datetime.date(1970, 1, 1) + datetime.timedelta(days=number), table, log)
+    by_day = work_folder(spark, "lines-by-day")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("arrived_at") / 86_400_000_000).cast("int"))
+    lines.where("arrived_at is not null").withColumn("day", day).write.partitionBy("day").parquet(by_day)
+    split = spark.read.schema(T.StructType([*lines.schema.fields, T.StructField("day", T.DateType())])).parquet(by_day)
+    for (date,) in split.select("day").distinct().orderBy("day").collect():
+        load_day(spark, split.where(F.col("day") == date).drop("day"), date, table, log, deleted)
     return load_log(spark, log)
 
 
+def load_runs(log: str) -> BucketedTable:
+    """The log of loads at ``log``, one row per date."""
+    return BucketedTable(log, LOAD_LOG, ("load_date",), 1)
+
+
 def load_log(spark: SparkSession, log: str) -> DataFrame:
-    """What every run of ``load_day`` read and changed."""
-    return spark.read.schema(f"{LOAD_LOG}, run bigint").parquet(log).drop("run")
+    """What loading each date read and changed."""
+    return load_runs(log).read(spark)
 
 
 def purge_deleted(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:

@@ -1,44 +1,31 @@
 """Clean and count capture lines continuously as capture files land.
 
-Two streaming queries read the capture folder:
-
-* the quarantine query classifies every line and appends the rejected ones, with their
-  reason, to the ``rejected`` log;
-* the version query keeps, in Spark's state store, the latest valid version of every tweet
-  id (greatest timestamp_ms, ties to the greatest text, then the other columns).  For each
-  micro-batch it emits the ids whose latest version changed, with the version it replaced.
-
-The version changes feed append-only logs partitioned by batch id:
-
-* ``tweets``   the new latest versions; the tweet table is the latest version per id over
-               the log;
-* ``counts``   +1 for every tag of a new version, -1 for every tag of the version it
-               replaced; counts are the sums per tag;
-* ``windowed`` the same deltas keyed by the UTC hour of the version's timestamp;
-* ``users``    +1 / -1 per (user, spelling) and per user for tweets; a user's set holds the
-               byte-smallest spelling of every folded tag with a positive count, and users
-               with a positive tweet count appear even without tags.
-
-A batch touches only the state of its own ids and writes only its own log partitions
-(replacing them when a batch is replayed after a restart), so no batch reads a whole table
-and a restart neither loses nor double-applies a line.  Arrival order never changes the
-result: the final tables equal the batch jobs over all lines.
+One streaming query reads the capture folder.  Each batch is parsed once; its rejected lines are
+appended to the quarantine table, and the latest version of every tweet in it is upserted into the tweet
+table, which marks what changed.  The changes then update the other tables:
+
+* ``counts``    occurrences per tag: plus those of a new version, minus those of the one it replaced;
+* ``windowed``  the same per UTC hour of the version's timestamp;
+* ``users``     every user's tags, with the number of tweets behind each spelling.
+
+Tables are dealt into buckets (``tagloom.sources.bucketed``) and are current after every batch.  A batch
+rewrites only the buckets it touches and is applied once, also when it is repeated after a restart.
+Arrival order never changes the result: the tables equal the batch jobs over all lines.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from tagloom import schemas
 from tagloom.functions import fold
 from tagloom.operators import ingest
 from tagloom.operators.hashtags import check_k, top_per_group, utc_hour
-from tagloom.operators.versions import latest_versions
+from tagloom.operators.versions import MARKED, latest_versions, merge_marking_changes
+from tagloom.sources.bucketed import BucketedTable
 
 TWEETS = "tweets"
 REJECTED = "rejected"
@@ -47,20 +34,18 @@ WINDOWED = "windowed"
 USERS = "users"
 ALL_OUTPUTS = frozenset({TWEETS, REJECTED, COUNTS, WINDOWED, USERS})
 
-_ORDER = [c for c in schemas.TWEET_COLUMNS if c != "id"]
-_VERSION = T.StructType([f for f in schemas.TWEETS.fields if f.name != "id"])
-_CHANGES = T.StructType([
-    *schemas.TWEETS.fields,
-    T.StructField("old_timestamp_ms", T.LongType()),
-    T.StructField("old_user_id", T.LongType()),
-    T.StructField("old_user_name", T.StringType()),
-    T.StructField("old_hashtags", T.ArrayType(T.StringType())),
-])
-_COUNT_DELTAS = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("delta", T.LongType())])
-_WINDOW_DELTAS = T.StructType([T.StructField("window_start", T.TimestampType()),
-                               T.StructField("hashtag", T.StringType()), T.StructField("delta", T.LongType())])
-_USER_DELTAS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("user_name", T.StringType()),
-                             T.StructField("hashtag", T.StringType()), T.StructField("delta", T.LongType())])
+_LINE_COLUMNS = ["source_file", "line_offset", "line", "arrived_at"]
+_COUNTS = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("n", T.LongType())])
+_WINDOWED = T.StructType([T.StructField("window_start", T.TimestampType()), *_COUNTS.fields])
+_USERS = T.StructType([*schemas.USER_HASHTAGS.fields, T.StructField("uses", T.ArrayType(_COUNTS))])
+_TABLES = {TWEETS: (MARKED, ("id",)), COUNTS: (_COUNTS, ("hashtag",)), WINDOWED: (_WINDOWED, ("window_start", "hashtag")),
+           USERS: (_USERS, ("user_id", "user_name"))}
+BUCKETS = 16
+
+
+def table(root: str, name: str, buckets: int = BUCKETS) -> BucketedTable:
+    """One of the tables under ``root``."""
+    return BucketedTable(f"{root.rstrip('/')}/{name}", *_TABLES[name], buckets)
 
 
 def read_capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -78,193 +63,118 @@ def read_capture_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def _log(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
+# Readers ------------------------------------------------------------------------------------
+
+def tweet_table(spark: SparkSession, root: str, buckets: int = BUCKETS) -> DataFrame:
+    """The tweet table: the latest version per id."""
+    return table(root, TWEETS, buckets).read(spark).select(*schemas.TWEET_COLUMNS)
 
 
-def _read_log(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """A batch-partitioned log (empty when nothing was written yet)."""
-    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine table (empty when nothing was written yet)."""
     try:
-        return spark.read.schema(full).parquet(_log(root, name))
+        saved = spark.read.schema(schemas.REJECTED_LINES).parquet(f"{root.rstrip('/')}/{REJECTED}")
+        return saved.select(*schemas.REJECTED_LINES.names)
     except AnalysisException as error:
         if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
             raise
-        return spark.createDataFrame([], full)
-
-
-def _write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Write one batch's rows to the log; a replayed batch replaces its own partition only."""
-    df.write.mode("overwrite").parquet(f"{_log(root, name)}/batch={batch_id}")
-
-
-# Readers ------------------------------------------------------------------------------------
+        return spark.createDataFrame([], schemas.REJECTED_LINES)
 
-def tweet_table(spark: SparkSession, root: str) -> DataFrame:
-    """The tweet table: the latest version per id over the log of new latest versions."""
-    return latest_versions(_read_log(spark, root, TWEETS, schemas.TWEETS).select(*schemas.TWEET_COLUMNS))
 
-
-def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantine table."""
-    return _read_log(spark, root, REJECTED, schemas.REJECTED_LINES).drop("batch")
-
-
-def hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
+def hashtag_counts(spark: SparkSession, root: str, buckets: int = BUCKETS) -> DataFrame:
     """Current occurrence counts per tag."""
-    return (_read_log(spark, root, COUNTS, _COUNT_DELTAS).groupBy("hashtag")
-            .agg(F.sum("delta").alias("n")).where(F.col("n") != 0))
+    return table(root, COUNTS, buckets).read(spark)
 
 
-def windowed_counts(spark: SparkSession, root: str) -> DataFrame:
+def windowed_counts(spark: SparkSession, root: str, buckets: int = BUCKETS) -> DataFrame:
     """Current occurrence counts per (UTC hour window, tag)."""
-    return (_read_log(spark, root, WINDOWED, _WINDOW_DELTAS).groupBy("window_start", "hashtag")
-            .agg(F.sum("delta").alias("n")).where(F.col("n") != 0)
-            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                    "hashtag", "n"))
+    return table(root, WINDOWED, buckets).read(spark).select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "hashtag", "n")
 
 
-def trending(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def trending(spark: SparkSession, root: str, k: int = 10, buckets: int = BUCKETS) -> DataFrame:
     """The K most used tags of every hour window."""
     check_k(k)
-    return top_per_group(windowed_counts(spark, root), "window_start", k,
+    return top_per_group(windowed_counts(spark, root, buckets), "window_start", k,
                          [F.col("n").desc(), F.col("hashtag").asc()], ["hashtag", "n"])
 
 
-def user_sets(spark: SparkSession, root: str) -> DataFrame:
-    """Current per-user hashtag sets (a null spelling carries a user's tweet count)."""
-    totals = (_read_log(spark, root, USERS, _USER_DELTAS)
-              .groupBy("user_id", "user_name", "hashtag").agg(F.sum("delta").alias("n"))
-              .where(F.col("n") > 0))
-    spellings = (totals.where(F.col("hashtag").isNotNull())
-                 .groupBy("user_id", "user_name", fold("hashtag").alias("key"))
-                 .agg(F.min("hashtag").alias("tag")))
-    lists = (spellings.groupBy("user_id", "user_name")
-             .agg(F.array_sort(F.collect_list(F.struct("key", "tag"))).alias("pairs")))
-    present = totals.where(F.col("hashtag").isNull()).select("user_id", "user_name")
-    return (present.join(lists, ["user_id", "user_name"], "left")
-            .select("user_id", "user_name",
-                    F.coalesce(F.transform("pairs", lambda p: p["tag"]),
-                               F.array().cast("array<string>")).alias("hashtags")))
+def user_sets(spark: SparkSession, root: str, buckets: int = BUCKETS) -> DataFrame:
+    """Current per-user hashtag sets."""
+    return table(root, USERS, buckets).read(spark).select("user_id", "user_name", "hashtags")
 
 
-# Version state --------------------------------------------------------------------------------
+# Upserts --------------------------------------------------------------------------------------
 
-def _latest_tracker(order: list[str]):
-    """The per-id state function: keep the latest version in state, emit it when it changes.
-
-    Versions compare as tuples in ``order``: strings by code point (which is UTF-8 byte
-    order), lists element by element, false before true.  The function is built here so it
-    travels to the Python workers by value, needing only pandas there.
-    """
-    def as_version(row) -> tuple:
-        return (int(row[0]), row[1], int(row[2]), row[3], int(row[4]), bool(row[5]), int(row[6]),
-                [str(t) for t in row[7]])
-
-    def track(key, batches, state):
-        stored = as_version(state.get) if state.exists else None
-        best = stored
-        for batch in batches:
-            for row in batch[order].itertuples(index=False, name=None):
-                candidate = as_version(row)
-                if best is None or candidate > best:
-                    best = candidate
-        if best is not None and best != stored:
-            state.update(best)
-            old = stored or (None,) * 8
-            yield pd.DataFrame([{
-                "id": int(key[0]), **dict(zip(order, best)),
-                "old_timestamp_ms": old[0], "old_user_id": old[2], "old_user_name": old[3],
-                "old_hashtags": old[7],
-            }])
-
-    return track
-
-
-def _apply_changes(changes: DataFrame, batch_id: int, root: str, outputs: frozenset[str]) -> None:
-    """Write one batch of version changes to the logs under ``root``."""
-    changes = changes.persist()
-    try:
-        if TWEETS in outputs:
-            _write_batch(changes.select(*schemas.TWEET_COLUMNS), root, TWEETS, batch_id)
-        plus = changes.select("timestamp_ms", "user_id", "user_name",
-                              F.explode("hashtags").alias("hashtag"), F.lit(1).alias("sign"))
-        minus = changes.where(F.col("old_timestamp_ms").isNotNull()).select(
-            F.col("old_timestamp_ms").alias("timestamp_ms"), F.col("old_user_id").alias("user_id"),
-            F.col("old_user_name").alias("user_name"), F.explode("old_hashtags").alias("hashtag"),
-            F.lit(-1).alias("sign"))
-        tags = plus.unionByName(minus)
-        if COUNTS in outputs:
-            _write_batch(tags.groupBy("hashtag").agg(F.sum("sign").cast("bigint").alias("delta"))
-                         .where(F.col("delta") != 0), root, COUNTS, batch_id)
-        if WINDOWED in outputs:
-            _write_batch(tags.groupBy(utc_hour("timestamp_ms").alias("window_start"), "hashtag")
-                         .agg(F.sum("sign").cast("bigint").alias("delta")).where(F.col("delta") != 0),
-                         root, WINDOWED, batch_id)
-        if USERS in outputs:
-            tweets_plus = changes.select("user_id", "user_name", F.lit(None).cast("string").alias("hashtag"),
-                                         F.lit(1).alias("sign"))
-            tweets_minus = changes.where(F.col("old_timestamp_ms").isNotNull()).select(
-                F.col("old_user_id").alias("user_id"), F.col("old_user_name").alias("user_name"),
-                F.lit(None).cast("string").alias("hashtag"), F.lit(-1).alias("sign"))
-            per_user = (tags.select("user_id", "user_name", "hashtag", "sign")
-                        .unionByName(tweets_plus).unionByName(tweets_minus)
-                        .groupBy("user_id", "user_name", "hashtag").agg(F.sum("sign").cast("bigint").alias("delta"))
-                        .where(F.col("delta") != 0))
-            _write_batch(per_user, root, USERS, batch_id)
-    finally:
-        changes.unpersist()
+def _summed(*keys: str):
+    """Merge that adds the changes in ``n`` to the current rows; rows that reach zero go."""
+    def merge(current: DataFrame, changes: DataFrame) -> DataFrame:
+        return (current.unionByName(changes.select(*current.columns)).groupBy(*keys)
+                .agg(F.sum("n").alias("n")).where(F.col("n") != 0))
 
+    return merge
 
-def _write_rejected(lines: DataFrame, batch_id: int, root: str) -> None:
-    rejected = ingest.rejected_tweet_lines(lines)
-    _write_batch(rejected, root, REJECTED, batch_id)
 
+def _merge_users(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Users with the changed uses of their tags; a null tag carries the number of a user's tweets."""
+    user = ["user_id", "user_name"]
+    uses = current.select(*user, F.explode("uses").alias("use")).select(*user, "use.*")
+    totals = _summed(*user, "hashtag")(uses, changes)
+    folded = F.array_sort(F.transform(F.filter("uses", lambda u: u["hashtag"].isNotNull()),
+                                      lambda u: F.struct(fold(u["hashtag"]).alias("key"), u["hashtag"].alias("tag"))))
+    # Sorted by fold, then bytes: the first spelling of every fold stays.
+    kept = F.filter("folded", lambda p, i: (i == 0) | (F.get("folded", i - 1)["key"] != p["key"]))
+    return (totals.groupBy(*user).agg(F.collect_list(F.struct("hashtag", "n")).alias("uses"))
+            .withColumn("folded", folded).select(*user, F.transform(kept, lambda p: p["tag"]).alias("hashtags"), "uses"))
 
-def version_changes(lines: DataFrame, max_lag_ms: int | None = None) -> DataFrame:
-    """Streaming version changes: per batch, ids whose latest version changed, with the old one.
 
-    With ``max_lag_ms``, valid lines that landed more than that after their timestamp are
-    ignored.
-    """
-    valid = ingest.valid_tweet_rows(lines, keep=["arrived_at"])
-    if max_lag_ms is not None:
-        lag = F.floor(F.unix_micros("arrived_at") / 1000) - F.col("timestamp_ms")
-        valid = valid.where(lag <= max_lag_ms)
-    return (valid.select(*schemas.TWEET_COLUMNS).groupBy("id")
-            .applyInPandasWithState(_latest_tracker(list(_ORDER)), _CHANGES, _VERSION, "append",
-                                    GroupStateTimeout.NoTimeout))
+def _apply_batch(lines: DataFrame, batch: int, root: str, max_lag_ms: int | None, outputs: frozenset[str], buckets: int) -> None:
+    """Apply one batch of raw lines to the tables under ``root``."""
+    spark = lines.sparkSession
+    parsed = ingest.classify_lines(lines, _LINE_COLUMNS).persist()
+    try:
+        if REJECTED in outputs:
+            # A repeated batch replaces what its own first attempt wrote.
+            (parsed.where("reason is not null").select(*schemas.REJECTED_LINES.names)
+             .write.mode("overwrite").parquet(f"{root.rstrip('/')}/{REJECTED}/batch={batch}"))
+        if not outputs - {REJECTED}:
+            return
+        valid = parsed.where("reason is null")
+        if max_lag_ms is not None:
+            valid = valid.where(F.floor(F.unix_micros("arrived_at") / 1000) - F.col("timestamp_ms") <= max_lag_ms)
+        table(root, TWEETS, buckets).upsert(latest_versions(valid), merge_marking_changes, batch)
+    finally:
+        parsed.unpersist()
+    changed = table(root, TWEETS, buckets).written_by(spark, batch).where("change is not null")
+    new = changed.select("timestamp_ms", "user_id", "user_name", "hashtags", F.lit(1).cast("bigint").alias("n"))
+    versions = new.unionByName(changed.where("old is not null").select("old.*", F.lit(-1).cast("bigint").alias("n")), allowMissingColumns=True)
+    uses = versions.select("timestamp_ms", "user_id", "user_name", F.explode("hashtags").alias("hashtag"), "n")
+    if COUNTS in outputs:
+        table(root, COUNTS, buckets).upsert(uses.groupBy("hashtag").agg(F.sum("n").alias("n")), _summed("hashtag"), batch)
+    if WINDOWED in outputs:
+        hourly = uses.groupBy(utc_hour("timestamp_ms").alias("window_start"), "hashtag").agg(F.sum("n").alias("n"))
+        table(root, WINDOWED, buckets).upsert(hourly, _summed("window_start", "hashtag"), batch)
+    if USERS in outputs:
+        tweets = versions.select("user_id", "user_name", F.lit(None).cast("string").alias("hashtag"), "n")
+        table(root, USERS, buckets).upsert(tweets.unionByName(uses.drop("timestamp_ms")), _merge_users, batch)
 
 
 def run_capture_stream(spark: SparkSession, source: str, root: str, max_lag_ms: int | None = None,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
-                       outputs: frozenset[str] | None = None) -> list:
-    """Start (or resume) processing the capture folder ``source`` into the logs under ``root``.
+                       outputs: frozenset[str] | None = None, buckets: int = BUCKETS):
+    """Start (or resume) processing the capture folder ``source`` into the tables under ``root``.
 
-    Progress and version state are checkpointed under ``root``; running again with the same
-    ``root`` resumes where the last run stopped.  With ``available_now`` the streams process
-    every file present and stop; the returned queries have then finished.
+    Progress is checkpointed under ``root``; running again with the same ``root`` resumes where the last
+    run stopped.  With ``max_lag_ms``, valid lines that landed more than that after their timestamp are
+    ignored.  With ``available_now`` the stream processes every file present and stops before this
+    returns the query.
     """
     chosen = ALL_OUTPUTS if outputs is None else outputs
-    started = []
-    if REJECTED in chosen:
-        lines = read_capture_stream(spark, source, max_files_per_trigger)
-        writer = (lines.writeStream.foreachBatch(lambda df, batch_id: _write_rejected(df, batch_id, root))
-                  .option("checkpointLocation", _log(root, "_checkpoint_rejected")))
-        started.append(_start(writer, available_now))
-    if chosen & {TWEETS, COUNTS, WINDOWED, USERS}:
-        lines = read_capture_stream(spark, source, max_files_per_trigger)
-        changes = version_changes(lines, max_lag_ms)
-        writer = (changes.writeStream.outputMode("append")
-                  .foreachBatch(lambda df, batch_id: _apply_changes(df, batch_id, root, chosen))
-                  .option("checkpointLocation", _log(root, "_checkpoint_versions")))
-        started.append(_start(writer, available_now))
-    if available_now:
-        for query in started:
-            query.awaitTermination()
-    return started
-
-
-def _start(writer, available_now: bool):
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    lines = read_capture_stream(spark, source, max_files_per_trigger)
+    writer = (lines.writeStream.foreachBatch(lambda df, batch: _apply_batch(df, batch, root, max_lag_ms, chosen, buckets))
+              .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint"))
+    if not available_now:
+        return writer.trigger(processingTime="1 minute").start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query

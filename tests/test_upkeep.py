@@ -4,9 +4,9 @@ import datetime
 
 from tagloom import schemas
 from tagloom.operators import ingest
-from tagloom.plans import upkeep
-from tagloom.sources.tables import read_named, read_table
-from tagloom.sources.versioned import read_latest
+from tagloom.plans import jobs, upkeep
+from tagloom.sources.tables import read_named, read_table, write_table
+from tagloom.sources.versioned import read_latest, write_next
 
 
 def tweet(tweet_id, time, text, tag="x"):
@@ -28,10 +28,12 @@ def test_each_day_logs_what_it_changed(spark, scratch):
     rows = upkeep.load_by_day(spark, lines, f"{scratch}/table", f"{scratch}/log").orderBy("load_date").collect()
     assert [(r.load_date.day, *r[1:]) for r in rows] == [
         (1, 4, 1, 2, 0, 2), (2, 2, 0, 0, 0, 2), (4, 3, 0, 1, 1, 3), (5, 1, 1, 0, 0, 3)]
-    before = sorted(map(tuple, read_latest(spark, f"{scratch}/table", schemas.TWEETS).collect()))
+    current = lambda: sorted(map(tuple, upkeep.tweet_table(f"{scratch}/table").read(spark).select(*schemas.TWEET_COLUMNS).collect()))
+    before = current()
     assert before == sorted(map(tuple, ingest.clean_tweets(lines).collect()))
     upkeep.load_day(spark, lines.where("line_offset < 4"), datetime.date(2026, 3, 1), f"{scratch}/table", f"{scratch}/log")
-    assert sorted(map(tuple, read_latest(spark, f"{scratch}/table", schemas.TWEETS).collect())) == before
+    assert current() == before
+    assert sorted(map(tuple, upkeep.load_log(spark, f"{scratch}/log").collect())) == list(map(tuple, rows))
 
 
 def test_deleted_tweets_never_come_back(spark, scratch):
@@ -50,3 +52,14 @@ def test_purge_without_notices_is_the_cleaned_table(spark, data_root, scratch):
     lines = read_named(spark, f"{data_root}/sf0.001", "tweet_lines").where("line not like '%delete%'")
     purged = upkeep.purge_deleted(spark, lines, f"{scratch}/purged")
     assert sorted(map(tuple, purged.collect())) == sorted(map(tuple, ingest.clean_tweets(lines).collect()))
+
+
+def test_merges_after_a_purge_restore_nothing(spark, scratch):
+    lines = landed(spark, (1, tweet(1, 5, "a")), (1, tweet(2, 5, "a")), (2, '{"delete":{"status":{"id":2}}}'))
+    write_next(upkeep.purge_deleted(spark, lines, f"{scratch}/purged"), f"{scratch}/tweets")
+    later = landed(spark, (3, tweet(2, 9, "again")), (3, tweet(3, 9, "new")))
+    write_table(ingest.clean_tweets(later), f"{scratch}/batch")
+    jobs.merge_tweet_updates(spark, f"{scratch}/tweets", f"{scratch}/batch", f"{scratch}/purged/deleted_ids")
+    assert {r.id for r in read_latest(spark, f"{scratch}/tweets", schemas.TWEETS).collect()} == {1, 3}
+    upkeep.load_by_day(spark, lines.unionByName(later), f"{scratch}/table", f"{scratch}/log", read_table(spark, f"{scratch}/purged/deleted_ids"))
+    assert {r.id for r in upkeep.tweet_table(f"{scratch}/table").read(spark).collect()} == {1, 3}
