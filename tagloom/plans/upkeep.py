@@ -33,21 +33,21 @@ def load_day(spark: SparkSession, lines: DataFrame, load_date: datetime.date, ta
     """Merge one day's raw lines into the tweet table at ``table`` and log what changed under ``log``.
 
     Only the buckets of the day's tweets are rewritten.  Tweets whose id is in ``deleted`` stay out.
-    Loading a day again leaves the tweets and its row of the log as they are.
+    Loading a day again leaves the tweets as they are.
     """
-    tweets, runs = tweet_table(table, buckets), load_runs(log)
+    tweets = tweet_table(table, buckets)
     version = tweets.version(spark) + 1
-    parsed = checkpointed(ingest.classify_lines(lines, []))
+    parsed = ingest.classify_lines(lines, []).persist()
     valid = parsed.where("reason is null").select(*schemas.TWEET_COLUMNS)
     if deleted is not None:
         valid = valid.join(deleted.select("id"), "id", "left_anti")
     tweets.upsert(versions.latest_versions(valid), versions.merge_marking_changes, version)
     read = parsed.agg(F.count(F.lit(1)), F.count("reason")).first()
+    parsed.unpersist()
     changed = tweets.written_by(spark, version).agg(
         F.count_if(F.col("change") == "inserted"), F.count_if(F.col("change") == "replaced")).first()
-    if any(changed) or runs.read(spark).where(F.col("load_date") == load_date).isEmpty():
-        row = spark.createDataFrame([(load_date, *read, *changed, tweets.read(spark).count())], LOAD_LOG)
-        runs.upsert(row, lambda current, new: current.where(F.col("load_date") != load_date).unionByName(new), runs.version(spark) + 1)
+    row = (load_date, *read, *changed, tweets.read(spark).count())
+    write_table(spark.createDataFrame([row], LOAD_LOG).coalesce(1), f"{log}/run={version}")
 
 
 def load_by_day(spark: SparkSession, lines: DataFrame, table: str, log: str, deleted: DataFrame | None = None) -> DataFrame:
@@ -65,14 +65,13 @@ def load_by_day(spark: SparkSession, lines: DataFrame, table: str, log: str, del
     return load_log(spark, log)
 
 
-def load_runs(log: str) -> BucketedTable:
-    """The log of loads at ``log``, one row per date."""
-    return BucketedTable(log, LOAD_LOG, ("load_date",), 1)
-
-
 def load_log(spark: SparkSession, log: str) -> DataFrame:
-    """What loading each date read and changed."""
-    return load_runs(log).read(spark)
+    """What loading each date read and changed: its latest run that changed something, or else its first."""
+    runs = spark.read.schema(T.StructType([*LOAD_LOG.fields, T.StructField("run", T.LongType())])).parquet(log)
+    changed = F.col("inserted") + F.col("replaced") > 0
+    row = F.struct(*[name for name in LOAD_LOG.names if name != "load_date"])
+    return (runs.groupBy("load_date").agg(F.max_by(row, F.struct(changed, F.when(changed, F.col("run")).otherwise(-F.col("run")))).alias("row"))
+            .select("load_date", "row.*"))
 
 
 def purge_deleted(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:

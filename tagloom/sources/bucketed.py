@@ -9,7 +9,7 @@ it.  Folders that no manifest names any more stay until they are removed from ou
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MANIFEST = "bucket int, folder string, version bigint, buckets int"
-
 
 @dataclass(frozen=True)
 class BucketedTable:
@@ -33,21 +31,40 @@ class BucketedTable:
     keys: tuple[str, ...]
     buckets: int = 16
 
-    def _found(self, spark: SparkSession, pattern: str) -> list[str]:
+    def _path(self, spark: SparkSession, name: str):
+        """A path inside the table, and the file system it lies in."""
         sc = spark.sparkContext
-        path = sc._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
-        return [str(f.getPath()) for f in path.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(path) or []]
+        path = sc._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path, path.getFileSystem(sc._jsc.hadoopConfiguration())
+
+    def _found(self, spark: SparkSession, pattern: str) -> list[str]:
+        path, files = self._path(spark, pattern)
+        return [f.getPath().getName() for f in files.globStatus(path) or []]
 
     def _manifest(self, spark: SparkSession, before: int | None = None) -> tuple[int, dict[int, tuple[str, int]]]:
         """The newest complete version (-1 for none), and the folder of every bucket with rows and the version that wrote it."""
-        complete = {int(re.search(r"/version=(\d+)", p)[1]): p for p in self._found(spark, "manifest/version=*/_SUCCESS")}
+        complete = [int(name.removesuffix(".json")) for name in self._found(spark, "manifest/*.json")]
         version = max((v for v in complete if before is None or v < before), default=-1)
         if version < 0:
             return version, {}
-        rows = spark.read.schema(MANIFEST).parquet(complete[version].removesuffix("/_SUCCESS")).collect()
-        if any(r.buckets != self.buckets for r in rows):
-            raise ValueError(f"{self.path} has {rows[0].buckets} buckets, not {self.buckets}")
-        return version, {r.bucket: (r.folder, r.version) for r in rows}
+        path, files = self._path(spark, f"manifest/{version}.json")
+        stream = files.open(path)
+        try:
+            held = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        if held["buckets"] != self.buckets:
+            raise ValueError(f"{self.path} has {held['buckets']} buckets, not {self.buckets}")
+        return version, {bucket: (folder, written) for bucket, folder, written in held["folders"]}
+
+    def _write_manifest(self, spark: SparkSession, version: int, folders: dict[int, tuple[str, int]]) -> None:
+        """Written under another name first, so a manifest is there whole or not at all."""
+        unfinished, files = self._path(spark, f"manifest/{uuid.uuid4().hex}")
+        out = files.create(unfinished, False)
+        out.write(json.dumps({"buckets": self.buckets, "folders": [(b, *at) for b, at in folders.items()]}).encode())
+        out.close()
+        if not files.rename(unfinished, self._path(spark, f"manifest/{version}.json")[0]):
+            raise RuntimeError(f"version {version} of {self.path} was written by someone else meanwhile")
 
     def _rows(self, spark: SparkSession, folders: dict[int, str]) -> DataFrame:
         if not folders:
@@ -73,7 +90,7 @@ class BucketedTable:
         Nothing happens if ``version`` is complete already.
         """
         spark = changes.sparkSession
-        if any(f"/version={version}-" in p for p in self._found(spark, "manifest/version=*/_SUCCESS")):
+        if self._found(spark, f"manifest/{version}.json"):
             return
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
         touched = {r.bucket for r in changes.select(bucket.alias("bucket")).distinct().collect()}
@@ -84,7 +101,5 @@ class BucketedTable:
             # Rebalanced by bucket: one file for a small bucket, several for a large one.
             (merged.select(*self.schema.names).withColumn("bucket", bucket).hint("rebalance", "bucket")
              .write.partitionBy("bucket").parquet(f"{self.path}/{folder}"))
-        new = {int(re.search(r"/bucket=(\d+)", p)[1]): (folder, version) for p in self._found(spark, f"{folder}/bucket=*")}
-        held = {b: at for b, at in current.items() if b not in touched} | new
-        (spark.createDataFrame([(b, *at, self.buckets) for b, at in held.items()], MANIFEST).coalesce(1)
-         .write.parquet(f"{self.path}/manifest/version={version}-{uuid.uuid4().hex}"))
+        new = {int(name.removeprefix("bucket=")): (folder, version) for name in self._found(spark, f"{folder}/bucket=*")}
+        self._write_manifest(spark, version, {b: at for b, at in current.items() if b not in touched} | new)

@@ -1,7 +1,5 @@
 """Upserts rewrite only the buckets they touch, and a repeated or broken-off one does no harm."""
 
-import os
-
 import pytest
 from pyspark.sql import types as T
 
@@ -28,7 +26,8 @@ def test_upserts(spark, scratch):
     table.upsert(rows((5, 2), (100, 7)), summed, 1)
     assert held() == expected
     # An upsert that broke off before its manifest was complete doesn't count.
-    os.makedirs(f"{scratch}/t/manifest/version=2-broken")
+    with open(f"{scratch}/t/manifest/unfinished", "w") as file:
+        file.write("{")
     assert held() == expected
     table.upsert(rows(*[(k, -n) for k, n in expected]), summed, 2)
     assert held() == set() and table.version(spark) == 2
