@@ -107,11 +107,13 @@ def retweeted_accounts(lines: DataFrame) -> DataFrame:
 def tweets_and_notices(lines: DataFrame) -> DataFrame:
     """Typed fields of every valid tweet line (``valid``) and the tweet id of every delete notice (``deleted_id``).
 
-    A notice is a JSON object with a usable id at ``delete.status.id``; other lines are left out.
+    A notice is a JSON object with a usable id at ``delete.status.id``; ``deleted_ms`` is its usable
+    ``delete.timestamp_ms``.  Other lines are left out.
     """
     deleted = J.integer_field(F.col("obj"), "$.delete.status.id", "bigint").alias("deleted_id")
-    return (_classified(lines, [], deleted)
-            .select(*TWEET_COLUMNS, F.col("reason").isNull().alias("valid"), "deleted_id")
+    time = J.integer_field(F.col("obj"), "$.delete.timestamp_ms", "bigint")
+    return (_classified(lines, [], deleted, F.when(time >= 0, time).alias("deleted_ms"))
+            .select(*TWEET_COLUMNS, F.col("reason").isNull().alias("valid"), "deleted_id", "deleted_ms")
             .where(F.col("valid") | F.col("deleted_id").isNotNull()))
 
 

@@ -271,3 +271,18 @@ def pair_user_counts(user_sets: DataFrame, threshold: int = DEFAULT_THRESHOLD) -
     """Distinct users sharing each pair of popular tags."""
     return (hashtag_pairs(popular_hashtags_by_user(user_sets, threshold))
             .groupBy("tag1", "tag2").agg(F.count(F.lit(1)).alias("n")))
+
+
+def rising_triplets(before: DataFrame, after: DataFrame, k: int = 10, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """The K triplets of popular tags that gained the most users between two states of the user sets.
+
+    A tag is popular when more than ``threshold`` users list it ``after``.  Returns ``rank``, the triplet,
+    ``users_before``, ``users`` and ``gained`` (1 at least).
+    """
+    edges = popular_edges(hashtag_user_edges(after), threshold)
+    popular = checkpointed(edges.select("hashtag").distinct())
+    earlier = hashtag_user_edges(before).join(popular, "hashtag", "left_semi")
+    counts = [popular_triplet_counts(regroup_by_user(e)).withColumnRenamed("n", name) for e, name in ((edges, "users"), (earlier, "users_before"))]
+    gains = (counts[0].join(counts[1], TRIPLET, "left").fillna(0, ["users_before"])
+             .withColumn("gained", F.col("users") - F.col("users_before")).where("gained > 0"))
+    return ranked(gains, k, [F.desc("gained"), F.desc("users"), *[F.asc(t) for t in TRIPLET]], [*TRIPLET, "users_before", "users", "gained"])

@@ -8,6 +8,8 @@ a job also write their tables and text files into a fresh work folder and return
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,16 @@ from tagloom.functions import user_label
 from tagloom.operators import (
     accounts,
     analysis,
+    audiences,
     capture,
     cooccurrence,
     graph,
     hashtags,
     ingest,
     learning,
+    level_shifts,
     mining,
+    revisions,
     sequences,
     sketches,
     tag_graph,
@@ -31,6 +36,7 @@ from tagloom.operators import (
     versions,
 )
 from tagloom.plans import jobs, upkeep
+from tagloom.session import checkpointed
 from tagloom.sources import keyvalue
 from tagloom.sources.compaction import DEFAULT_TARGET_BYTES, compact
 from tagloom.sources.tables import measured_bytes, read_named, read_table, table_path, work_folder, write_table
@@ -504,6 +510,38 @@ def hashtag_sequences(spark: SparkSession, folder: str, min_support: int = 101)
     return sequences.tag_sequences(_records(spark, folder), min_support)
 
 
+# Tags over time -----------------------------------------------------------------------------
+
+def hashtag_audience_overlap(spark: SparkSession, folder: str, chosen: str | None = None, first_day: datetime.date | None = None,
+                             last_day: datetime.date | None = None) -> DataFrame:
+    """Accounts per tag, and those it shares with a chosen tag, from daily summaries saved first."""
+    summaries = work_folder(spark, "daily-audiences")
+    audiences.save_daily_audiences(_latest(spark, folder), summaries)
+    return audiences.audience_overlap(spark, summaries, chosen, first_day, last_day)
+
+
+def hashtag_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of steady daily use of each tag: lasting changes of level, not short bursts."""
+    return level_shifts.level_shifts(hashtags.daily_counts(_latest(spark, folder)))
+
+
+def restated_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's tag counts as first reported and as known after late and updated tweets."""
+    return revisions.restated_daily_counts(_lines(spark, folder))
+
+
+def hashtag_deletions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which tags' tweets get deleted, and how far those had spread by then."""
+    return revisions.hashtag_deletions(_lines(spark, folder))
+
+
+def rising_triplets(spark: SparkSession, folder: str, k: int = 10, threshold: int = 100) -> DataFrame:
+    """Popular triplets that gain the most users when the latest tweets are merged into the saved user sets."""
+    saved = _user_sets(spark, folder)
+    merged = checkpointed(users.merge_user_sets(saved, _latest(spark, folder)))
+    return triplets.rising_triplets(saved, merged, k, threshold)
+
+
 # Sketches and samples -----------------------------------------------------------------------
 
 def approx_hashtag_user_reach(spark: SparkSession, folder: str) -> DataFrame:
