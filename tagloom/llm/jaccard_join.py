@@ -5,7 +5,9 @@ groups, also through others.  No link is lost and no group of copies is expanded
 
 1. Equal sets are one node from the start, however many documents share them.
 2. Shingles are dealt to groups by hash, more groups than the two sets of a link can differ in
-   shingles.  So at least one group is the same in both, and nodes meet when they share one.
+   shingles, so several groups are the same in both.  Each set leaves out as many of its groups, the
+   most frequent ones, as it can without losing the rarest group of a link.  Documents that only share
+   a passage hardly ever have an equal group left; those that do meet.
 3. Nodes that meet, also through others, are compared in one place.  There the number of shingles
    in each of a few groups is a point, points lie in pages under their largest coordinates, and the
    sum of the smaller coordinates bounds the overlap of two sets from above.  Only pairs that pass
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.llm.hashing import mixed, shingle_sets
@@ -36,23 +38,22 @@ def _size_class(n: int) -> int:
     return int(np.ceil(np.log(n) / np.log(SIZE_STEP)))
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of a set's shingle groups; two sets that link have one in common or are equal.
+def signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """Hashes of a set's shingle groups for each class of set sizes it belongs to, and how many may be left out.
 
-    Groups depend on a class of set sizes; a set near the top of its class also gets the groups
-    of the next.  Equal empty groups say nothing, so groups outnumber possible differences by
-    ``spare``, and empty ones only count in sets with more empty groups than that.
+    Two sets that link share a class.  In it they have one more group in common than ``spare``, counting
+    groups that are empty in both.  A set with at most ``spare`` empty groups leaves those out, and may
+    leave out as many more of its most frequent ones as make up ``spare``: the rarest common group has at
+    least that many common ones before it.  Other sets keep all groups.
     """
     n = len(shingles)
-    if not n:
-        return np.zeros(0, np.int64)
     out = []
-    for size_class in {_size_class(n), _size_class(max(n, n * 100 // percent))}:
+    for size_class in sorted({_size_class(n), _size_class(max(n, n * 100 // percent))}) if n else []:
         largest = int(SIZE_STEP ** size_class) + 1
         differences = 2 * largest * (100 - percent) // (100 + percent)
         if not differences:
             continue
-        spare = 2 + differences // 12
+        spare = 2 + differences // 4
         groups = differences + 1 + spare
         group = (shingles >> np.uint64(20)) % np.uint64(groups)
         order = np.argsort(group, kind="stable")
@@ -60,9 +61,11 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         content = np.zeros(groups, np.uint64)
         content[ordered[starts].astype(np.int64)] = np.add.reduceat(mixed(shingles[order]), starts)
-        wanted = np.arange(groups) if groups - len(starts) > spare else ordered[starts].astype(np.int64)
-        out.append(mixed(mixed(content[wanted] + np.uint64(size_class)) + wanted.astype(np.uint64)))
-    return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
+        empty = groups - len(starts)
+        wanted = np.arange(groups) if empty > spare else ordered[starts].astype(np.int64)
+        hashes = mixed(mixed(content[wanted] + np.uint64(size_class)) + wanted.astype(np.uint64))
+        out.append((max(0, spare - empty) if empty <= spare else 0, hashes.view(np.int64)))
+    return out
 
 
 def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -112,24 +115,38 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
+    def keys(shingles: np.ndarray) -> bytes:
+        return np.array([shingles.sum(), mixed(shingles).sum()], np.uint64).tobytes()
+
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), np.array([s.sum(), mixed(s).sum()], np.uint64).tobytes(), signatures(s, percent))
-                    for s in shingle_sets(batch.column("text"), words)]
+            sets = [(len(s), keys(s)) for s in shingle_sets(batch.column("text"), words)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array([s[0] for s in sets], pa.int64()), pa.array([s[1] for s in sets], pa.binary())],
+                ["doc_id", "n_shingles", "key"])
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen, rows = set(), []
+            for doc_id, shingles in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), words)):
+                if (key := keys(shingles)) not in seen:  # one of equal sets is enough
+                    seen.add(key)
+                    rows += [(doc_id, spare, hashes) for spare, hashes in signatures(shingles, percent)]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([s[0] for s in sets], pa.int64()),
-                pa.array([s[1] for s in sets], pa.binary()),
-                pa.array([s[2] for s in sets], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "key", "signatures"])
+                pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int32()),
+                pa.array([r[2] for r in rows], pa.list_(pa.int64()))], ["doc_id", "spare", "signatures"])
 
-    summary = saved(texts.mapInArrow(summarise, "doc_id bigint, n_shingles bigint, key binary, signatures array<bigint>"),
-                    "shingle-summaries")
+    summary = saved(texts.mapInArrow(summarise, "doc_id bigint, n_shingles bigint, key binary"), "shingle-summaries")
     wordy = summary.where("n_shingles > 0 and doc_id is not null")
     nodes = saved(wordy.groupBy("key").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n")), "shingle-sets")
-    signed = (wordy.select("key", F.col("doc_id").alias("node"), "signatures").join(nodes.select("key", "node"), ["key", "node"])
-              .select("node", F.explode("signatures").alias("signature")))
-    shared = saved(signed.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-                   .where("hub < last").select("signature", "hub"), "shared-signatures")
-    met = saved(signed.join(shared, "signature").select("node", "hub").distinct(), "meetings")
+    signed = (texts.where("doc_id is not null").mapInArrow(sign, "doc_id bigint, spare int, signatures array<bigint>")
+              .select("doc_id", "spare", F.explode("signatures").alias("signature")))
+    # A window rather than a count and a join, so that signatures are shuffled once; long windows spill.
+    repeated = saved(signed.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("signature"))).where("sets > 1"), "signatures")
+    frequent_first = Window.partitionBy("doc_id", "spare").orderBy(F.desc("sets"), "signature")
+    kept = repeated.withColumn("place", F.row_number().over(frequent_first)).where("place > spare").select("doc_id", "signature")
+    met = saved(kept.join(wordy.select("doc_id", "key"), "doc_id").join(nodes.select("key", "node"), "key")
+                .select("node", F.col("signature").alias("hub")).distinct(), "meetings")
     places = components(met.select("node"), met)
 
     # Sets that link share one of these classes of sizes, so each class of a place is compared by itself.
