@@ -150,10 +150,12 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, max_c
 def copies_of(docs: DataFrame, weights: list[float], **options) -> DataFrame:
     """The rows of ``docs``, each as often as ``mix_sources`` takes it.
 
-    Rows that share an id are taken equally often.
+    Rows that share id, source and number of words are taken equally often; so are rows without an id.
     """
-    copies = mix_sources(docs, weights, **options).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return (docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
-            .where("c.copies > 0")
-            .select("d.*", F.explode(F.array_repeat(F.lit(0), F.col("c.copies").cast("int"))).alias("_copy"))
-            .select(*[F.col(f"`{name}`") for name in docs.columns]))
+    keys = ["doc_id", "source", "size"]
+    copies = mix_sources(docs, weights, **options).groupBy(*keys).agg(F.max("copies").alias("copies"))
+    # Whole rows are packed, so that no column of theirs can clash with the ones added here.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    same = [F.col(f"d.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys]
+    return (rows.alias("d").join(copies.alias("c"), same).where("c.copies > 0")
+            .select(F.explode(F.array_repeat("d.row", F.col("c.copies").cast("int"))).alias("row")).select("row.*"))

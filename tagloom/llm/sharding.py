@@ -64,5 +64,12 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
 
 
 def add_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with ``shard`` and ``slot`` (replacing columns of those names)."""
-    return with_slots(docs.drop("slot").withColumn("shard", jump_shard(F.col(id_col), shards)), [id_col])
+    """``docs`` with ``shard`` and ``slot`` (replacing columns of those names).
+
+    A row without an id goes where its content says.
+    """
+    # Whole rows are packed, so that no column of theirs can clash with the ones added here.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]).alias("row"),
+                       F.col(id_col).alias("key")).withColumn("content", F.xxhash64("row"))
+    placed = rows.withColumn("shard", jump_shard(F.coalesce("key", "content"), shards))
+    return with_slots(placed, ["key", "content"]).select("row.*", "shard", "slot")
