@@ -3,6 +3,10 @@
 Every stage takes the documents that the one before it kept and returns those it keeps itself, as
 a table of the same columns; each result is written to the session's shared work folder and read
 again, so a stage never repeats the work of an earlier one.
+
+Rows without an id are documents of their own: filtering stages keep them.  A null text counts as an
+empty one; both are scored like any other, are nobody's near duplicate, hold no benchmark item, stay in
+the mix once and get a shard.  Further columns are kept, whatever their names.
 """
 
 from __future__ import annotations
@@ -37,8 +41,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     groups = group_documents(docs)
     kept = _without(docs, groups.where("component_id <> doc_id"))
-    row = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return kept.withColumn("_row", row).dropDuplicates(["doc_id", "_row"]).select(*docs.columns)
+    # Whole rows are packed, so that no column of theirs can clash with the one added here.
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).alias("own")
+    return kept.select(F.struct("*").alias("row"), "doc_id", own).dropDuplicates(["doc_id", "own"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
