@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.llm.hashing import mixed, shingle_sets
-from tagloom.llm.text import saved
+from tagloom.llm.text import broadcast_if_small, saved
 from tagloom.operators.graph import components
 
 COORDINATES, FINE = 32, 1024
@@ -64,7 +64,7 @@ def signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray
         empty = groups - len(starts)
         wanted = np.arange(groups) if empty > spare else ordered[starts].astype(np.int64)
         hashes = mixed(mixed(content[wanted] + np.uint64(size_class)) + wanted.astype(np.uint64))
-        out.append((max(0, spare - empty) if empty <= spare else 0, hashes.view(np.int64)))
+        out.append((max(0, spare - empty), (hashes >> np.uint64(16)).view(np.int64)))
     return out
 
 
@@ -144,9 +144,11 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     # A window rather than a count and a join, so that signatures are shuffled once; long windows spill.
     repeated = saved(signed.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("signature"))).where("sets > 1"), "signatures")
     frequent_first = Window.partitionBy("doc_id", "spare").orderBy(F.desc("sets"), "signature")
-    kept = repeated.withColumn("place", F.row_number().over(frequent_first)).where("place > spare").select("doc_id", "signature")
-    met = saved(kept.join(wordy.select("doc_id", "key"), "doc_id").join(nodes.select("key", "node"), "key")
-                .select("node", F.col("signature").alias("hub")).distinct(), "meetings")
+    kept = (repeated.repartition("doc_id").withColumn("place", F.row_number().over(frequent_first)).where("place > spare")
+            .join(wordy.join(nodes.select("key", "node"), "key").select("doc_id", "node"), "doc_id"))
+    same = Window.partitionBy("signature")
+    met = saved(kept.select("node", F.min("node").over(same).alias("hub"), F.max("node").over(same).alias("last"))
+                .where("hub < last").select("node", "hub").distinct(), "meetings")
     places = components(met.select("node"), met)
 
     # Sets that link share one of these classes of sizes, so each class of a place is compared by itself.
@@ -175,7 +177,7 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         return pa.table({"node": pa.array([ids[b] for _, b in links], pa.int64()),
                          "hub": pa.array([ids[a] for a, _ in links], pa.int64())})
 
-    compared = (texts.join(placed, "doc_id")
+    compared = (texts.join(broadcast_if_small(placed), "doc_id")
                 .mapInArrow(as_sets, "node bigint, component bigint, tasks array<struct<class:bigint,low:bigint,high:bigint>>, shingles binary")
                 .select("node", "component", F.explode("tasks").alias("task"), "shingles")
                 .select("node", "component", "task.*", "shingles")

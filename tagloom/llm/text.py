@@ -22,6 +22,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return read_table(df.sparkSession, path, df.schema)
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """A saved table of narrow rows, sent to every task when it has at most ``max_rows``.
+
+    A join with it then leaves the other side, such as all texts, where it is.  Beyond that number both
+    sides are shuffled.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def words(text: Column) -> Column:
     """The words of a text, in order."""
     return F.array_remove(F.split(F.coalesce(text.cast("string"), F.lit("")), SPACE_RUN), "")
