@@ -19,13 +19,14 @@ from tagloom.llm.jaccard_join import group_documents
 from tagloom.llm.mixing import copies_of
 from tagloom.llm.quality_classifier import score_documents
 from tagloom.llm.sharding import add_shards
-from tagloom.llm.text import saved
+from tagloom.llm.text import broadcast_if_small, saved
 from tagloom.sources.tables import read_named
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose id is in ``ids``; rows without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    dropped = broadcast_if_small(saved(ids.select("doc_id").distinct(), "dropped-ids"))
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
