@@ -22,25 +22,21 @@ from tagloom.llm.text import SPACES, count_of, saved, words
 SYMBOLS = "#*$%&|<>"
 
 
-def _window_keys(tokens: Column, window: int, bits: Column) -> Column:
-    """A long per window of words: a hash above the lowest ``bits``, the window's place in them.
-
-    Sorting the keys makes equal windows neighbours; a plain array of longs sorts fastest.
-    """
+def _window_keys(tokens: Column, window: int) -> Column:
+    """Hash and place of every window of words; sorting makes equal windows neighbours."""
     last = F.size(tokens) - window
-    key = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.call_function(
-        "shiftleft", F.xxhash64(*[F.get(tokens, i + k) for k in range(window)]), bits).bitwiseOR(i.cast("long")))
-    return F.when(last >= 1, F.sort_array(key)).otherwise(F.array().cast("array<bigint>"))
+    key = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.struct(
+        F.xxhash64(*[F.get(tokens, i + k) for k in range(window)]).alias("hash"), i.alias("place")))
+    return F.when(last >= 1, F.sort_array(key)).otherwise(F.array().cast("array<struct<hash: bigint, place: int>>"))
 
 
-def _repeated_words(keys: Column, window: int, bits: Column) -> Column:
+def _repeated_words(keys: Column, window: int) -> Column:
     """Words inside windows that occur at least twice, from the sorted window keys."""
     neighbours = F.zip_with(keys, F.slice(keys, F.lit(2), F.greatest(F.size(keys), F.lit(1))), lambda a, b: F.when(
-        F.call_function("shiftright", a.bitwiseXOR(b), bits) == 0, F.array(a, b)))
-    repeated = F.flatten(F.filter(neighbours, lambda pair: pair.isNotNull()))
-    place = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+        a["hash"] == b["hash"], F.array(a["place"], b["place"])))
+    repeated = F.array_distinct(F.flatten(F.filter(neighbours, lambda pair: pair.isNotNull())))
     return F.size(F.array_distinct(F.flatten(F.transform(
-        repeated, lambda key: F.array(*[key.bitwiseAND(place) + k for k in range(window)]))))).cast("long")
+        repeated, lambda place: F.array(*[place + k for k in range(window)]))))).cast("long")
 
 
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -55,14 +51,14 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     split = docs.select(
         F.col(id_col).alias("doc_id"), words(text).alias("words"), lines.alias("lines"),
         count_of(text, SYMBOLS).alias("n_symbols"), count_of(text, "!").alias("n_exclamations"),
-        F.length(F.bin(F.octet_length(text))).cast("int").alias("bits"), count_of(text, "A-Z").alias("n_capitals"))
-    keyed = split.select("*", _window_keys(F.col("words"), 3, F.col("bits")).alias("keys"))
+        count_of(text, "A-Z").alias("n_capitals"))
+    keyed = split.select("*", _window_keys(F.col("words"), 3).alias("keys"))
     return keyed.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("keys"), 3, F.col("bits")).alias("n_repeat_words"),
+        _repeated_words(F.col("keys"), 3).alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"), "n_capitals", "n_exclamations")
 
 
@@ -100,7 +96,7 @@ def estimate_rules(votes: DataFrame, rules: list[str], tolerance: float = 1e-3,
 
     Starts from the belief that rules seldom vote against a good document and often enough
     against a bad one, then alternates posteriors and rates until no rate moves by more than
-    ``tolerance`` (or ``max_rounds``).  Every rate keeps a pseudo-count of one vote, so a table
+    ``tolerance``; a ``RuntimeError`` says if that takes more than ``max_rounds``.  Every rate keeps a pseudo-count of one vote, so a table
     without rows gives rates of a third.
     """
     patterns = saved(votes.groupBy(*rules).agg(F.count(F.lit(1)).alias("n")).coalesce(1), "vote-patterns")
@@ -119,8 +115,8 @@ def estimate_rules(votes: DataFrame, rules: list[str], tolerance: float = 1e-3,
         moved = max(abs(new[r][g][v] - rates[r][g][v]) for r in rules for g in (True, False) for v in (-1, 0, 1))
         share, rates = (sums["all_1"] + 1) / (sums["all_1"] + sums["all_0"] + 2), new
         if moved < tolerance:
-            break
-    return share, rates
+            return share, rates
+    raise RuntimeError(f"vote rates still moved by {moved:.2g} after {max_rounds} rounds")
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
