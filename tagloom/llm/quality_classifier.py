@@ -6,6 +6,10 @@ good examples bad is weighed by the share of good documents, and the loss on unl
 corrected for the good documents in it, but never below zero, which keeps the model from
 overfitting the examples.
 
+The share of good documents is itself estimated without bad examples.  A first model tells good examples
+from unlabelled text.  Above any score, the part of the unlabelled text found there can't be less than
+that share of the part of the good examples found there, so the smallest quotient bounds the share.
+
 The model reads counts of characters and words of the whole text.  It is fitted on the driver to
 at most ``max_examples`` good and as many unlabelled rows, chosen by a hash of their id.
 """
@@ -60,13 +64,33 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600
     return weights
 
 
+def good_share(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Estimated share of good rows among the unlabelled ones (best bin over the scores of a first model).
+
+    The model is fitted to one half of the rows and the quotient is sought on the other, with an
+    allowance for chance in both parts; then the halves change places.
+    """
+    shares = []
+    for half in (0, 1):
+        weights = fit(good[half::2], unlabelled[half::2], 0.5)
+        high, scores = np.sort(good[1 - half::2] @ weights), np.sort(unlabelled[1 - half::2] @ weights)
+        if not len(high) or not len(scores):
+            continue
+        above_good = 1 - np.arange(len(high)) / len(high)
+        above_any = 1 - np.searchsorted(scores, high) / len(scores)
+        chance = np.sqrt(np.log(40) / 2) * (len(high) ** -0.5 + len(scores) ** -0.5)
+        best = np.argmin((above_any + chance) / above_good)
+        shares.append(above_any[best] / above_good[best])
+    return float(np.clip(np.mean(shares or [0.5]), 0.01, 0.99))
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, max_examples: int = 20_000,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``score`` (chance that a document is good) and ``predicted`` for every document.
 
     ``labels`` has ``doc_id, quality``.  A fifth of the documents is ``held_out``: those whose
     CRC-32 of the id (as text) divides by five.  Neither their labels nor their texts are
-    learned from.  The share of good documents is taken from the other labels.  Null and empty
+    learned from.  Of the other labels only those of good documents (1) are used.  Null and empty
     texts get a score like any other text.  Without a good example every score is 0.5.  A row per
     input row; an empty table gives none.
     """
@@ -81,21 +105,25 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
     described = saved(source.mapInArrow(describe, f"doc_id {id_type}, features array<double>"), "text-features")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     known = described.where(~held_out)
-    trusted = labels.select("doc_id", "quality").where(~held_out & F.col("quality").isNotNull()).distinct()
+    trusted = labels.select("doc_id").where(~held_out & (F.col("quality") == 1))
 
     def examples(rows: DataFrame) -> np.ndarray:
+        # A bound on the hash leaves little more than max_examples rows to sort.
+        share = 1.1 * max_examples / max(rows.count(), 1)
+        if share < 1:
+            rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
         chosen = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).select("features").collect()
         return np.array([r.features for r in chosen], float).reshape(-1, len(FEATURES))
 
-    good = examples(known.join(trusted.where("quality = 1"), "doc_id", "left_semi"))
+    good = examples(known.join(trusted, "doc_id", "left_semi"))
     if not len(good):
         return described.select("doc_id", held_out.alias("held_out"), F.lit(0.5).alias("score"),
                                 F.lit(int(threshold <= 0.5)).alias("predicted"))
     unlabelled = examples(known)
-    prior = min(max(trusted.agg(F.avg("quality")).first()[0], 0.01), 0.99)
     centre, scale = unlabelled.mean(0), unlabelled.std(0) + 1e-3
     centre[-1], scale[-1] = 0.0, 1.0
-    weights = fit((good - centre) / scale, (unlabelled - centre) / scale, prior) / scale
+    good, unlabelled = (good - centre) / scale, (unlabelled - centre) / scale
+    weights = fit(good, unlabelled, good_share(good, unlabelled)) / scale
     offset = float(-(weights * centre).sum())
     total: Column = F.aggregate(F.zip_with("features", F.array(*[F.lit(float(w)) for w in weights]), lambda x, w: x * w),
                                 F.lit(offset), lambda a, x: a + x)
