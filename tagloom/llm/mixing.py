@@ -57,6 +57,7 @@ def balance(histogram: DataFrame, targets: DataFrame, max_copies: int,
 
     ``histogram`` counts documents ``n`` per ``source_no, size``.  A Newton step on the logarithm
     of the source's words that would leave the known bracket is replaced by halving the bracket.
+    A ``RuntimeError`` says if a source still misses its target after ``max_rounds``.
     """
     state = saved(targets.select("source_no", "target", F.lit(0.0).alias("tilt"),
                                  F.lit(-STEEPEST).alias("low"), F.lit(STEEPEST).alias("high")), "tilts")
@@ -80,9 +81,9 @@ def balance(histogram: DataFrame, targets: DataFrame, max_copies: int,
                     .otherwise((F.col("new_low") + F.col("new_high")) / 2).alias("tilt"),
                     F.col("new_low").alias("low"), F.col("new_high").alias("high"), "off"), "tilts")
         if not state.where("off").limit(1).count():
-            break
+            return state.select("source_no", "tilt")
         state = state.drop("off")
-    return state.select("source_no", "tilt")
+    raise RuntimeError(f"some source still missed its target after {max_rounds} rounds")
 
 
 def _corrections(rounded: DataFrame, targets: DataFrame, max_copies: int, rounds: int) -> DataFrame:
