@@ -20,13 +20,15 @@ from tagloom.llm.text import saved
 
 
 def count_tokens(spark: SparkSession, folder: str, separator: int, token_type: str = "uint16",
-                 block_bytes: int = 8 << 20) -> DataFrame:
+                 block_bytes: int = 8 << 20, blocks_per_task: int = 128) -> DataFrame:
     """Documents of all token files in ``folder``, as ``file, document, first_token, n_tokens, closed``.
 
     ``document`` numbers a file's documents from 0 and ``n_tokens`` leaves out the separator, so two
     separators in a row enclose an empty document.  Tokens after the last separator are a document
     that isn't ``closed``.  Bytes that don't fill a token at the end of a file are ignored, as are
     files whose names start with a dot or underscore.  A folder without files gives no rows.
+
+    A task reads its blocks one after the other, at most about ``blocks_per_task`` of them.
     """
     store, root = fs.FileSystem.from_uri(folder)
     width = np.dtype(token_type).itemsize
@@ -37,6 +39,8 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, token_type: s
     blocks = (files.where("tokens > 0")
               .select("file", "tokens", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("tokens") - 1) / step))).alias("block")))
     n_blocks = sum(-(-tokens // step) for _, tokens in listed)
+    usual = min(n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = max(usual, -(-n_blocks // blocks_per_task), 1)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source, top = fs.FileSystem.from_uri(folder)
@@ -50,7 +54,7 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, token_type: s
                     [pa.array([row["file"]] * len(ends), pa.string()), pa.array(np.full(len(ends), row["block"])),
                      pa.array(np.arange(len(ends))), pa.array(ends)], ["file", "block", "place", "end"])
 
-    found = saved(blocks.repartition(max(n_blocks, 1), "file", "block")
+    found = saved(blocks.repartition(n_tasks, "file", "block")
                   .mapInArrow(search, "file string, block bigint, place bigint, end bigint"), "separators")
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     stitched = (found.groupBy("file", "block").agg(F.max("end").alias("last"), F.count(F.lit(1)).alias("n"))
