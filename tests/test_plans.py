@@ -77,3 +77,13 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<line:string>" in plan or "struct<line:string>" in plan
     edges = Q.popular_hashtag_edges(spark, f"{data_root}/sf0.001")._jdf.queryExecution().toString()
     assert "struct<user_id:bigint,user_name:string,hashtags:array<string>>" in edges
+
+
+def after_expansion(df) -> str:
+    """The part of the plan that works on spelled-out combinations: what is above the last generator."""
+    return physical_plan(df).split("Generate ")[0]
+
+
+def test_triplet_groups_are_gathered_without_a_shuffle(spark, data_root):
+    user_tags = triplets.popular_hashtags_by_user(read_named(spark, f"{data_root}/sf0.001", "user_tag_sets"), 10)
+    assert "Exchange" not in after_expansion(triplets.popular_triplet_groups(user_tags))
