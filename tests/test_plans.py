@@ -87,3 +87,7 @@ def after_expansion(df) -> str:
 def test_triplet_groups_are_gathered_without_a_shuffle(spark, data_root):
     user_tags = triplets.popular_hashtags_by_user(read_named(spark, f"{data_root}/sf0.001", "user_tag_sets"), 10)
     assert "Exchange" not in after_expansion(triplets.popular_triplet_groups(user_tags))
+
+
+def test_triplet_counts_are_made_without_a_shuffle(spark, data_root):
+    assert "Exchange" not in after_expansion(Q.triplet_user_counts(spark, f"{data_root}/sf0.001", 10))
