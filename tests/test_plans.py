@@ -1,5 +1,7 @@
 """Physical plans: no Cartesian products or nested-loop joins, no Python evaluation, bounded top-K."""
 
+import re
+
 import pytest
 
 from tagloom.operators import analysis, hashtags, ingest, triplets, users
@@ -91,3 +93,8 @@ def test_triplet_groups_are_gathered_without_a_shuffle(spark, data_root):
 
 def test_triplet_counts_are_made_without_a_shuffle(spark, data_root):
     assert "Exchange" not in after_expansion(Q.triplet_user_counts(spark, f"{data_root}/sf0.001", 10))
+
+
+def test_sequences_are_counted_without_shuffling_every_step(spark, data_root):
+    plan = physical_plan(Q.hashtag_sequences(spark, f"{data_root}/sf0.001", 3))
+    assert not re.search(r"hashpartitioning\(\w+#\d+, \w+#\d+, \w+#\d+", plan)
