@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.triplets import USER, _tail
+from tagloom.operators.triplets import USER, _choose, _tail, combinations2, tasks_for
 from tagloom.session import checkpointed
 
 
@@ -21,39 +21,48 @@ def user_tag_sets(user_sets: DataFrame) -> DataFrame:
 def frequent_itemsets(user_sets: DataFrame, min_support: int = 101, max_size: int = 3) -> DataFrame:
     """Every tag set of at most ``max_size`` tags held by at least ``min_support`` users.
 
-    Level-wise (Apriori): level k extends only the frequent (k-1)-sets, with tags that come
-    after the set's last tag in each user's sorted frequent-tag list, so every k-set is
-    counted once per user holding it.  Any frequent k-set has a frequent (k-1)-prefix, so no
-    frequent set is missed.  Support counts are map-side combined aggregates.
+    Level-wise (Apriori): level k only extends frequent (k-1)-sets, by tags that are frequent with them.
+    Each user's tags are ordered from the rarest to the most used, and every k-set is counted once per
+    user holding it, in the one task to which its first tags are sent with all tags that may follow.
+    So what is shuffled are short lists, not the sets of every user, and a very common tag, which
+    comes last, makes no large task.
     """
     if max_size < 1:
         raise ValueError("max_size must be at least 1")
-    sets = user_tag_sets(user_sets)
-    # Counts are checkpointed before they are joined, so that a hot tag or set can be split.
+    sets = checkpointed(user_tag_sets(user_sets))
     singles = checkpointed(sets.select(F.explode("tags").alias("tag"))
                            .groupBy("tag").agg(F.count(F.lit(1)).alias("support"))
                            .where(F.col("support") >= min_support))
-    # Each user's tags reduced to the frequent ones, still sorted.
-    frequent_tags = checkpointed(sets.select(*USER, F.explode("tags").alias("tag"))
-                                 .join(singles.select("tag"), "tag", "left_semi")
-                                 .groupBy(*USER).agg(F.array_sort(F.collect_list("tag")).alias("tags")))
+    frequent = checkpointed(sets.select(*USER, F.explode("tags").alias("tag")).join(singles, "tag")
+                            .groupBy(*USER).agg(F.array_sort(F.collect_list(F.struct("support", "tag"))).alias("t"))
+                            .select(F.col("t.tag").alias("tags")))
+    tasks = tasks_for(frequent.agg(F.sum(_choose(F.size("tags"), 3))).first()[0])
     levels = [singles.select(F.array("tag").alias("items"), "support")]
     # Partial sets of each user: the items so far and the frequent tags after the last item.
-    partial = frequent_tags.select(*USER, F.posexplode("tags").alias("pos", "tag"), "tags").select(
-        *USER, F.array("tag").alias("items"), _tail("tags", "pos").alias("rest"))
+    partial = _extended(frequent.select(F.array().cast("array<string>").alias("items"), F.col("tags").alias("rest")))
     for size in range(2, max_size + 1):
         if size > 2:
-            partial = partial.join(levels[-1].select("items"), "items", "left_semi")
-        extended = (partial.select(*USER, "items", "rest", F.posexplode("rest").alias("pos", "tag"))
-                    .select(*USER, F.concat("items", F.array("tag")).alias("items"), _tail("rest", "pos").alias("rest")))
-        # The last sets are only counted; they are never written out user by user.
-        partial = checkpointed(extended) if size < max_size else extended
-        levels.append(checkpointed(partial.groupBy("items").agg(F.count(F.lit(1)).alias("support"))
-                                   .where(F.col("support") >= min_support)))
+            followers = checkpointed(levels[-1].groupBy(F.slice("items", 1, size - 2).alias("items"))
+                                     .agg(F.collect_list(F.element_at("items", -1)).alias("followers")))
+            partial = partial.join(followers, "items").select("items", F.array_intersect("rest", "followers").alias("rest"))
+        together = partial.repartition(tasks, "items")
+        if size == 2:
+            added, held = ["tag1"], together.select("items", F.explode("rest").alias("tag1"))
+        else:
+            added, held = ["tag1", "tag2"], combinations2(together, ["items"], "rest")
+            partial = _extended(partial)
+        counted = held.groupBy("items", *added).agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_support)
+        levels.append(checkpointed(counted.select(F.concat("items", F.array(*added)).alias("items"), "support")))
     result = levels[0]
     for level in levels[1:]:
         result = result.unionByName(level)
-    return result.select("items", F.size("items").cast("int").alias("size"), "support")
+    return result.select(F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"), "support")
+
+
+def _extended(partial: DataFrame) -> DataFrame:
+    """Partial sets (``items``, ``rest``) with each tag of ``rest`` added in turn, and the tags after it."""
+    return (partial.select("items", "rest", F.posexplode("rest").alias("pos", "tag")).where(F.col("pos") < F.size("rest") - 1)
+            .select(F.concat("items", F.array("tag")).alias("items"), _tail("rest", "pos").alias("rest")))
 
 
 def association_rules(itemsets: DataFrame, users: int, min_confidence: float = 0.5) -> DataFrame:

@@ -35,6 +35,22 @@ def test_frequent_itemsets_match_brute_force(spark, odd_sets):
     assert got == expected
 
 
+def test_itemsets_of_four_tags(spark):
+    rows = [(i, "u", ["a", "b", "c", "d"] if i < 3 else ["a", "b", "c"] if i < 5 else ["a", "e"]) for i in range(9)]
+    sets = spark.createDataFrame(rows, "user_id bigint, user_name string, hashtags array<string>")
+    got = {tuple(r["items"]): r.support for r in mining.frequent_itemsets(sets, 2, 4).collect()}
+    support = Counter(items for *_, tags in rows for size in (1, 2, 3, 4) for items in combinations(tags, size))
+    assert got == {items: n for items, n in support.items() if n >= 2} and got["a", "b", "c", "d"] == 3
+
+
+def test_itemsets_of_single_users_are_never_saved(odd_sets, monkeypatch):
+    saved, save = [], mining.checkpointed
+    monkeypatch.setattr(mining, "checkpointed", lambda df: saved.append(df.columns) or save(df))
+    found = {len(r["items"]) for r in mining.frequent_itemsets(odd_sets, 10, 4).collect()}
+    assert {1, 2, 3} <= found
+    assert not [columns for columns in saved if {"items", "user_id"} <= set(columns)]
+
+
 def test_association_rules_match_brute_force(spark, odd_sets):
     sets = plain_sets(odd_sets)
     itemsets = mining.frequent_itemsets(odd_sets, 20, 3)
