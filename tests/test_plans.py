@@ -98,3 +98,9 @@ def test_triplet_counts_are_made_without_a_shuffle(spark, data_root):
 def test_sequences_are_counted_without_shuffling_every_step(spark, data_root):
     plan = physical_plan(Q.hashtag_sequences(spark, f"{data_root}/sf0.001", 3))
     assert not re.search(r"hashpartitioning\(\w+#\d+, \w+#\d+, \w+#\d+", plan)
+
+
+@pytest.mark.parametrize("name", ["rising_triplets", "top_triplets"])
+def test_ranked_triplets_are_compared_where_they_are_counted(spark, data_root, name):
+    plan = physical_plan(getattr(Q, name)(spark, f"{data_root}/sf0.001", threshold=10))
+    assert not re.search(r"hashpartitioning\(tag1#\d+, tag2#\d+", plan)
