@@ -5,9 +5,13 @@ A user is the pair (user_id, user_name) holding the distinct tag strings of thei
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.operators.learning import dense_ids
 from tagloom.operators.triplets import USER, _choose, _tail, combinations2, tasks_for
 from tagloom.session import checkpointed
 
@@ -83,47 +87,83 @@ def association_rules(itemsets: DataFrame, users: int, min_confidence: float = 0
             .where(F.col("confidence") >= min_confidence))
 
 
+#: Most combinations of tags with which one user looks for others, unless single tags are compared.
+MOST_COMBINATIONS = 500
+
+
+def _overlap_needed(size_a: int, size_b: int, min_jaccard: float, min_shared: int) -> int:
+    """The fewest tags that sets of these sizes must share."""
+    return max(min_shared, 1, math.ceil(min_jaccard / (1 + min_jaccard) * (size_a + size_b) - 1e-9))
+
+
+def _meeting_sizes(widest: int, min_jaccard: float, min_shared: int) -> list[tuple[int, int, int]]:
+    """Ranges of set sizes (from, to) and how many shared tags bring such a set together with a larger one.
+
+    Many tags at once are rarely shared by chance, but have more combinations.
+    """
+    ranges = []
+    for size in range(max(min_shared, 1), widest + 1):
+        partner = min(widest, math.floor(size / min_jaccard + 1e-9))
+        spare = partner - _overlap_needed(size, partner, min_jaccard, min_shared)
+        together = max((k for k in range(1, min(4, _overlap_needed(size, size, min_jaccard, min_shared)) + 1)
+                        if math.comb(spare + k, k) <= MOST_COMBINATIONS), default=1)
+        if ranges and ranges[-1][2] == together:
+            ranges[-1] = (ranges[-1][0], size, together)
+        else:
+            ranges.append((size, size, together))
+    return ranges
+
+
+def _meeting_points(ordered: DataFrame, needed: Column, together: int) -> DataFrame:
+    """A row for each combination of ``together`` tags that can be the first ones shared with a partner.
+
+    With ``needed`` tags shared, the first of them stand before the last ``needed - together`` tags of either set.
+    """
+    rows = ordered.withColumn("last", (F.col("n") - needed + together).cast("int")).withColumn("p0", F.lit(0))
+    for k in range(1, together + 1):
+        rows = rows.select("*", F.explode(F.sequence(F.col(f"p{k - 1}") + 1, F.col("last") - (together - k))).alias(f"p{k}"))
+    tags = F.array(*[F.element_at("tags", F.col(f"p{k}")) for k in range(1, together + 1)])
+    return rows.select(F.xxhash64(tags).alias("point"), F.lit(together).alias("together"), *ordered.columns)
+
+
 def similar_users(user_sets: DataFrame, min_jaccard: float = 0.5, min_shared: int = 3) -> DataFrame:
     """Pairs of users whose tag sets have Jaccard similarity and overlap above thresholds.
 
     Exact all-pairs similarity with prefix filtering: tags are ordered from rarest to most
-    common, and a user needing an overlap of at least ``a`` with any partner keeps only the
-    first ``size - a + 1`` tags of that order as its prefix.  Two users reaching the
-    thresholds always share a prefix tag, so candidate pairs come only from users meeting
-    in a prefix tag, mostly rare ones; the most common tags, which would pair up huge
-    groups, rarely enter a prefix.  Candidates are then checked exactly.
+    common, and of two users who must share ``a`` tags, the first ones they share stand before the last
+    tags of either order.  Users meet where they have the same one to four tags there: several at once for
+    sets of usual size, so that hardly any two meet in common tags alone.  Each row carries its
+    user's whole set, and a pair is checked in the one place of its first shared tags.  So no
+    candidate pairs are written or shuffled; what is shuffled grows with the users.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be in (0, 1]")
     sets = user_tag_sets(user_sets).withColumn("n", F.size("tags"))
     sets = checkpointed(sets.where(F.col("n") >= max(min_shared, 1)))
-    frequency = checkpointed(sets.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("f")))
-    # The smallest overlap a user of n tags needs with any qualifying partner.
-    need = F.greatest(F.ceil(F.lit(min_jaccard) * F.col("n") - F.lit(1e-9)), F.lit(min_shared))
-    ordered = (sets.select(*USER, "n", F.explode("tags").alias("tag"))
-               .join(frequency, "tag")
-               .groupBy(*USER, "n").agg(F.array_sort(F.collect_list(F.struct("f", "tag"))).alias("order")))
-    prefixes = ordered.select(
-        *USER, "n", F.explode(F.slice("order", 1, (F.col("n") - need + 1).cast("int"))).alias("t")
-    ).select(*USER, "n", F.col("t.tag").alias("tag"))
-    a = prefixes.select(F.col("user_id").alias("user_id_a"), F.col("user_name").alias("user_name_a"),
-                        F.col("n").alias("n_a"), "tag")
-    b = prefixes.select(F.col("user_id").alias("user_id_b"), F.col("user_name").alias("user_name_b"),
-                        F.col("n").alias("n_b"), "tag")
-    a_first = (F.col("user_id_a") < F.col("user_id_b")) | (
-        (F.col("user_id_a") == F.col("user_id_b")) & (F.col("user_name_a") < F.col("user_name_b")))
-    # Sizes compatible with the Jaccard threshold: the smaller set is at least j times the larger.
-    sizes_fit = ((F.col("n_a") >= F.lit(min_jaccard) * F.col("n_b") - 1e-9)
-                 & (F.col("n_b") >= F.lit(min_jaccard) * F.col("n_a") - 1e-9))
-    candidates = (a.join(b, "tag").where(a_first & sizes_fit)
-                  .select("user_id_a", "user_name_a", "user_id_b", "user_name_b").distinct())
-    left = sets.select(F.col("user_id").alias("user_id_a"), F.col("user_name").alias("user_name_a"),
-                       F.col("tags").alias("tags_a"))
-    right = sets.select(F.col("user_id").alias("user_id_b"), F.col("user_name").alias("user_name_b"),
-                        F.col("tags").alias("tags_b"))
-    shared = F.size(F.array_intersect("tags_a", "tags_b"))
-    union = F.size("tags_a") + F.size("tags_b") - shared
-    return (candidates.join(left, ["user_id_a", "user_name_a"]).join(right, ["user_id_b", "user_name_b"])
-            .select("user_id_a", "user_name_a", "user_id_b", "user_name_b",
-                    shared.cast("int").alias("shared"), (shared / union).alias("jaccard"))
-            .where((F.col("jaccard") >= min_jaccard) & (F.col("shared") >= min_shared)))
+    frequency = sets.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("f"))
+    numbered = checkpointed(dense_ids(frequency, "id"))
+    ordered = checkpointed(sets.select(*USER, "n", F.explode("tags").alias("tag")).join(numbered, "tag")
+                           .groupBy(*USER, "n").agg(F.array_sort(F.collect_list(F.struct("f", "id"))).alias("order"))
+                           .select(F.struct(*USER).alias("user"), "n", F.col("order.id").alias("tags")))
+    widest = ordered.agg(F.max("n")).first()[0] or max(min_shared, 1)
+    ratio = F.lit(min_jaccard / (1 + min_jaccard))
+    needed = lambda partner: F.greatest(F.lit(max(min_shared, 1)), F.ceil(ratio * (F.col("n") + partner) - 1e-9))
+    smaller, larger = [], []
+    for low, high, together in _meeting_sizes(widest, min_jaccard, min_shared):
+        smaller.append(_meeting_points(ordered.where(F.col("n").between(low, high)), needed(F.col("n")), together))
+        smallest = F.greatest(F.lit(low), F.ceil(F.lit(min_jaccard) * F.col("n") - 1e-9))
+        larger.append(_meeting_points(ordered.where((F.col("n") >= low) & (smallest <= high)), needed(smallest), together))
+    a = reduce(DataFrame.unionByName, smaller).toDF("point", "together", "user_a", "n_a", "tags_a")
+    b = reduce(DataFrame.unionByName, larger).drop("together").toDF("point", "user_b", "n_b", "tags_b")
+    in_order = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("user_a") < F.col("user_b")))
+    sizes_fit = F.col("n_a") >= F.lit(min_jaccard) * F.col("n_b") - 1e-9
+    pairs = (a.join(b, "point").where(in_order & sizes_fit)
+             .withColumn("common", F.array_intersect("tags_a", "tags_b")))
+    shared = F.size("common")
+    jaccard = shared / (F.col("n_a") + F.col("n_b") - shared)
+    first, second = F.least("user_a", "user_b"), F.greatest("user_a", "user_b")
+    return (pairs.where((shared >= min_shared) & (jaccard >= min_jaccard)
+                        & (F.xxhash64(F.slice("common", 1, F.col("together"))) == F.col("point")))
+            .select(first["user_id"].alias("user_id_a"), first["user_name"].alias("user_name_a"),
+                    second["user_id"].alias("user_id_b"), second["user_name"].alias("user_name_b"),
+                    shared.cast("int").alias("shared"), jaccard.alias("jaccard")))

@@ -83,6 +83,22 @@ def test_similar_users_match_brute_force(spark, odd_sets):
     assert got == expected and got
 
 
+@pytest.mark.parametrize("min_jaccard, min_shared", [(0.5, 3), (0.25, 1), (0.8, 2), (1.0, 1)])
+def test_similar_users_of_all_set_sizes(spark, min_jaccard, min_shared):
+    draw = np.random.default_rng(7)
+    rows = [(i, "u", [f"t{t}" for t in set(draw.zipf(1.3, size).clip(max=60).tolist())]) for i, size in enumerate([3, 6, 9, 14, 25, 90, 200] * 25)]
+    user_sets = spark.createDataFrame(rows + [(900, "u", rows[5][2]), (900, "v", rows[5][2])], "user_id bigint, user_name string, hashtags array<string>")
+    expected = {(*a, *b, len(sa & sb)) for (a, sa), (b, sb) in combinations(sorted(plain_sets(user_sets).items()), 2)
+                if len(sa & sb) >= min_shared and len(sa & sb) / len(sa | sb) >= min_jaccard}
+    got = [tuple(r)[:5] for r in mining.similar_users(user_sets, min_jaccard, min_shared).collect()]
+    assert set(got) == expected and len(got) == len(expected) > 0
+
+
+def test_similar_users_are_found_without_shuffling_candidates(spark, odd_sets):
+    plan = mining.similar_users(odd_sets)._jdf.queryExecution().executedPlan().toString()
+    assert "user_id_a" in plan and plan.count("Join") <= 2 and "HashAggregate" not in plan
+
+
 def union_find(pairs, nodes):
     parent = {n: n for n in nodes}
 
