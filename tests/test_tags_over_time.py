@@ -110,3 +110,17 @@ def test_rising_triplets(spark):
     assert got == [(1, "a", "b", "d", 0, 9, 9), (2, "a", "c", "d", 0, 9, 9), (3, "b", "c", "d", 0, 9, 9)]
     assert (4, "a", "b", "c", 5, 9, 4) in [tuple(r) for r in triplets.rising_triplets(before, after, 9, 5).collect()]
     assert triplets.rising_triplets(after, after, 3, 5).collect() == []
+
+
+def test_rising_triplets_leave_out_tags_that_gain_too_little(spark, monkeypatch):
+    monkeypatch.setattr(triplets, "FIRST_TAGS", 4)
+    spelled_out = []
+    counts = triplets._triplet_counts
+    monkeypatch.setattr(triplets, "_triplet_counts", lambda tags, by: spelled_out.append(tags) or counts(tags, by))
+    many = [f"t{i:02}" for i in range(40)]
+    sets = lambda rows: spark.createDataFrame([(i, None if i == 7 else f"u{i}", tags) for i, tags in rows], schemas.USER_HASHTAGS)
+    before = sets([(i, ["a", "b"] + many * (i < 3)) for i in range(12)])
+    after = sets([(i, ["a", "b", "c"] + ["d"] * (i > 5) + many * (i < 4)) for i in range(12)])
+    got = [tuple(r) for r in triplets.rising_triplets(before, after, 2, 2).orderBy("rank").collect()]
+    assert got == [(1, "a", "b", "c", 0, 12, 12), (2, "a", "b", "d", 0, 6, 6)]
+    assert max(len(r.hashtags) for r in spelled_out[-1].collect()) == 4
