@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.operators.learning import dense_ids
 from tagloom.operators.triplets import combinations2
 from tagloom.session import checkpointed
 
@@ -45,10 +46,14 @@ def core_numbers(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     Starting from its number of neighbours, each node takes the largest k such that k neighbours hold k
     or more, until nothing changes; the result is the same as peeling off the nodes with the fewest
     neighbours one by one.  Neighbours are counted by value, so a node with very many is a few rows.
+    Nodes are numbered first and links are kept in order, because every round moves all links.
     """
-    both = checkpointed(edges.where("a <> b").select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
-                                                                       F.struct(F.col("b").alias("node"), F.col("a").alias("other")))).alias("e"))
-                        .select("e.*").distinct())
+    links = edges.where("a <> b")
+    names = checkpointed(dense_ids(links.select(F.explode(F.array("a", "b")).alias("name")), "node"))
+    numbered = links.join(names.toDF("a", "i"), "a").join(names.toDF("b", "j"), "b")
+    both = checkpointed(numbered.select(F.explode(F.array(F.struct(F.col("i").alias("node"), F.col("j").alias("other")),
+                                                          F.struct(F.col("j").alias("node"), F.col("i").alias("other")))).alias("e"))
+                        .select("e.*").distinct().repartition("other").sortWithinPartitions("other", "node"))
     cores = checkpointed(both.groupBy("node").agg(F.count(F.lit(1)).alias("core")))
     falling = Window.partitionBy("node").orderBy(F.desc("core"))
     for _ in range(max_rounds):
@@ -58,7 +63,7 @@ def core_numbers(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         updated = checkpointed(cores.join(held, "node").select("node", F.least("core", "new").alias("core"), (F.col("new") < F.col("core")).alias("fell")))
         cores = updated.select("node", "core")
         if updated.where("fell").isEmpty():
-            return cores
+            return cores.join(names, "node").select(F.col("name").alias("node"), "core")
     raise RuntimeError(f"core numbers did not settle in {max_rounds} rounds")
 
 

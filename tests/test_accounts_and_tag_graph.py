@@ -75,3 +75,13 @@ def test_core_numbers_equal_peeling(spark):
         for other in near.pop(node):
             near[other].discard(node)
     assert {r.node: r.core for r in tag_graph.core_numbers(spark.createDataFrame(list(edges), "a int, b int")).collect()} == expected
+
+
+def test_core_rounds_move_numbers_instead_of_names(spark, monkeypatch):
+    saved = []
+    keep = tag_graph.checkpointed
+    monkeypatch.setattr(tag_graph, "checkpointed", lambda df: saved.append(df.dtypes) or keep(df))
+    sets = spark.createDataFrame([(i, "u", ["a", "b"]) for i in range(3)], "user_id bigint, user_name string, hashtags array<string>")
+    found = {tuple(r) for r in tag_graph.audience_cores(sets).collect()}
+    assert found == {("tag", "a", 2), ("tag", "b", 2), *[("user", str(i), 2) for i in range(3)]}
+    assert [("node", "int"), ("other", "int")] in saved
