@@ -52,7 +52,7 @@ def merge_marking_changes(base: DataFrame, batch: DataFrame) -> DataFrame:
     """``merge_versions`` with what changed: rows of the schema ``MARKED``.
 
     ``change`` is ``inserted``, ``replaced``, or null for a row left as it was; ``old`` holds the replaced
-    version.  ``base`` holds one row per id.
+    version.  ``base`` may hold several versions of an id, of which the latest one counts.
     """
     rows = (base.select(*TWEET_COLUMNS, F.lit(True).alias("saved"))
             .unionByName(batch.select(*TWEET_COLUMNS, F.lit(False).alias("saved"))))

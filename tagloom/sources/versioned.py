@@ -4,6 +4,8 @@ A versioned table is a folder of ``version=N`` sub-folders; readers take the hig
 complete version.  An update writes version N + 1 next to the others, so readers never see
 a half-written table, earlier versions stay available, and a failed update leaves the table
 as it was.  Nothing is deleted.
+
+A table that only grows can save in each version just what is new; ``read_all`` then reads it.
 """
 
 from __future__ import annotations
@@ -35,6 +37,16 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/version={version}")
 
 
+def read_all(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all complete versions, with the number of theirs in ``version``; no rows without one."""
+    path = path.rstrip("/")
+    schema = T.StructType([*schema.fields, T.StructField("version", T.LongType())])
+    complete = [f"{path}/version={version}" for version in sorted(_versions(spark, path, "/_SUCCESS"))]
+    if not complete:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*complete)
+
+
 def write_next(df: DataFrame, path: str) -> int:
     """Write ``df`` as the next version of the table at ``path``; returns its number.
 

@@ -36,6 +36,14 @@ def test_each_day_logs_what_it_changed(spark, scratch):
     assert sorted(map(tuple, upkeep.load_log(spark, f"{scratch}/log").collect())) == list(map(tuple, rows))
 
 
+def test_a_load_saves_only_what_it_changed(spark, scratch):
+    lines = landed(spark, *[(1, tweet(i, 5, "a")) for i in range(200)], *[(day, tweet(i, day, "b")) for day in (2, 6, 7) for i in range(190, 210)])
+    rows = upkeep.load_by_day(spark, lines, f"{scratch}/table", f"{scratch}/log").orderBy("load_date").collect()
+    assert [tuple(r[3:]) for r in rows] == [(200, 0, 200), (10, 0, 210), (0, 20, 210), (0, 20, 210)]
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(f"{scratch}/table")
+    assert files.count() == 250
+
+
 def test_deleted_tweets_never_come_back(spark, scratch):
     lines = landed(
         spark, (1, '{"delete":{"status":{"id":1}}}'), (2, tweet(1, 5, "a", "gone")), (2, tweet(2, 5, "a", "gone")),
