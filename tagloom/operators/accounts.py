@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.operators.triplets import tasks_for
 from tagloom.operators.versions import first_captures
 from tagloom.session import checkpointed
 
@@ -24,13 +25,21 @@ def coordinated_accounts(tweets: DataFrame, window_ms: int = 300_000, min_tweets
     bucket before or after it is enough to know an account's last or first use of the tag there.  So a
     tweet meets every account once per tag and neighbouring bucket instead of all its tweets, and a
     common tag is spread over its buckets.
+
+    Matches can grow with the square of the tweets, so their number is estimated first and sets the number of
+    tasks.  They are shuffled once, to where their pair is counted, and accounts with too few tweets make none.
     """
     if window_ms < 0:
         raise ValueError("window_ms must not be negative")
     width = window_ms + 1
-    posts = checkpointed(first_captures(tweets).select(
-        "id", "user_id", "first_ms", F.explode(F.array_distinct(F.array_compact("hashtags"))).alias("tag"),
-        F.floor(F.col("first_ms") / width).alias("bucket")))
+    tagged = checkpointed(first_captures(tweets).select(
+        "id", "user_id", "first_ms", F.array_distinct(F.array_compact("hashtags")).alias("tags")).where(F.size("tags") > 0))
+    often = tagged.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_tweets)
+    posts = checkpointed(tagged.join(often, "user_id", "left_semi").select(
+        "id", "user_id", "first_ms", F.explode("tags").alias("tag"), F.floor(F.col("first_ms") / width).alias("bucket")))
+    # A bucket and its two neighbours: no more matches than three times the squares of the buckets.
+    uses = posts.groupBy("tag", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    tasks = tasks_for(uses.agg(F.sum(3 * F.col("n") * F.col("n"))).first()[0])
     active = (posts.groupBy("tag", "bucket", F.col("user_id").alias("other"))
               .agg(F.min("first_ms").alias("first_use"), F.max("first_ms").alias("last_use"))
               .select("tag", "other", "first_use", "last_use", F.col("bucket").alias("used_in"),
@@ -38,11 +47,18 @@ def coordinated_accounts(tweets: DataFrame, window_ms: int = 300_000, min_tweets
     near = (F.when(F.col("used_in") < F.col("bucket"), F.col("first_ms") - F.col("last_use") <= window_ms)
             .when(F.col("used_in") > F.col("bucket"), F.col("first_use") - F.col("first_ms") <= window_ms)
             .otherwise(True))
-    matches = posts.join(active, ["tag", "bucket"]).where((F.col("user_id") != F.col("other")) & near)
-    by_first = F.col("user_id") < F.col("other")
-    return (matches.groupBy(F.least("user_id", "other").alias("user_id_a"), F.greatest("user_id", "other").alias("user_id_b"))
-            .agg(F.count_distinct(F.when(by_first, F.col("id"))).alias("tweets_a"),
-                 F.count_distinct(F.when(~by_first, F.col("id"))).alias("tweets_b"), F.count_distinct("tag").alias("tags"))
+    places = [tasks, "tag", "bucket"]
+    matches = (posts.repartition(*places).join(active.repartition(*places), ["tag", "bucket"])
+               .where((F.col("user_id") != F.col("other")) & near)
+               .select(F.least("user_id", "other").alias("user_id_a"), F.greatest("user_id", "other").alias("user_id_b"),
+                       (F.col("user_id") < F.col("other")).alias("of_a"), "id", "tag"))
+    # Each match gives its tweet and its tag to the pair; what the pair has already is dropped.
+    given = F.inline(F.array(F.struct("of_a", "id", F.lit(None).cast("string").alias("tag")),
+                             F.struct(F.lit(None).cast("boolean").alias("of_a"), F.lit(None).cast("bigint").alias("id"), "tag")))
+    return (matches.repartition(tasks, "user_id_a", "user_id_b").select("user_id_a", "user_id_b", given).distinct()
+            .groupBy("user_id_a", "user_id_b")
+            .agg(F.count(F.when(F.col("of_a"), F.col("id"))).alias("tweets_a"),
+                 F.count(F.when(~F.col("of_a"), F.col("id"))).alias("tweets_b"), F.count("tag").alias("tags"))
             .where((F.col("tweets_a") >= min_tweets) & (F.col("tweets_b") >= min_tweets)))
 
 

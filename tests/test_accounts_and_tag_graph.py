@@ -36,6 +36,13 @@ def test_coordination_in_a_hot_tag(spark):
         assert {tuple(r) for r in accounts.coordinated_accounts(tweets(spark, rows), window).collect()} == expected
 
 
+def test_many_matches_are_spread_over_many_tasks(spark):
+    rows = [(i, 0, i % 700, ["hot"]) for i in range(1400)] + [(5000, 0, 9999, ["hot"])]
+    pairs = accounts.coordinated_accounts(tweets(spark, rows))
+    assert pairs.rdd.getNumPartitions() == 3 * 1400 ** 2 // 1_000_000 + 1
+    assert pairs.distinct().count() == 700 * 699 // 2 and {tuple(r) for r in pairs.select("tweets_a", "tweets_b", "tags").distinct().collect()} == {(2, 2, 1)}
+
+
 def test_sequences_equal_brute_force(spark):
     pick = random.Random(6)
     rows = [(i, pick.randrange(60), pick.randrange(25), [pick.choice("abcdef")]) for i in range(300)]
